@@ -1,0 +1,58 @@
+"""Tables kept current by micro-batches, one immutable version folder per batch.
+
+Batch ``n`` writes only the rows it changes to ``<table>/batch_id=n``,
+overwriting that folder, so a batch replayed after a failure rewrites exactly
+its own output and nothing is counted twice.  The current table is, per key
+(or per group), the rows of the newest batch that wrote it.  Readers never
+see a half-written batch of their own: a batch reads only versions older than
+itself.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def init_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty base version so the table can be read before any batch."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
+
+
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write (or rewrite, on replay) the rows changed by batch ``batch_id``."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_current(spark: SparkSession, path: str, keys, before: int | None = None) -> DataFrame:
+    """Rows of the newest version per ``keys``; only versions older than ``before``.
+
+    For a table replaced by groups, pass the group columns as ``keys``: every
+    row of the newest version that wrote the group is kept.
+    """
+    df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop(
+        "_newest", "batch_id")
+
+
+def read_file_stream(spark: SparkSession, schema: T.StructType, source: str,
+                     max_files: int | None = None) -> DataFrame:
+    """Stream Parquet files as they appear in a folder.
+
+    ``source`` may also name one Parquet file: its folder is watched with a
+    file-name filter, so that file alone forms the stream.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    local = source[len("file:"):] if source.startswith("file:") else source
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)
