@@ -1,0 +1,68 @@
+"""MurmurHash3 (x86, 32-bit) term hashing for hashed term frequencies.
+
+Spark ML's ``HashingTF`` maps a term to ``murmur3_x86_32(utf8(term), seed=42)``
+taken non-negatively modulo the number of buckets.  The same function is
+exposed here as an Arrow-batched pandas UDF so hashed counts can be built in
+long form (document, bucket, count) without materialising 2^18-wide vectors.
+Each batch hashes only its distinct terms.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MASK = 0xFFFFFFFF
+SEED = 42
+NUM_BUCKETS = 1 << 18
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & MASK
+
+
+def _mix(k: int) -> int:
+    k = (k * 0xCC9E2D51) & MASK
+    k = _rotl(k, 15)
+    return (k * 0x1B873593) & MASK
+
+
+def murmur3_32(data: bytes, seed: int = SEED) -> int:
+    """Unsigned 32-bit MurmurHash3 of ``data`` (x86 variant)."""
+    h = seed & MASK
+    n = len(data)
+    nblocks = n // 4
+    for i in range(nblocks):
+        h ^= _mix(int.from_bytes(data[4 * i:4 * i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & MASK
+    tail = data[4 * nblocks:]
+    if tail:
+        h ^= _mix(int.from_bytes(tail, "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & MASK
+    h ^= h >> 16
+    return h
+
+
+def term_bucket(term: str, num_buckets: int = NUM_BUCKETS) -> int:
+    """Bucket of ``term``: the hash read as a signed int, taken non-negatively modulo."""
+    h = murmur3_32(term.encode("utf-8"))
+    signed = h - (1 << 32) if h >= (1 << 31) else h
+    return signed % num_buckets
+
+
+def bucket_column(term, num_buckets: int = NUM_BUCKETS) -> Column:
+    """Column expression: the hash bucket of a string column."""
+
+    @F.pandas_udf("int")
+    def buckets(terms: pd.Series) -> pd.Series:
+        uniq = pd.unique(terms)
+        table = {t: term_bucket(t, num_buckets) for t in uniq if t is not None}
+        return terms.map(table).astype("Int32")
+
+    return buckets(F.col(term) if isinstance(term, str) else term)
