@@ -89,3 +89,8 @@ def write_search_index(records: DataFrame, index: str, options: dict[str, str])
     """
     (records.write.format("org.elasticsearch.spark.sql").options(**options)
      .mode("append").save(index))
+
+
+def incident_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Incident lines that are not valid records, with line number and reason."""
+    return parse_incident_lines(Tables(spark, root).incident_lines)[1]

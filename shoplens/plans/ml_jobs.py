@@ -294,3 +294,10 @@ def lda_document_mixtures(spark: SparkSession, root: str) -> DataFrame:
     docs, model = lda_model(spark, root)
     return model.transform(docs).select("line_no", vector_to_array("topicDistribution")
                                         .alias("mixture"))
+
+
+def kmeans_centres(spark: SparkSession, root: str) -> DataFrame:
+    """The two k-means centres of the parsed feature vectors."""
+    _, centers = kmeans_model(spark, root)
+    return spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)],
+                                 "cluster int, centre array<double>")

@@ -158,3 +158,22 @@ def area_top3_product(spark: SparkSession, root: str) -> DataFrame:
     params = valid_tasks(t.analysis_task, "area")
     clicks = t.user_visit_action.join(F.broadcast(task_dates(params)), "date")
     return area_top_products(clicks, t.city_info, t.product_info, 3)
+
+
+def session_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid session task: every action of its sampled and its top sessions, each once."""
+    run = SessionTaskRun(spark, root)
+    keys = (run.random_extract(total=100).select("task_id", "session_id")
+            .unionByName(run.top10_session().select("task_id", "session_id")))
+    return run.detail(keys)
+
+
+def action_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw action rows rejected by ingest, with the reason."""
+    return validate_actions(Tables(spark, root).user_visit_action)[1]
+
+
+def page_convert_rate_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Per page task: every step's rate in one string, as the rate table stores it."""
+    from shoplens.operators.reports import conversion_rate_strings
+    return conversion_rate_strings(page_split_convert_rate(spark, root))
