@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _per_feature(df: DataFrame, col: str, n: int, fn) -> list:
-    row = df.agg(*[fn(F.col(col)[j]).alias(f"f{j}") for j in range(n)]).first()
-    return [row[f"f{j}"] for j in range(n)]
+def feature_stats(df: DataFrame, n: int, col: str = "features") -> dict[str, list]:
+    """min, max and sample standard deviation of every feature, in one pass."""
+    fns = {"min": F.min, "max": F.max, "sd": F.stddev_samp}
+    row = df.agg(*[fn(F.col(col)[j]).alias(f"{k}{j}") for k, fn in fns.items()
+                   for j in range(n)]).first()
+    return {k: [row[f"{k}{j}"] for j in range(n)] for k in fns}
 
 
 def standard_scale(df: DataFrame, n: int, col: str = "features") -> DataFrame:
     """x_j / s_j with s_j the sample standard deviation; 0 where s_j is 0. No centring."""
-    sd = _per_feature(df, col, n, F.stddev_samp)
+    sd = feature_stats(df, n, col)["sd"]
     scaled = F.array(*[(F.col(col)[j] / F.lit(s)) if s else F.lit(0.0) for j, s in enumerate(sd)])
     return df.withColumn("scaled", scaled)
 
 
 def minmax_scale(df: DataFrame, n: int, col: str = "features") -> DataFrame:
     """(x_j - min_j) / (max_j - min_j); 0.5 where a feature is constant."""
-    lo = _per_feature(df, col, n, F.min)
-    hi = _per_feature(df, col, n, F.max)
+    st = feature_stats(df, n, col)
+    lo, hi = st["min"], st["max"]
     parts = [((F.col(col)[j] - F.lit(a)) / F.lit(b - a)) if b != a else F.lit(0.5)
              for j, (a, b) in enumerate(zip(lo, hi))]
     return df.withColumn("scaled", F.array(*parts))

@@ -20,29 +20,26 @@ def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
 
     Valid: single spaces, a numeric label, integer indices from 1 to
     ``num_features`` in strictly ascending order, numeric values.  A line
-    holding only a label is all zeros.
+    holding only a label is all zeros.  The shape is one pattern over the
+    whole line; indices and values are pulled out with two pattern scans.
     """
-    parts = F.split(F.col("line"), " ")
-    pairs = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    kv = F.transform(pairs, lambda p: F.struct(
-        F.split(p, ":")[0].alias("s_idx"), F.regexp_extract(p, f"^[0-9]+:({NUMBER})$", 1)
-        .alias("s_val"), p.rlike(f"^[0-9]+:{NUMBER}$").alias("ok")))
-    staged = lines.select(
-        "line_no", parts[0].alias("s_label"), kv.alias("kv"))
-    idx = F.transform("kv", lambda e: e["s_idx"].try_cast("int"))
-    ok_pairs = F.forall("kv", lambda e: e["ok"])
-    in_range = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= num_features))
-    ascending = F.when(F.size(idx) < 2, F.lit(True)).otherwise(F.forall(
-        F.sequence(F.lit(2), F.size(idx)),
-        lambda k: F.element_at(idx, k) > F.element_at(idx, k - 1)))
-    valid = F.col("s_label").rlike(f"^{NUMBER}$") & ok_pairs & in_range & ascending
-    typed = staged.where(valid).select(
-        "line_no", F.col("s_label").try_cast("double").alias("label"),
-        F.transform("kv", lambda e: F.struct(e["s_idx"].try_cast("int").alias("i"),
-                                             e["s_val"].try_cast("double").alias("v"))).alias("kv"))
-    features = F.transform(F.sequence(F.lit(1), F.lit(num_features)), lambda j: F.aggregate(
-        "kv", F.lit(0.0), lambda acc, e: acc + F.when(e["i"] == j, e["v"]).otherwise(0.0)))
-    return typed.select("line_no", "label", features.alias("features"))
+    shape = rf"^{NUMBER}(?: [0-9]+:{NUMBER})*$"
+    line = F.coalesce(F.col("line"), F.lit(""))
+    idx = F.transform(F.regexp_extract_all(line, F.lit(r" ([0-9]+):"), 1),
+                      lambda x: x.try_cast("int"))
+    vals = F.transform(F.regexp_extract_all(line, F.lit(rf":({NUMBER})"), 1),
+                       lambda x: x.try_cast("double"))
+    staged = (lines.where(line.rlike(shape))
+              .select("line_no", F.split(line, " ", 2)[0].try_cast("double").alias("label"),
+                      idx.alias("idx"), vals.alias("vals")))
+    in_range = F.forall("idx", lambda i: i.isNotNull() & (i >= 1) & (i <= num_features))
+    ascending = F.forall(F.arrays_zip(F.slice("idx", 1, F.greatest(F.size("idx") - 1, F.lit(0))),
+                                      F.slice("idx", 2, F.size("idx"))),
+                         lambda z: z["0"] < z["1"])
+    features = F.transform(F.sequence(F.lit(1), F.lit(num_features)), lambda j: F.coalesce(
+        F.get(F.col("vals"), F.array_position(F.col("idx"), j) - 1), F.lit(0.0)))
+    return (staged.where(in_range & ascending & F.col("label").isNotNull())
+            .select("line_no", "label", features.alias("features")))
 
 
 def parse_regression(lines: DataFrame, num_features: int = 8) -> DataFrame:
