@@ -64,3 +64,40 @@ def md5_unit(seed, key) -> Column:
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), col_of(key).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+
+
+def kv_get(packed, key: str, sep: str = "|") -> Column:
+    """Value of ``key`` in a packed 'k=v|k=v' string; the first well-formed match wins.
+
+    An entry counts only as exactly 'key=value' with one '=' and a non-empty
+    value; 'k=' and 'k=a=b' give null.
+    """
+    parts = F.split(col_of(packed), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep)
+    hits = F.filter(parts, lambda p: (F.size(F.split(p, "=")) == 2)
+                    & (F.split(p, "=")[0] == key) & (F.split(p, "=")[1] != ""))
+    return F.get(F.transform(hits, lambda p: F.split(p, "=")[1]), 0)
+
+
+def kv_set(packed, key: str, value, sep: str = "|") -> Column:
+    """Replace the value of the first '``key``=...' entry; unchanged when the key is absent."""
+    parts = F.split(col_of(packed), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep)
+    keys = F.transform(parts, lambda p: F.split(p, "=")[0])
+    pos = F.array_position(keys, F.lit(key))
+    new = F.transform(parts, lambda p, i: F.when(
+        i + 1 == pos, F.concat(F.lit(key + "="), F.lit(value).cast("string"))).otherwise(p))
+    return F.when(pos > 0, F.array_join(new, sep)).otherwise(col_of(packed))
+
+
+def epoch_seconds_at(ts, zone: str) -> Column:
+    """Epoch seconds of a wall-clock timestamp read at ``zone`` (session zone UTC)."""
+    return F.unix_seconds(F.to_utc_timestamp(col_of(ts), zone))
+
+
+def strict_true(c) -> Column:
+    """True only for the text 'true' in any case; everything else (and null) is false."""
+    return F.coalesce(F.lower(col_of(c)) == "true", F.lit(False))
+
+
+def empty_to_null_double(c) -> Column:
+    """Text to double; an empty or non-numeric value gives null."""
+    return F.when(F.trim(col_of(c)) != "", col_of(c).try_cast("double"))
