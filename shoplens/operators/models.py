@@ -42,3 +42,37 @@ def accuracy(pred: DataFrame, label: str = "label", prediction: str = "predictio
     """One row: share of rows whose prediction equals the label, and the row count."""
     return pred.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"),
                     F.count(F.lit(1)).alias("n"))
+
+
+# Rows per partition for iterative training: enough work per task that the
+# per-iteration job overhead does not dominate, small enough to spread a
+# large training set over the whole cluster.
+TRAINING_ROWS_PER_PARTITION = 200_000
+
+
+class training_input:
+    """Context manager: the training set persisted and sized for iterative fitting.
+
+    Iterative estimators scan their input once per iteration; persisting it
+    (memory, spilling to disk) avoids re-deriving features each time, and
+    sizing partitions to the row count keeps per-iteration task overhead low
+    on small inputs.  The data is released on exit.
+    """
+
+    def __init__(self, df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION):
+        self.source = df
+        self.rows_per_partition = rows_per_partition
+        self.df = None
+
+    def __enter__(self) -> DataFrame:
+        from pyspark import StorageLevel
+        n = self.source.count()
+        parts = max(1, -(-n // self.rows_per_partition))
+        sized = self.source.repartition(parts) if parts > self.source.rdd.getNumPartitions() \
+            else self.source.coalesce(parts)
+        self.df = sized.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        if self.df is not None:
+            self.df.unpersist()

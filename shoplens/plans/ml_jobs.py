@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import md5_unit
 from shoplens.operators import features as FE
-from shoplens.operators.models import accuracy
+from shoplens.operators.models import accuracy, training_input
 from shoplens.session import work_dir
 from shoplens.sources.lines import NUM_FEATURES, parse_libsvm, parse_regression
 from shoplens.sources.tables import Tables
@@ -103,8 +103,9 @@ def naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Multinomial naive Bayes trained on 70 percent of lines; predictions for the rest."""
     from pyspark.ml.classification import NaiveBayes
     train, test = split(_vec(_libsvm(spark, root)), 0.3, 1234)
-    model = NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="vec",
-                       labelCol="label").fit(train)
+    with training_input(train) as tr:
+        model = NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="vec",
+                           labelCol="label").fit(tr)
     pred = model.transform(test).select("line_no", "label", "prediction")
     acc = accuracy(pred).first()
     log.info("naive Bayes test accuracy %s on %s rows", acc["accuracy"], acc["n"])
@@ -113,9 +114,10 @@ def naive_bayes(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_regression_model(spark: SparkSession, root: str):
     from pyspark.ml.regression import LinearRegression
-    data = _vec(_regression(spark, root))
-    return LinearRegression(maxIter=100, regParam=0.3, elasticNetParam=0.8, featuresCol="vec",
-                            labelCol="label", standardization=True).fit(data)
+    with training_input(_vec(_regression(spark, root))) as data:
+        return LinearRegression(maxIter=100, regParam=0.3, elasticNetParam=0.8,
+                                featuresCol="vec", labelCol="label",
+                                standardization=True).fit(data)
 
 
 def linear_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +153,9 @@ def decision_tree_regression(spark: SparkSession, root: str, out: str | None = N
     data = _vec(_libsvm(spark, root))
     indexer = _categorical_meta(data, NUM_FEATURES)
     train, test = split(indexer.transform(data), 0.3, 7)
-    model = DecisionTreeRegressor(maxDepth=5, maxBins=32, impurity="variance", featuresCol="ivec",
-                                  labelCol="label").fit(train)
+    with training_input(train) as tr:
+        model = DecisionTreeRegressor(maxDepth=5, maxBins=32, impurity="variance",
+                                      featuresCol="ivec", labelCol="label").fit(tr)
     log.info("fitted tree:\n%s", model.toDebugString)
     pred = model.transform(test)
     out = out or work_dir(spark, "decision_tree_predictions", fresh=True)
@@ -166,17 +169,18 @@ def decision_tree_regression(spark: SparkSession, root: str, out: str | None = N
 def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     """Binary elastic-net logistic regression with ROC area and the best-F1 threshold."""
     from pyspark.ml.classification import LogisticRegression
-    data = _vec(_libsvm(spark, root))
-    model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, featuresCol="vec",
-                               labelCol="label").fit(data)
-    s = model.summary
-    log.info("objective history %s", s.objectiveHistory)
-    best = (s.fMeasureByThreshold.orderBy(F.desc("F-Measure"), "threshold").first())
-    threshold = float(best["threshold"]) if best is not None else 0.5
-    model.setThreshold(threshold)
-    acc = accuracy(model.transform(data)).first()["accuracy"]
+    with training_input(_vec(_libsvm(spark, root))) as data:
+        model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8,
+                                   featuresCol="vec", labelCol="label").fit(data)
+        s = model.summary
+        log.info("objective history %s", s.objectiveHistory)
+        best = (s.fMeasureByThreshold.orderBy(F.desc("F-Measure"), "threshold").first())
+        threshold = float(best["threshold"]) if best is not None else 0.5
+        model.setThreshold(threshold)
+        acc = accuracy(model.transform(data)).first()["accuracy"]
+        auc = float(s.areaUnderROC)
     row = [(float(model.intercept), [float(c) for c in model.coefficients],
-            float(s.areaUnderROC), threshold, float(acc))]
+            auc, threshold, float(acc))]
     return spark.createDataFrame(row, "intercept double, coefficients array<double>, auc double, "
                                       "best_threshold double, accuracy double")
 
@@ -188,7 +192,9 @@ def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
     indexer = _categorical_meta(data, NUM_FEATURES)
     train, test = split(indexer.transform(data), 0.1, 12345)
     t0 = time.time()
-    model = GBTClassifier(maxIter=10, featuresCol="ivec", labelCol="label", seed=12345).fit(train)
+    with training_input(train) as tr:
+        model = GBTClassifier(maxIter=10, featuresCol="ivec", labelCol="label",
+                              seed=12345).fit(tr)
     log.info("boosted trees trained in %.2f s", time.time() - t0)
     acc = accuracy(model.transform(test))
     return acc.select(F.col("accuracy").alias("test_accuracy"), F.col("n").alias("n_test"))
@@ -198,9 +204,10 @@ def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Feed-forward network 16-5-4-2; test accuracy on 40 percent."""
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     train, test = split(_vec(_libsvm(spark, root)), 0.4, 1234)
-    model = MultilayerPerceptronClassifier(layers=[NUM_FEATURES, 5, 4, 2], blockSize=128,
-                                           maxIter=100, seed=1234, featuresCol="vec",
-                                           labelCol="label").fit(train)
+    with training_input(train) as tr:
+        model = MultilayerPerceptronClassifier(layers=[NUM_FEATURES, 5, 4, 2], blockSize=128,
+                                               maxIter=100, seed=1234, featuresCol="vec",
+                                               labelCol="label").fit(tr)
     acc = accuracy(model.transform(test))
     return acc.select(F.col("accuracy").alias("test_accuracy"), F.col("n").alias("n_test"))
 
@@ -210,7 +217,8 @@ def linear_svm(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.classification import LinearSVC
     scaled = FE.minmax_scale(_libsvm(spark, root), NUM_FEATURES)
     train, test = split(_vec(scaled, "scaled"), 0.4, 11)
-    model = LinearSVC(maxIter=100, featuresCol="vec", labelCol="label").fit(train)
+    with training_input(train) as tr:
+        model = LinearSVC(maxIter=100, featuresCol="vec", labelCol="label").fit(tr)
     acc = accuracy(model.transform(test))
     return acc.select(F.col("accuracy").alias("test_accuracy"), F.col("n").alias("n_test"))
 
@@ -238,7 +246,8 @@ def kmeans_model(spark: SparkSession, root: str, k: int = 2, seed: int = 1,
     """
     from pyspark.ml.clustering import KMeans
     data = _libsvm(spark, root)
-    km = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(_vec(data))
+    with training_input(_vec(data)) as tr:
+        km = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(tr)
     centers = [list(map(float, c)) for c in km.clusterCenters()]
     scratch = work_dir(spark, "kmeans", fresh=True)
     assigned = data.select("line_no", "features", _nearest(centers).alias("cluster"))
@@ -273,8 +282,9 @@ def kmeans(spark: SparkSession, root: str) -> DataFrame:
 def lda_model(spark: SparkSession, root: str, seed: int = 1):
     from pyspark.ml.clustering import LDA
     docs = _vec(_libsvm(spark, root))
-    model = LDA(k=8, maxIter=50, docConcentration=[10.0], topicConcentration=10.0, seed=seed,
-                featuresCol="vec").fit(docs)
+    with training_input(docs) as tr:
+        model = LDA(k=8, maxIter=50, docConcentration=[10.0], topicConcentration=10.0,
+                    seed=seed, featuresCol="vec").fit(tr)
     return docs, model
 
 

@@ -21,7 +21,9 @@ def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
     Valid: single spaces, a numeric label, integer indices from 1 to
     ``num_features`` in strictly ascending order, numeric values.  A line
     holding only a label is all zeros.  The shape is one pattern over the
-    whole line; indices and values are pulled out with two pattern scans.
+    whole line; indices and values are each pulled out by one pattern scan,
+    and the dense vector is filled by a single fold over the (index, value)
+    pairs, so no scan is repeated per feature.
     """
     shape = rf"^{NUMBER}(?: [0-9]+:{NUMBER})*$"
     line = F.coalesce(F.col("line"), F.lit(""))
@@ -29,17 +31,18 @@ def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
                       lambda x: x.try_cast("int"))
     vals = F.transform(F.regexp_extract_all(line, F.lit(rf":({NUMBER})"), 1),
                        lambda x: x.try_cast("double"))
-    staged = (lines.where(line.rlike(shape))
-              .select("line_no", F.split(line, " ", 2)[0].try_cast("double").alias("label"),
-                      idx.alias("idx"), vals.alias("vals")))
-    in_range = F.forall("idx", lambda i: i.isNotNull() & (i >= 1) & (i <= num_features))
-    ascending = F.forall(F.arrays_zip(F.slice("idx", 1, F.greatest(F.size("idx") - 1, F.lit(0))),
-                                      F.slice("idx", 2, F.size("idx"))),
-                         lambda z: z["0"] < z["1"])
-    features = F.transform(F.sequence(F.lit(1), F.lit(num_features)), lambda j: F.coalesce(
-        F.get(F.col("vals"), F.array_position(F.col("idx"), j) - 1), F.lit(0.0)))
-    return (staged.where(in_range & ascending & F.col("label").isNotNull())
-            .select("line_no", "label", features.alias("features")))
+    order_ok = F.aggregate(
+        idx, F.struct(F.lit(0).alias("prev"), F.lit(True).alias("ok")),
+        lambda acc, i: F.struct(F.coalesce(i, F.lit(0)).alias("prev"),
+                                (acc["ok"] & i.isNotNull() & (i > acc["prev"])
+                                 & (i <= num_features)).alias("ok")))["ok"]
+    label = F.split(line, " ", 2)[0].try_cast("double")
+    zeros = F.array_repeat(F.lit(0.0), num_features)
+    dense = F.aggregate(
+        F.arrays_zip(idx.alias("i"), vals.alias("v")), zeros,
+        lambda acc, z: F.transform(acc, lambda x, k: F.when(k + 1 == z["i"], z["v"]).otherwise(x)))
+    return (lines.where(line.rlike(shape) & order_ok & label.isNotNull())
+            .select("line_no", label.alias("label"), dense.alias("features")))
 
 
 def parse_regression(lines: DataFrame, num_features: int = 8) -> DataFrame:

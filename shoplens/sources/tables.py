@@ -12,9 +12,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one input table against its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, balance: bool = True) -> DataFrame:
+    """Scan one input table against its declared schema.
+
+    A table stored as fewer splits than the cluster has task slots (a small
+    table in one row group) is spread round-robin over the slots, so the
+    map-side work after the scan runs in parallel.  Round-robin placement
+    ignores keys, so a hot key cannot skew it; large tables, which already
+    have many splits, are left as they are.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    if balance:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 class Tables:
