@@ -55,6 +55,46 @@ def aggregate_sessions(actions: DataFrame, keys=("session_id",)) -> DataFrame:
             .select(*keys, *[c for c in SESSION_COLUMNS if c not in keys]))
 
 
+def day_sessions(actions: DataFrame) -> DataFrame:
+    """Partial session summaries per (session_id, date): the unit that tasks select.
+
+    Task date ranges select whole days, so summarising each session's day
+    once and fanning the (much smaller) day summaries out to the tasks gives
+    the same sessions as tagging every action with every task.
+    """
+    kw = F.when(F.col("search_keyword") != "", F.col("search_keyword"))
+    return (actions.where(F.col("session_id").isNotNull())
+            .groupBy("session_id", "date")
+            .agg(F.min("user_id").alias("user_id"), F.collect_set(kw).alias("kw"),
+                 F.collect_set("click_category_id").alias("cats"),
+                 F.min("action_time").alias("t0"), F.max("action_time").alias("t1"),
+                 F.count(F.lit(1)).alias("n")))
+
+
+def merge_day_sessions(days: DataFrame, keys=("task_id", "session_id")) -> DataFrame:
+    """Combine day summaries into one session row per ``keys`` (same columns as aggregate_sessions)."""
+    keys = list(keys)
+    return (days.groupBy(*keys)
+            .agg(F.min("user_id").alias("user_id"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("kw"))))
+                 .alias("search_keywords"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("cats"))))
+                 .alias("click_category_ids"),
+                 F.min("t0").alias("start_time"),
+                 (F.unix_seconds(F.max("t1")) - F.unix_seconds(F.min("t0"))).alias("visit_length"),
+                 F.sum("n").cast("bigint").alias("step_length"))
+            .select(*keys, *[c for c in SESSION_COLUMNS if c not in keys]))
+
+
+def day_category_counts(actions: DataFrame) -> DataFrame:
+    """(session_id, date, category_id, clicks, orders, pays) summed once over the log."""
+    return (category_events(actions.where(F.col("session_id").isNotNull()),
+                            ["session_id", "date"])
+            .groupBy("session_id", "date", "category_id")
+            .agg(F.sum("c").cast("bigint").alias("c"), F.sum("o").cast("bigint").alias("o"),
+                 F.sum("p").cast("bigint").alias("p")))
+
+
 def actions_in_task_dates(actions: DataFrame, dates: DataFrame) -> DataFrame:
     """Actions tagged with every task whose date range holds their ``date``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import sessions as S
@@ -19,9 +19,12 @@ TASK_SESSION_COLUMNS = ["task_id", "session_id", "user_id", "search_keywords",
 class SessionTaskRun:
     """The shared inputs of the session reports for a set of session tasks.
 
-    ``actions`` are the actions of each task's date range tagged with task_id;
-    ``passing`` are the sessions that pass each task's filters; ``filtered``
-    are all task actions of passing sessions.  Everything stays lazy.
+    Sessions are summarised per (session, day) once, fanned out to the tasks
+    whose date range holds the day (a broadcast equi-join on ``date`` with a
+    small task-day table), merged per (task, session), joined with users and
+    filtered.  Category counts are likewise summed per (session, day,
+    category) before they meet the tasks.  Raw actions are read again only
+    for the few sessions whose details are written.
     """
 
     def __init__(self, spark: SparkSession, root: str, task_ids=None):
@@ -30,18 +33,23 @@ class SessionTaskRun:
         if task_ids is not None:
             params = params.where(F.col("task_id").isin(list(task_ids)))
         self.params = params
-        self.actions = S.actions_in_task_dates(t.user_visit_action, task_dates(params))
-        sessions = S.aggregate_sessions(self.actions, ["task_id", "session_id"])
+        self.dates = F.broadcast(task_dates(params))
+        self.raw_actions = t.user_visit_action
+        days = S.day_sessions(self.raw_actions).join(self.dates, "date")
+        sessions = S.merge_day_sessions(days, ["task_id", "session_id"])
         enriched = S.enrich_with_users(sessions, t.user_info)
         self.passing = S.filter_sessions(enriched, params).select(*TASK_SESSION_COLUMNS)
+        self.day_counts = S.day_category_counts(self.raw_actions)
 
     def with_passing(self, passing: DataFrame) -> "SessionTaskRun":
         self.passing = passing
         return self
 
-    @property
-    def filtered(self) -> DataFrame:
-        return S.session_actions(self.actions, self.passing)
+    def passing_counts(self) -> DataFrame:
+        """(task_id, session_id, category_id, c, o, p) over the task days of passing sessions."""
+        keys = self.passing.select("task_id", "session_id")
+        return (self.day_counts.join(self.dates, "date")
+                .join(keys, ["task_id", "session_id"], "left_semi"))
 
     def aggr_stat(self) -> DataFrame:
         return S.aggr_stat(self.params, self.passing)
@@ -50,17 +58,37 @@ class SessionTaskRun:
         return S.random_extract(self.passing, total=total, seed=seed)
 
     def top10_category(self) -> DataFrame:
-        funnel = S.category_funnel(self.filtered, ["task_id"])
+        funnel = (self.passing_counts().groupBy("task_id", "category_id")
+                  .agg(F.sum("c").cast("bigint").alias("click_count"),
+                       F.sum("o").cast("bigint").alias("order_count"),
+                       F.sum("p").cast("bigint").alias("pay_count")))
         return S.top_categories(funnel, 10).select(
             "task_id", "category_id", "click_count", "order_count", "pay_count")
 
     def top10_session(self, top_cats: DataFrame | None = None) -> DataFrame:
         cats = top_cats if top_cats is not None else self.top10_category()
-        return S.top_sessions_per_category(self.filtered, cats, 10).select(
-            "task_id", "category_id", "session_id", "click_count")
+        clicks = (self.passing_counts().where(F.col("c") > 0)
+                  .join(F.broadcast(cats.select("task_id", "category_id")),
+                        ["task_id", "category_id"], "left_semi")
+                  .groupBy("task_id", "category_id", "session_id")
+                  .agg(F.sum("c").cast("bigint").alias("click_count")))
+        w = Window.partitionBy("task_id", "category_id").orderBy(F.desc("click_count"),
+                                                                  "session_id")
+        return (clicks.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 10)
+                .select("task_id", "category_id", "session_id", "click_count"))
 
     def detail(self, session_keys: DataFrame) -> DataFrame:
-        return S.session_actions(self.filtered, session_keys).select("task_id", *S.DETAIL_COLUMNS)
+        """Every task-day action of the given (task_id, session_id) keys, each action once.
+
+        The keys are a few hundred sessions per task at most (top and
+        sampled sessions), so their session ids are broadcast to cut the
+        action log down before it meets the tasks.
+        """
+        keys = session_keys.select("task_id", "session_id")
+        ids = F.broadcast(keys.select("session_id").distinct())
+        acts = (self.raw_actions.join(ids, "session_id", "left_semi").join(self.dates, "date")
+                .join(keys, ["task_id", "session_id"], "left_semi"))
+        return acts.select("task_id", *S.DETAIL_COLUMNS)
 
 
 def session_aggregate(spark: SparkSession, root: str) -> DataFrame:

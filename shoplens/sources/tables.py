@@ -18,8 +18,9 @@ def read_table(spark: SparkSession, root: str, name: str, balance: bool = True)
     A table stored as fewer splits than the cluster has task slots (a small
     table in one row group) is spread round-robin over the slots, so the
     map-side work after the scan runs in parallel.  Round-robin placement
-    ignores keys, so a hot key cannot skew it; large tables, which already
-    have many splits, are left as they are.
+    ignores key values, so no hot key can skew it, and it references no
+    column, so column pruning still reaches the scan; large tables, which
+    already have many splits, are left as they are.
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
     if balance:
@@ -35,8 +36,11 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.root, name)
+            if name not in self._frames:
+                self._frames[name] = read_table(self.spark, self.root, name)
+            return self._frames[name]
         raise AttributeError(name)
