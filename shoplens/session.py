@@ -29,12 +29,19 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and "spark__driver__memory" not in conf:
+            # In local mode the driver JVM holds every task; the 1 GB default
+            # thrashes on the larger shuffles (item-CF scores, text tokens).
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
