@@ -10,19 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def load_or_fit(spark: SparkSession, estimator, model_cls, data: DataFrame, path: str,
                 refit: bool = False):
-    """Load the model saved at ``path`` unless ``refit``; otherwise fit, save and return it."""
-    if not refit and path_exists(spark, path):
-        return model_cls.load(path)
+    """Load the model saved at ``path`` unless ``refit``; otherwise fit, save and return it.
+
+    A path that holds no readable model counts as absent.
+    """
+    if not refit:
+        try:
+            return model_cls.load(path)
+        except Exception:
+            pass
     model = estimator.fit(data)
     model.write().overwrite().save(path)
     return model

@@ -164,3 +164,18 @@ def write_replace_groups(rows: DataFrame, path: str, group_cols: list[str]) -> N
     """Replace every group present in ``rows`` in a table partitioned by ``group_cols``."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*group_cols).parquet(path))
+
+
+def route_by_rule(df: DataFrame, key: str) -> Column:
+    """Partition number of the three-way layout: key >= 4 -> 0, 2..3 -> 1, otherwise 2."""
+    k = F.col(key)
+    return F.when(k >= 4, 0).when(k >= 2, 1).otherwise(2)
+
+
+def write_routed(df: DataFrame, key: str, path: str, fmt: str = "text") -> None:
+    """Write rows into one folder per routed partition (``part=0``, ``1``, ``2``)."""
+    routed = df.withColumn("part", route_by_rule(df, key))
+    if fmt == "text":
+        line = F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])
+        routed = routed.select(line.alias("value"), "part")
+    routed.write.mode("overwrite").partitionBy("part").format(fmt).save(path)

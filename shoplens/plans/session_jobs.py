@@ -41,12 +41,38 @@ class SessionTaskRun:
         self.passing = S.filter_sessions(enriched, params).select(*TASK_SESSION_COLUMNS)
         self.day_counts = S.day_category_counts(self.raw_actions)
 
+        self._counts = None
+
     def with_passing(self, passing: DataFrame) -> "SessionTaskRun":
         self.passing = passing
+        self._counts = None
+        return self
+
+    def materialize(self, spark: SparkSession, observation=None) -> "SessionTaskRun":
+        """Write the passing sessions and their category counts once and read them back.
+
+        Jobs with several outputs reuse both; the written tables also cut the
+        lineage, so a lost executor recomputes from them, not from the log.
+        An ``Observation`` collects monitoring counters while the sessions
+        are written (sessions, zero-length sessions, sessions over 60 steps).
+        """
+        scratch = work_dir(spark, "session_tasks", fresh=True)
+        passing = self.passing
+        if observation is not None:
+            passing = passing.observe(
+                observation, F.count(F.lit(1)).alias("sessions"),
+                F.count_if(F.col("visit_length") == 0).alias("zero_length_sessions"),
+                F.count_if(F.col("step_length") > 60).alias("long_sessions"))
+        passing.write.mode("overwrite").parquet(f"{scratch}/passing")
+        self.with_passing(spark.read.parquet(f"{scratch}/passing"))
+        self.passing_counts().write.mode("overwrite").parquet(f"{scratch}/counts")
+        self._counts = spark.read.parquet(f"{scratch}/counts")
         return self
 
     def passing_counts(self) -> DataFrame:
         """(task_id, session_id, category_id, c, o, p) over the task days of passing sessions."""
+        if self._counts is not None:
+            return self._counts
         keys = self.passing.select("task_id", "session_id")
         return (self.day_counts.join(self.dates, "date")
                 .join(keys, ["task_id", "session_id"], "left_semi"))
@@ -81,13 +107,13 @@ class SessionTaskRun:
         """Every task-day action of the given (task_id, session_id) keys, each action once.
 
         The keys are a few hundred sessions per task at most (top and
-        sampled sessions), so their session ids are broadcast to cut the
-        action log down before it meets the tasks.
+        sampled sessions), so they are broadcast: actions pick up the task
+        ids of their session's keys in one join, then keep the days of each
+        task's range.  The key set is computed once.
         """
-        keys = session_keys.select("task_id", "session_id")
-        ids = F.broadcast(keys.select("session_id").distinct())
-        acts = (self.raw_actions.join(ids, "session_id", "left_semi").join(self.dates, "date")
-                .join(keys, ["task_id", "session_id"], "left_semi"))
+        keys = F.broadcast(session_keys.select("task_id", "session_id").distinct())
+        acts = (self.raw_actions.join(keys, "session_id")
+                .join(self.dates, ["task_id", "date"], "left_semi"))
         return acts.select("task_id", *S.DETAIL_COLUMNS)
 
 
@@ -123,12 +149,12 @@ def top10_category(spark: SparkSession, root: str) -> DataFrame:
 
 def top10_session(spark: SparkSession, root: str) -> DataFrame:
     """Per valid session task and top category: the ten sessions clicking it most."""
-    return SessionTaskRun(spark, root).top10_session()
+    return SessionTaskRun(spark, root).materialize(spark).top10_session()
 
 
 def top10_session_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per valid session task: the actions of its top sessions, each session once."""
-    run = SessionTaskRun(spark, root)
+    run = SessionTaskRun(spark, root).materialize(spark)
     return run.detail(run.top10_session()).select("task_id", *S.DETAIL_COLUMNS)
 
 
@@ -190,7 +216,7 @@ def area_top3_product(spark: SparkSession, root: str) -> DataFrame:
 
 def session_detail(spark: SparkSession, root: str) -> DataFrame:
     """Per valid session task: every action of its sampled and its top sessions, each once."""
-    run = SessionTaskRun(spark, root)
+    run = SessionTaskRun(spark, root).materialize(spark)
     keys = (run.random_extract(total=100).select("task_id", "session_id")
             .unionByName(run.top10_session().select("task_id", "session_id")))
     return run.detail(keys)

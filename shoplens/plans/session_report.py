@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import logging
+
 from shoplens.plans.session_jobs import SessionTaskRun
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables
 from shoplens.sources.tasks import parse_task_params
 
+log = logging.getLogger(__name__)
+
 REPORT_TABLES = ["session_aggr_stat", "session_random_extract", "top10_category", "top10_session"]
 
 
@@ -48,10 +52,10 @@ def _write(df: DataFrame, path: str) -> None:
 def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None,
                          sample_total: int = 100, seed: int = 0) -> dict[str, str]:
     """Compute and write the five tables for the given (or all valid) session tasks."""
-    run = SessionTaskRun(spark, root, task_ids)
-    scratch = work_dir(spark, "session_report_scratch", fresh=True)
-    run.passing.write.mode("overwrite").parquet(f"{scratch}/passing")
-    run.with_passing(spark.read.parquet(f"{scratch}/passing"))
+    from pyspark.sql import Observation
+    seen = Observation("passing_sessions")
+    run = SessionTaskRun(spark, root, task_ids).materialize(spark, seen)
+    log.info("session report counters %s", seen.get)
 
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES + ["session_detail"]}
     _write(run.aggr_stat(), paths["session_aggr_stat"])

@@ -6,6 +6,12 @@ its own output and nothing is counted twice.  The current table is, per key
 (or per group), the rows of the newest batch that wrote it.  Readers never
 see a half-written batch of their own: a batch reads only versions older than
 itself.
+
+Every so often a batch writes the whole current table as its version and
+records its id under ``<table>/_compactions`` (a hidden folder, so it is not
+part of the table).  Readers start from the newest compaction older than
+themselves, so the versions they scan stay bounded however long the stream
+runs.
 """
 
 from __future__ import annotations
@@ -27,13 +33,34 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def mark_compaction(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Record that version ``batch_id`` of the table holds the whole current table."""
+    (spark.createDataFrame([(batch_id,)], "compacted long").write.mode("overwrite")
+     .parquet(f"{path}/_compactions/batch_id={batch_id}"))
+
+
+def last_compaction(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The newest compacted version older than ``before`` (-1 when there is none)."""
+    try:
+        marks = spark.read.parquet(f"{path}/_compactions")
+    except Exception:
+        return -1
+    if before is not None:
+        marks = marks.where(F.col("compacted") < before)
+    found = marks.agg(F.max("compacted")).first()[0]
+    return -1 if found is None else int(found)
+
+
 def read_current(spark: SparkSession, path: str, keys, before: int | None = None) -> DataFrame:
     """Rows of the newest version per ``keys``; only versions older than ``before``.
 
     For a table replaced by groups, pass the group columns as ``keys``: every
-    row of the newest version that wrote the group is kept.
+    row of the newest version that wrote the group is kept.  Versions older
+    than the last compaction are pruned from the scan.
     """
     df = spark.read.parquet(path)
+    base = last_compaction(spark, path, before)
+    df = df.where(F.col("batch_id") >= base)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     newest = F.max("batch_id").over(Window.partitionBy(*keys))

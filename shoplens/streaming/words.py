@@ -42,8 +42,7 @@ def read_line_stream(spark: SparkSession, source: str, max_files: int | None = N
     return read_file_stream(spark, STREAM_LINES, source, max_files)
 
 
-def run_to_table(agg: DataFrame, out: str, keys, checkpoint: str, watermark: str | None = None,
-                 trigger_once: bool = True):
+def run_to_table(agg: DataFrame, out: str, checkpoint: str, trigger_once: bool = True):
     """Run an aggregating stream in update mode, upserting each batch into ``out``.
 
     With ``trigger_once`` the query processes everything available and stops
@@ -85,7 +84,7 @@ def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
         agg, keys = word_counts(lines), ["word"]
     else:
         raise ValueError(f"unknown stream kind {kind!r}")
-    run_to_table(agg, f"{out}/table", keys, f"{out}/checkpoint")
+    run_to_table(agg, f"{out}/table", f"{out}/checkpoint")
     return read_current(spark, f"{out}/table", keys)
 
 

@@ -151,3 +151,21 @@ def test_sliding_law(spark, sf001):
     joined = sliding.join(W.word_counts(lines), "word")
     assert joined.where(F.col("s") != 6 * F.col("word_count")).count() == 0
     assert joined.count() == W.word_counts(lines).count()
+
+
+def test_compacted_versions_give_the_same_tables(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    RT.init_tables(spark, out)
+    log = read_table(spark, sf001, "ad_click_log")
+    bounds = [0, 1500, 3000, 4500, 6000, 1 << 40]
+    for bid, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = log.where((F.col("log_offset") >= lo) & (F.col("log_offset") < hi))
+        RT.process_batch(spark, out, part, bid, compact_every=2)
+    from shoplens.streaming.versioned import last_compaction
+    assert last_compaction(spark, f"{out}/ad_stat") == 4
+    for name, batch in [("ad_stat", ad_jobs.ad_stat), ("ad_click_trend", ad_jobs.ad_click_trend),
+                        ("ad_province_top3", ad_jobs.ad_province_top3),
+                        ("ad_user_click_count", ad_jobs.ad_user_click_count)]:
+        cols = batch(spark, sf001).columns
+        assert rows_of_spark(RT.current_table(spark, out, name).select(*cols)) == \
+            rows_of_spark(batch(spark, sf001)), name

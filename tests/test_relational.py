@@ -144,3 +144,24 @@ def test_packed_fields(spark):
         ["a=1|b=9|a=3", "k=|k=a=b|k=7", "x=1"]
     flags = spark.createDataFrame([("true",), ("TRUE",), ("yes",), (None,)], "s string")
     assert [r[0] for r in flags.select(strict_true("s")).collect()] == [True, True, False, False]
+
+
+def test_typed_records(spark):
+    from pyspark.sql import types as T
+
+    from shoplens.sources.records import typed_records
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("age", T.IntegerType())])
+    lines = spark.createDataFrame([("1, ann , 30",), ("2,bob,x",), ("3,cy",)], "line string")
+    got = [tuple(r) for r in typed_records(lines, schema).collect()]
+    assert got == [(1, " ann ", 30, True), (2, "bob", None, False), (3, "cy", None, False)]
+
+
+def test_routed_layout(spark, tmp_path):
+    df = spark.createDataFrame([(k, f"v{k}") for k in range(6)], "k int, v string")
+    path = str(tmp_path / "routed")
+    RL.write_routed(df, "k", path)
+    back = spark.read.text(path)
+    got = {r["part"]: sorted(x["value"] for x in back.where(F.col("part") == r["part"]).collect())
+           for r in back.select("part").distinct().collect()}
+    assert got == {0: ["4,v4", "5,v5"], 1: ["2,v2", "3,v3"], 2: ["0,v0", "1,v1"]}
