@@ -38,7 +38,7 @@ def _log_df(spark, msgs):
 
 
 def _replay(msgs, threshold):
-    """Sequential reference: walk the log in offset order."""
+    """Sequential version: walk the log in offset order, one message at a time."""
     import datetime as dt
     counts, listed, stat = {}, set(), {}
     for off, v in sorted(msgs):

@@ -100,6 +100,9 @@ def test_naive_bayes_split_share(spark, sf001):
     assert 0.2 * n < pred.count() < 0.4 * n
 
 
+# Incident lines made up for the test: a header, a quoted comma and doubled
+# quotes, empty coordinates, a noon hour, 'yes', a short line, an open quote
+# and an impossible date.
 CSV = [
     (1, "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,"
         "Domestic,Latitude,Longitude"),
