@@ -37,12 +37,12 @@ def norm(v, digits: int = 9):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(), digits)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     return v
 
 
