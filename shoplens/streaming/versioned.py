@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 
 
 def init_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty base version so the table can be read before any batch."""
+    """Create an empty base version (and its compaction mark) before any batch."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
+    mark_compaction(spark, path, -1)
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
@@ -41,10 +42,7 @@ def mark_compaction(spark: SparkSession, path: str, batch_id: int) -> None:
 
 def last_compaction(spark: SparkSession, path: str, before: int | None = None) -> int:
     """The newest compacted version older than ``before`` (-1 when there is none)."""
-    try:
-        marks = spark.read.parquet(f"{path}/_compactions")
-    except Exception:
-        return -1
+    marks = spark.read.schema("compacted long, batch_id long").parquet(f"{path}/_compactions")
     if before is not None:
         marks = marks.where(F.col("compacted") < before)
     found = marks.agg(F.max("compacted")).first()[0]

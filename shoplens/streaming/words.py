@@ -15,7 +15,8 @@ from shoplens.functions.columns import whitespace_tokens
 from shoplens.session import work_dir
 from shoplens.sources.schemas import STREAM_LINES
 from shoplens.sources.tables import table_path
-from shoplens.streaming.versioned import read_current, read_file_stream, write_version
+from shoplens.streaming.versioned import (init_table, read_current, read_file_stream,
+                                          write_version)
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -84,6 +85,7 @@ def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
         agg, keys = word_counts(lines), ["word"]
     else:
         raise ValueError(f"unknown stream kind {kind!r}")
+    init_table(spark, f"{out}/table", agg.schema)
     run_to_table(agg, f"{out}/table", f"{out}/checkpoint")
     return read_current(spark, f"{out}/table", keys)
 
