@@ -48,27 +48,27 @@ class SessionTaskRun:
         self._counts = None
         return self
 
-    def materialize(self, spark: SparkSession, observation=None) -> "SessionTaskRun":
+    def materialize(self, spark: SparkSession) -> "SessionTaskRun":
         """Write the passing sessions and their category counts once and read them back.
 
         Jobs with several outputs reuse both; the written tables also cut the
         lineage, so a lost executor recomputes from them, not from the log.
-        An ``Observation`` collects monitoring counters while the sessions
-        are written (sessions, zero-length sessions, sessions over 60 steps).
         """
         scratch = work_dir(spark, "session_tasks", fresh=True)
-        passing = self.passing
-        if observation is not None:
-            passing = passing.observe(
-                observation, F.count(F.lit(1)).alias("sessions"),
-                F.count_if(F.col("visit_length") == 0).alias("zero_length_sessions"),
-                F.count_if(F.col("step_length") > 60).alias("long_sessions"))
-        passing.write.mode("overwrite").parquet(f"{scratch}/passing")
+        self.passing.write.mode("overwrite").parquet(f"{scratch}/passing")
         self.with_passing(spark.read.parquet(f"{scratch}/passing"))
         self.passing_counts().write.mode("overwrite").parquet(f"{scratch}/counts")
         self._counts = spark.read.parquet(f"{scratch}/counts")
         return self
 
+    def counters(self) -> dict:
+        """Monitoring counters of the passing sessions: total, zero-length, over 60 steps."""
+        row = self.passing.agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("visit_length") == 0).alias("zero_length_sessions"),
+            F.count_if(F.col("step_length") > 60).alias("long_sessions")).first()
+        return row.asDict()
+
     def passing_counts(self) -> DataFrame:
         """(task_id, session_id, category_id, c, o, p) over the task days of passing sessions."""
         if self._counts is not None:

@@ -52,10 +52,8 @@ def _write(df: DataFrame, path: str) -> None:
 def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None,
                          sample_total: int = 100, seed: int = 0) -> dict[str, str]:
     """Compute and write the five tables for the given (or all valid) session tasks."""
-    from pyspark.sql import Observation
-    seen = Observation("passing_sessions")
-    run = SessionTaskRun(spark, root, task_ids).materialize(spark, seen)
-    log.info("session report counters %s", seen.get)
+    run = SessionTaskRun(spark, root, task_ids).materialize(spark)
+    log.info("session report counters %s", run.counters())
 
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES + ["session_detail"]}
     _write(run.aggr_stat(), paths["session_aggr_stat"])

@@ -184,3 +184,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(session_jobs.category_funnel(spark, sf001))
     assert "ReadSchema: struct<click_category_id:bigint,order_category_ids:string," \
            "pay_category_ids:string>" in plan
+
+
+def test_model_fits_after_the_session_report(spark, sf001, tmp_path):
+    session_report.run_session_report(spark, sf001, [1010], str(tmp_path / "r"))
+    assert ml_jobs.logistic_regression(spark, sf001).count() == 1
+    assert ml_jobs.linear_svm(spark, sf001).count() == 1
