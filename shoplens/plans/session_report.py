@@ -44,9 +44,15 @@ def check_tasks(spark: SparkSession, root: str, task_ids) -> list[int]:
     return ids
 
 
-def _write(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` partitioned by task_id and return a reader of it with the same schema.
+
+    The schema is given to the reader because a table with no rows for the
+    run leaves no files to infer it from.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None,
@@ -57,17 +63,14 @@ def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None
 
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES + ["session_detail"]}
     _write(run.aggr_stat(), paths["session_aggr_stat"])
-    sample = run.random_extract(total=sample_total, seed=seed)
-    _write(sample, paths["session_random_extract"])
-    top_cats = run.top10_category()
-    _write(top_cats, paths["top10_category"])
-    top_cats = spark.read.parquet(paths["top10_category"])
+    sample = _write(run.random_extract(total=sample_total, seed=seed),
+                    paths["session_random_extract"])
+    top_cats = _write(run.top10_category(), paths["top10_category"])
     if task_ids is not None:
         top_cats = top_cats.where(F.col("task_id").isin(list(task_ids)))
-    _write(run.top10_session(top_cats), paths["top10_session"])
-
-    tops = spark.read.parquet(paths["top10_session"]).select("task_id", "session_id")
-    picked = spark.read.parquet(paths["session_random_extract"]).select("task_id", "session_id")
+    tops = _write(run.top10_session(top_cats), paths["top10_session"]).select(
+        "task_id", "session_id")
+    picked = sample.select("task_id", "session_id")
     if task_ids is not None:
         tops = tops.where(F.col("task_id").isin(list(task_ids)))
         picked = picked.where(F.col("task_id").isin(list(task_ids)))
@@ -77,12 +80,12 @@ def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None
 
 def report_row_counts(spark: SparkSession, paths: dict[str, str], task_ids=None) -> DataFrame:
     """(task_id, table_name, row_count) for the four summary tables, tasks without rows as 0."""
-    stat = spark.read.parquet(paths["session_aggr_stat"]).select("task_id")
+    stat = spark.read.schema("task_id bigint").parquet(paths["session_aggr_stat"])
     if task_ids is not None:
         stat = stat.where(F.col("task_id").isin(list(task_ids)))
     counts = None
     for name in REPORT_TABLES:
-        c = (spark.read.parquet(paths[name]).groupBy("task_id").count()
+        c = (spark.read.schema("task_id bigint").parquet(paths[name]).groupBy("task_id").count()
              .withColumn("table_name", F.lit(name)))
         counts = c if counts is None else counts.unionByName(c)
     grid = stat.select("task_id", F.explode(F.array(*[F.lit(n) for n in REPORT_TABLES]))
