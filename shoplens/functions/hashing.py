@@ -57,12 +57,45 @@ def term_bucket(term: str, num_buckets: int = NUM_BUCKETS) -> int:
 
 
 def bucket_column(term, num_buckets: int = NUM_BUCKETS) -> Column:
-    """Column expression: the hash bucket of a string column."""
+    """Column expression: the hash bucket of a string column.
+
+    The hashing code is written inside the UDF, so it travels to the Python
+    workers by value and needs no import of this package there.
+    """
 
     @F.pandas_udf("int")
     def buckets(terms: pd.Series) -> pd.Series:
-        uniq = pd.unique(terms)
-        table = {t: term_bucket(t, num_buckets) for t in uniq if t is not None}
+        mask = 0xFFFFFFFF
+
+        def rotl(x, r):
+            return ((x << r) | (x >> (32 - r))) & mask
+
+        def mix(k):
+            k = (k * 0xCC9E2D51) & mask
+            return (rotl(k, 15) * 0x1B873593) & mask
+
+        def bucket(t):
+            data = t.encode("utf-8")
+            h, n = SEED_VALUE, len(data)
+            nblocks = n // 4
+            for i in range(nblocks):
+                h ^= mix(int.from_bytes(data[4 * i:4 * i + 4], "little"))
+                h = (rotl(h, 13) * 5 + 0xE6546B64) & mask
+            tail = data[4 * nblocks:]
+            if tail:
+                h ^= mix(int.from_bytes(tail, "little"))
+            h ^= n
+            h ^= h >> 16
+            h = (h * 0x85EBCA6B) & mask
+            h ^= h >> 13
+            h = (h * 0xC2B2AE35) & mask
+            h ^= h >> 16
+            signed = h - (1 << 32) if h >= (1 << 31) else h
+            return signed % buckets_n
+
+        table = {t: bucket(t) for t in pd.unique(terms) if t is not None}
         return terms.map(table).astype("Int32")
 
+    SEED_VALUE = SEED
+    buckets_n = num_buckets
     return buckets(F.col(term) if isinstance(term, str) else term)
