@@ -23,18 +23,49 @@ def flow_steps(params: DataFrame) -> DataFrame:
              F.col("pair.from_page").alias("from_page"), F.col("pair.to_page").alias("to_page"))
 
 
+def page_transitions(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(task_id, session_id, page_id, next_page) for directly consecutive actions.
+
+    Actions are ordered within a session by time, then page.  Instead of a
+    window over whole sessions, the rows are range-partitioned on (task,
+    session, time, page), so one enormous session is split over many tasks.
+    Successors are taken inside each chunk (a session's rows in one
+    partition); a chunk's last row is then paired with the first row of the
+    same session's next chunk, using one small row per chunk that belongs
+    to a session spread over several partitions.
+    """
+    order = ["task_id", "session_id", "action_time", "page_id"]
+    n = partitions or actions.sparkSession.sparkContext.defaultParallelism
+    ranged = (actions.select(*order).repartitionByRange(n, *order)
+              .withColumn("_pid", F.spark_partition_id()))
+    chunk = ["_pid", "task_id", "session_id"]
+    w = Window.partitionBy(*chunk).orderBy("action_time", "page_id")
+    inside = (ranged.withColumn("next_page", F.lead("page_id").over(w))
+              .where(F.col("next_page").isNotNull())
+              .select("task_id", "session_id", "page_id", "next_page"))
+    key = F.struct("action_time", "page_id")
+    ends = ranged.groupBy(*chunk).agg(F.min_by("page_id", key).alias("first_page"),
+                                      F.max_by("page_id", key).alias("last_page"))
+    spread = (ends.groupBy("task_id", "session_id").agg(F.count(F.lit(1)).alias("_chunks"))
+              .where(F.col("_chunks") > 1).drop("_chunks"))
+    w_chunks = Window.partitionBy("task_id", "session_id").orderBy("_pid")
+    across = (ends.join(spread, ["task_id", "session_id"], "left_semi")
+              .withColumn("next_page", F.lead("first_page").over(w_chunks))
+              .where(F.col("next_page").isNotNull())
+              .select("task_id", "session_id", F.col("last_page").alias("page_id"), "next_page"))
+    return inside.unionByName(across)
+
+
 def page_conversion(actions: DataFrame, steps: DataFrame) -> DataFrame:
     """Direct page-to-page transitions per flow step, relative to views of the first page.
 
     ``actions`` carry task_id.  Within a session, actions are ordered by time
-    and then page; a transition is a pair of directly consecutive actions.
-    Only transitions and views that some step asks for are counted, and the
-    step table (a few rows per task) is broadcast.
+    and then page; a transition is a pair of directly consecutive actions
+    (see ``page_transitions``).  Only transitions and views that some step
+    asks for are counted, and the step table (a few rows per task) is
+    broadcast.
     """
-    w = Window.partitionBy("task_id", "session_id").orderBy("action_time", "page_id")
-    moves = (actions.select("task_id", "session_id", "action_time", "page_id")
-             .withColumn("next_page", F.lead("page_id").over(w))
-             .where(F.col("next_page").isNotNull()))
+    moves = page_transitions(actions)
     b_steps = F.broadcast(steps)
     transitions = (moves.join(b_steps.withColumnRenamed("from_page", "page_id")
                               .withColumnRenamed("to_page", "next_page"),

@@ -107,3 +107,25 @@ def test_random_extract_meets_quotas(spark, sf001, total):
             quota = min(r["count"], int(r["count"] / n_day[r["d"]] * per_day))
             assert got.get((task, r["d"], r["h"]), 0) == quota
     passing.unpersist()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_page_transitions_across_partitions(spark, parts):
+    import random
+
+    from shoplens.operators.reports import page_transitions
+    rng = random.Random(parts)
+    # One long session and a few short ones, with repeated times and rows.
+    rows = [action("big", seconds=rng.randint(0, 50), page=rng.randint(1, 4)) for _ in range(300)]
+    rows += [action(f"s{i}", seconds=k, page=rng.randint(1, 4)) for i in range(5) for k in range(3)]
+    rows += rows[:20]
+    acts = actions_df(spark, rows).withColumn("task_id", F.lit(1))
+    got = sorted(tuple(r) for r in page_transitions(acts, parts).collect())
+    by_session = {}
+    for r in rows:
+        by_session.setdefault(r[2], []).append((r[4], r[3]))
+    want = []
+    for sess, seq in by_session.items():
+        seq.sort()
+        want += [(1, sess, a[1], b[1]) for a, b in zip(seq, seq[1:])]
+    assert got == sorted(want)
