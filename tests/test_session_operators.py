@@ -109,8 +109,8 @@ def test_random_extract_meets_quotas(spark, sf001, total):
     passing.unpersist()
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_page_transitions_across_partitions(spark, parts):
+@pytest.mark.parametrize("parts,hot", [(1, 0), (3, 0), (16, 0), (16, 100), (4, 10 ** 9)])
+def test_page_transitions_across_partitions(spark, parts, hot):
     import random
 
     from shoplens.operators.reports import page_transitions
@@ -120,7 +120,7 @@ def test_page_transitions_across_partitions(spark, parts):
     rows += [action(f"s{i}", seconds=k, page=rng.randint(1, 4)) for i in range(5) for k in range(3)]
     rows += rows[:20]
     acts = actions_df(spark, rows).withColumn("task_id", F.lit(1))
-    got = sorted(tuple(r) for r in page_transitions(acts, parts).collect())
+    got = sorted(tuple(r) for r in page_transitions(acts, hot, parts).collect())
     by_session = {}
     for r in rows:
         by_session.setdefault(r[2], []).append((r[4], r[3]))
