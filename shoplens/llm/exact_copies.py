@@ -59,10 +59,11 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     digest = F.when(maybe, F.sha2(normal_text(F.col("_text")), 256)).otherwise(F.hex("_group"))
     keyed = stored(probed.select("_id", *carry, digest.alias("_digest")))
 
-    groups = (keyed.groupBy("_digest", "_id").count()
-              .groupBy("_digest").agg(
-                  F.max("_id").alias("keep_id"), F.sum("count").alias("group_size"),
-                  F.coalesce(F.max_by("count", "_id"), F.sum("count")).alias("keep_rows")))
+    # Stored, so that the join below deals both sides anew and can split a hot group.
+    groups = stored(keyed.groupBy("_digest", "_id").count()
+                    .groupBy("_digest").agg(
+                        F.max("_id").alias("keep_id"), F.sum("count").alias("group_size"),
+                        F.coalesce(F.max_by("count", "_id"), F.sum("count")).alias("keep_rows")))
     return keyed.join(groups, "_digest").select(
         F.col("_id").alias(id_column), *carry, "keep_id", "group_size", "keep_rows",
         F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"))
