@@ -10,7 +10,7 @@ rare expressions, and those common to both classes, are left to the shared
 counts and tell nothing.  A text's score is the difference of its two
 log-likelihoods per word, which isotonic regression turns into a probability.
 
-Words are counted by a 20-bit hash.  The shared counts cover every text.  The
+Words are counted by an 18-bit hash.  The shared counts cover every text.  The
 class models learn from at most ``per_class`` labelled texts of each class, so
 their size is bounded and they can be broadcast; within that bound, no labelled
 text is left out.
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from shoplens.llm.quality import is_held_out, isotonic_knots, learnable
 from shoplens.llm.shared import documents, stored, words_of
 
-WORD_BITS = 20
+WORD_BITS = 18
 # Counts that the discount takes, and how many times those of the other class.
 DISCOUNT = 4
 OTHER_CLASS = 4
@@ -100,9 +100,9 @@ def fit_classes(texts: DataFrame, labels: DataFrame) -> ClassModels:
     """Models from ``texts(_id, _text)`` and the few ``labels(_labelled, _toxic)`` to learn from."""
     size = 1 << WORD_BITS
     shared = np.full(size, 0.5)  # so that no word is impossible
-    for w, n in (texts.select("_text").mapInArrow(_texts_with_word, "w int, n long").groupBy("w")
-                 .agg(F.sum("n")).toPandas().itertuples(index=False)):
-        shared[w] += n
+    occurring = (texts.select("_text").mapInArrow(_texts_with_word, "w int, n long").groupBy("w")
+                 .agg(F.sum("n").alias("n")).toPandas())
+    shared[occurring["w"]] += occurring["n"]
     shared /= shared.sum()
 
     # n0 and n1: how many different words precede a pair in the ordinary and in the toxic texts.
