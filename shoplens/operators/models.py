@@ -14,13 +14,14 @@ def load_or_fit(spark: SparkSession, estimator, model_cls, data: DataFrame, path
                 refit: bool = False):
     """Load the model saved at ``path`` unless ``refit``; otherwise fit, save and return it.
 
-    A path that holds no readable model counts as absent.
+    ``path`` should name the data that the model was fitted to.
     """
     if not refit:
         try:
             return model_cls.load(path)
-        except Exception:
-            pass
+        except Exception as error:
+            if "does not exist" not in str(error):
+                raise
     model = estimator.fit(data)
     model.write().overwrite().save(path)
     return model

@@ -123,10 +123,10 @@ def mean_by_key(df: DataFrame, keys: list[str], col: str) -> DataFrame:
 def salted_sum(df: DataFrame, key: str, value: str, salts: int = 10) -> DataFrame:
     """Sum per key in two phases: by (key, salt), then by key.
 
-    Spreads one hot key over ``salts`` shuffle partitions; the salt is a hash
-    of the row's values, so retries give the same split.
+    Spreads one hot key over ``salts`` shuffle partitions, equal rows too: the
+    salt is drawn per row, and the total does not depend on it.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    salt = F.floor(F.rand(seed=0) * salts)
     part = df.withColumn("_salt", salt).groupBy(key, "_salt").agg(F.sum(value).alias("_s"))
     return part.groupBy(key).agg(F.sum("_s").alias(value))
 

@@ -236,8 +236,7 @@ def _nearest(centers: list[list[float]], col: str = "features") -> F.Column:
     return best
 
 
-def kmeans_model(spark: SparkSession, root: str, k: int = 2, seed: int = 1,
-                 max_refine: int = 50):
+def kmeans_model(spark: SparkSession, root: str, k: int = 2, seed: int = 1):
     """K-means assignments and centres, refined until assignments are stable.
 
     Spark's k-means stops at a tolerance; Lloyd steps (one aggregation per
@@ -248,24 +247,18 @@ def kmeans_model(spark: SparkSession, root: str, k: int = 2, seed: int = 1,
     data = _libsvm(spark, root)
     with training_input(_vec(data)) as tr:
         km = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(tr)
-    centers = [list(map(float, c)) for c in km.clusterCenters()]
-    scratch = work_dir(spark, "kmeans", fresh=True)
-    assigned = data.select("line_no", "features", _nearest(centers).alias("cluster"))
-    for step in range(max_refine):
-        path = f"{scratch}/step{step}"
-        assigned.write.mode("overwrite").parquet(path)
-        assigned = spark.read.parquet(path)
-        means = (assigned.groupBy("cluster")
-                 .agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(NUM_FEATURES)])
-                 .collect())
-        new = {r["cluster"]: [r[f"m{j}"] for j in range(NUM_FEATURES)] for r in means}
-        new_centers = [new.get(i, centers[i]) for i in range(k)]
-        moved = assigned.where(F.col("cluster") != _nearest(new_centers)).limit(1).count()
-        centers = new_centers
-        if not moved:
-            break
-        assigned = assigned.select("line_no", "features", _nearest(centers).alias("cluster"))
-    return assigned, centers
+        centers = [list(map(float, c)) for c in km.clusterCenters()]
+        while True:
+            means = (tr.groupBy(_nearest(centers).alias("cluster"))
+                     .agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(NUM_FEATURES)])
+                     .collect())
+            found = {r["cluster"]: [r[f"m{j}"] for j in range(NUM_FEATURES)] for r in means}
+            moved = [found.get(i, centers[i]) for i in range(k)]
+            stable = tr.where(_nearest(centers) != _nearest(moved)).isEmpty()
+            centers = moved
+            if stable:
+                break
+    return data.select("line_no", "features", _nearest(centers).alias("cluster")), centers
 
 
 def kmeans(spark: SparkSession, root: str) -> DataFrame:

@@ -188,8 +188,14 @@ def action_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def action_sample_fraction(spark: SparkSession, root: str, fraction: float = 0.1,
                            seed: int = 42) -> DataFrame:
-    """Seeded Bernoulli sample of the action rows (each row kept with ``fraction``)."""
-    return Tables(spark, root).user_visit_action.sample(False, fraction, seed)
+    """Seeded Bernoulli sample of the action rows (each row kept with ``fraction``).
+
+    A row is drawn by its file and its place in it, so repeated rows are drawn
+    separately and the sample does not depend on how the input is split.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
+    return Tables(spark, root).user_visit_action.where(draw < fraction)
 
 
 def page_split_convert_rate(spark: SparkSession, root: str) -> DataFrame:

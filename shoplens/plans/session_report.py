@@ -44,15 +44,25 @@ def check_tasks(spark: SparkSession, root: str, task_ids) -> list[int]:
     return ids
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def read_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Rows of a report table; a row with nothing but a task id stands for an empty result."""
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return table.dropna("all", subset=[c for c in table.columns if c != "task_id"])
+
+
+def _write(df: DataFrame, path: str, tasks: DataFrame) -> DataFrame:
     """Write ``df`` partitioned by task_id and return a reader of it with the same schema.
 
-    The schema is given to the reader because a table with no rows for the
-    run leaves no files to infer it from.
+    Each of ``tasks`` without rows gets a row with only its id, which replaces
+    what an earlier run left in its partition.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    df = df.persist()
+    empty = tasks.join(df.select("task_id").distinct(), "task_id", "left_anti")
+    (df.unionByName(empty, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.unpersist()
+    return read_report(df.sparkSession, path, df.schema)
 
 
 def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None,
@@ -62,30 +72,31 @@ def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None
     log.info("session report counters %s", run.counters())
 
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES + ["session_detail"]}
-    _write(run.aggr_stat(), paths["session_aggr_stat"])
+    tasks = run.params.select("task_id")
+    _write(run.aggr_stat(), paths["session_aggr_stat"], tasks)
     sample = _write(run.random_extract(total=sample_total, seed=seed),
-                    paths["session_random_extract"])
-    top_cats = _write(run.top10_category(), paths["top10_category"])
+                    paths["session_random_extract"], tasks)
+    top_cats = _write(run.top10_category(), paths["top10_category"], tasks)
     if task_ids is not None:
         top_cats = top_cats.where(F.col("task_id").isin(list(task_ids)))
-    tops = _write(run.top10_session(top_cats), paths["top10_session"]).select(
+    tops = _write(run.top10_session(top_cats), paths["top10_session"], tasks).select(
         "task_id", "session_id")
     picked = sample.select("task_id", "session_id")
     if task_ids is not None:
         tops = tops.where(F.col("task_id").isin(list(task_ids)))
         picked = picked.where(F.col("task_id").isin(list(task_ids)))
-    _write(run.detail(tops.unionByName(picked)), paths["session_detail"])
+    _write(run.detail(tops.unionByName(picked)), paths["session_detail"], tasks)
     return paths
 
 
 def report_row_counts(spark: SparkSession, paths: dict[str, str], task_ids=None) -> DataFrame:
     """(task_id, table_name, row_count) for the four summary tables, tasks without rows as 0."""
-    stat = spark.read.schema("task_id bigint").parquet(paths["session_aggr_stat"])
+    stat = spark.read.schema("task_id bigint").parquet(paths["session_aggr_stat"]).distinct()
     if task_ids is not None:
         stat = stat.where(F.col("task_id").isin(list(task_ids)))
     counts = None
     for name in REPORT_TABLES:
-        c = (spark.read.schema("task_id bigint").parquet(paths[name]).groupBy("task_id").count()
+        c = (read_report(spark, paths[name]).groupBy("task_id").count()
              .withColumn("table_name", F.lit(name)))
         counts = c if counts is None else counts.unionByName(c)
     grid = stat.select("task_id", F.explode(F.array(*[F.lit(n) for n in REPORT_TABLES]))

@@ -102,8 +102,8 @@ def text_word2vec(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
             .select("path", F.transform("s", lambda x: x["token"]).alias("tokens")))
     docs = posts.select("path").join(seqs, "path", "left").select(
         "path", F.coalesce(F.col("tokens"), F.array().cast("array<string>")).alias("tokens"))
-    model = Word2Vec(vectorSize=3, minCount=0, seed=seed, inputCol="tokens",
-                     outputCol="vec").fit(docs)
+    model = Word2Vec(vectorSize=3, minCount=0, seed=seed, inputCol="tokens", outputCol="vec",
+                     numPartitions=spark.sparkContext.defaultParallelism).fit(docs)
     return model.transform(docs).select("path", vector_to_array("vec").alias("vector"))
 
 

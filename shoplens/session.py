@@ -8,7 +8,6 @@ only a local session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,14 +79,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A folder under the checkpoint root; ``fresh`` adds a unique run id."""
+    """The path of a folder under the checkpoint root; ``fresh`` adds a unique run id.
+
+    Spark creates the folder when it first writes there.
+    """
     segs = [checkpoint_root(spark), "shoplens", *parts]
     if fresh:
         segs.append(uuid.uuid4().hex)
-    path = "/".join(s.strip("/") if i else s for i, s in enumerate(segs))
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        os.makedirs(local, exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return "/".join(s.strip("/") if i else s for i, s in enumerate(segs))

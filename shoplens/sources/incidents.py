@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # One RFC 4180 field: a quoted string with doubled quotes inside, or a run
-# without commas and quotes.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# without commas and quotes.  Possessive repeats match fields of any length.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 TWELVE_FIELDS = rf"^{FIELD}(?:,{FIELD}){{11}}$"
 
 RAW_FIELDS = ["f_id", "case_number", "f_date", "block", "iucr", "primary_type", "description",
               "location_description", "f_arrest", "f_domestic", "f_lat", "f_lon"]
 RAW_SCHEMA = ", ".join(f"{n} string" for n in RAW_FIELDS)
+TEXT_FIELDS = [n for n in RAW_FIELDS if not n.startswith("f_")]
 TIME_FORMAT = "MM/dd/yy H:mm"
 SOURCE_ZONE = "+08:00"
 
@@ -40,6 +41,9 @@ def parse_incident_lines(lines: DataFrame, zone: str = SOURCE_ZONE) -> tuple[Dat
     raw = F.from_csv(F.col("line"), RAW_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     staged = lines.select("line_no", "line", shaped.alias("_shaped"),
                           F.when(shaped, raw).alias("r")).select("line_no", "line", "_shaped", "r.*")
+    # The CSV reader gives null for an empty field.
+    staged = staged.withColumns({c: F.when(F.col("_shaped"), F.coalesce(c, F.lit("")))
+                                 for c in TEXT_FIELDS})
     local = F.try_to_timestamp(F.col("f_date"), F.lit(TIME_FORMAT))
     typed = staged.select(
         "line_no", "line", "_shaped",

@@ -25,7 +25,7 @@ def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
     and the dense vector is filled by a single fold over the (index, value)
     pairs, so no scan is repeated per feature.
     """
-    shape = rf"^{NUMBER}(?: [0-9]+:{NUMBER})*$"
+    shape = rf"^{NUMBER}(?: [0-9]+:{NUMBER})*+$"
     line = F.coalesce(F.col("line"), F.lit(""))
     idx = F.transform(F.regexp_extract_all(line, F.lit(r" ([0-9]+):"), 1),
                       lambda x: x.try_cast("int"))

@@ -1,11 +1,13 @@
 """Laws of the learned jobs, incident parsing fixtures, the session report job, plan shapes."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import incident_jobs, ml_jobs, session_jobs, session_report
+from shoplens.sources.adlog import parse_ad_log
 from shoplens.sources.incidents import incidents_with_struct, parse_incident_lines
 from shoplens.sources.lines import parse_libsvm, parse_regression
 from shoplens.sources.schemas import INCIDENT_LINES, LIBSVM_LINES, REGRESSION_LINES
@@ -162,6 +164,51 @@ def test_session_report_writes_and_replaces(spark, sf001, tmp_path):
     assert detail.count() >= want
 
 
+def test_session_report_replaces_rows_by_none(spark, sf001, tmp_path):
+    out, changed = str(tmp_path / "report"), tmp_path / "tables"
+    session_report.run_session_report(spark, sf001, [1010], out)
+    changed.mkdir()
+    for name in os.listdir(sf001):
+        if name != "analysis_task.parquet":
+            (changed / name).symlink_to(os.path.join(sf001, name))
+    nobody = F.regexp_replace("task_param", r"^\{", '{"sex": ["nobody"], ')
+    (spark.read.parquet(f"{sf001}/analysis_task.parquet").withColumn("task_param", nobody)
+     .write.parquet(str(changed / "analysis_task.parquet")))
+    counts = session_report.run_session_report(spark, str(changed), [1010], out)
+    rows = {r["table_name"]: r["row_count"] for r in counts.collect()}
+    assert rows == {"session_aggr_stat": 1, "session_random_extract": 0, "top10_category": 0,
+                    "top10_session": 0}
+    assert session_report.read_report(spark, f"{out}/session_detail").count() == 0
+
+
+def test_parsers_survive_any_line(spark):
+    pairs = "".join(f" {i}:1" for i in range(1, 20_001))
+    lines = spark.createDataFrame([(1, "1" + pairs), (2, "1 1:2")], "line_no long, line string")
+    assert [r.line_no for r in parse_libsvm(lines).collect()] == [2]
+    record = '1,HX,03/15/26 8:00,block,0110,THEFT,"' + 'a""' * 20_000 + '",,true,no,,'
+    records, rejected = parse_incident_lines(spark.createDataFrame([(1, record)], "line_no long, line string"))
+    row = records.first()
+    assert len(row.description) == 40_000 and row.location_description == "" and rejected.count() == 0
+    log = spark.createDataFrame([(1, None, "9223372036854775807 p c 1 2"), (2, None, "1000 p c 1 2")],
+                                "log_offset long, arrival_time timestamp, value string")
+    clicks, rejected = parse_ad_log(log)
+    assert [r.log_offset for r in clicks.collect()] == [2]
+    assert [r.log_offset for r in rejected.collect()] == [1]
+
+
+def test_action_sample_does_not_depend_on_splits(spark, sf001):
+    first = session_jobs.action_sample_fraction(spark, sf001).toPandas()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        again = session_jobs.action_sample_fraction(spark, sf001).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    columns = list(first.columns)
+    assert first.astype(str).sort_values(columns).values.tolist() == again.astype(str).sort_values(columns).values.tolist()
+    n = spark.read.parquet(f"{sf001}/user_visit_action.parquet").count()
+    assert abs(len(first) - 0.1 * n) < 5 * (0.09 * n) ** 0.5
+
+
 @pytest.mark.parametrize("bad", [999999, 1080, 1130])
 def test_session_report_rejects_bad_tasks(spark, sf001, tmp_path, bad):
     with pytest.raises(session_report.TaskError):
