@@ -6,6 +6,10 @@ distributed and can be checked against SQL independently of any model.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +31,18 @@ def load_or_fit(spark: SparkSession, estimator, model_cls, data: DataFrame, path
     return model
 
 
-def regression_metrics(pred: DataFrame, label: str = "label",
-                       prediction: str = "prediction") -> DataFrame:
-    """One row: rmse, mse, mae, r2 over (label, prediction)."""
-    err = F.col(prediction) - F.col(label)
-    agg = pred.agg(F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
-                   F.var_pop(label).alias("var"), F.count(F.lit(1)).alias("n"))
-    return agg.select(F.sqrt("mse").alias("rmse"), "mse", "mae",
-                      (1 - F.col("mse") / F.col("var")).alias("r2"), "n")
+def regression_metrics(pred: DataFrame, *by: str) -> DataFrame:
+    """Errors of (label, prediction), overall or per group: n_test, mse, rmse, r2, explained_variance, accuracy.
+
+    r2 is null where all labels are equal.
+    """
+    error = F.col("prediction") - F.col("label")
+    mse = F.avg(error * error)
+    return pred.groupBy(*by).agg(
+        F.count("*").alias("n_test"), mse.alias("mse"), F.sqrt(mse).alias("rmse"),
+        (1 - F.try_divide(mse, F.var_pop("label"))).alias("r2"),
+        (F.var_pop("prediction") + (F.avg("prediction") - F.avg("label")) ** 2).alias("explained_variance"),
+        F.avg((error == 0).cast("double")).alias("accuracy"))
 
 
 def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -43,35 +51,11 @@ def accuracy(pred: DataFrame, label: str = "label", prediction: str = "predictio
                     F.count(F.lit(1)).alias("n"))
 
 
-# Rows per partition for iterative training: enough work per task that the
-# per-iteration job overhead does not dominate, small enough to spread a
-# large training set over the whole cluster.
-TRAINING_ROWS_PER_PARTITION = 200_000
-
-
-class training_input:
-    """Context manager: the training set persisted and sized for iterative fitting.
-
-    Iterative estimators scan their input once per iteration; persisting it
-    (memory, spilling to disk) avoids re-deriving features each time, and
-    sizing partitions to the row count keeps per-iteration task overhead low
-    on small inputs.  The data is released on exit.
-    """
-
-    def __init__(self, df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION):
-        self.source = df
-        self.rows_per_partition = rows_per_partition
-        self.df = None
-
-    def __enter__(self) -> DataFrame:
-        from pyspark import StorageLevel
-        n = self.source.count()
-        parts = max(1, -(-n // self.rows_per_partition))
-        sized = self.source.repartition(parts) if parts > self.source.rdd.getNumPartitions() \
-            else self.source.coalesce(parts)
-        self.df = sized.persist(StorageLevel.MEMORY_AND_DISK)
-        return self.df
-
-    def __exit__(self, *exc) -> None:
-        if self.df is not None:
-            self.df.unpersist()
+@contextmanager
+def training_input(df: DataFrame) -> Iterator[DataFrame]:
+    """The training set, kept (in memory or on disk) while an estimator scans it again and again."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

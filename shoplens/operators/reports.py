@@ -23,77 +23,25 @@ def flow_steps(params: DataFrame) -> DataFrame:
              F.col("pair.from_page").alias("from_page"), F.col("pair.to_page").alias("to_page"))
 
 
-# Sessions with more actions than this are too big to sort in one task and
-# take the range-partitioned path in ``page_transitions``.
-HOT_SESSION_ROWS = 5_000_000
-
-
-def page_transitions(actions: DataFrame, hot_rows: int = HOT_SESSION_ROWS,
-                     partitions: int | None = None) -> DataFrame:
+def page_transitions(actions: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """(task_id, session_id, page_id, next_page) for directly consecutive actions.
 
-    Actions are ordered within a session by time, then page.  One aggregate
-    counts rows per session; sessions up to ``hot_rows`` rows take a window
-    per session, and only sessions above it take the range-partitioned path
-    (``ranged_transitions``), so a hot session never sorts in one task while
-    ordinary sessions pay nothing extra.
-    """
-    keys = ["task_id", "session_id"]
-    sizes = actions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows).select(*keys)
-    if hot.limit(1).count() == 0:
-        return windowed_transitions(actions)
-    normal = windowed_transitions(actions.join(hot, keys, "left_anti"))
-    return normal.unionByName(ranged_transitions(actions.join(hot, keys, "left_semi"),
-                                                 partitions))
-
-
-def windowed_transitions(actions: DataFrame) -> DataFrame:
-    """Successor of each action by a window over its (task, session)."""
-    w = Window.partitionBy("task_id", "session_id").orderBy("action_time", "page_id")
-    return (actions.select("task_id", "session_id", "action_time", "page_id")
-            .withColumn("next_page", F.lead("page_id").over(w))
-            .where(F.col("next_page").isNotNull())
-            .select("task_id", "session_id", "page_id", "next_page"))
-
-
-def ranged_transitions(actions: DataFrame, partitions: int | None = None,
-                       scratch: str | None = None) -> DataFrame:
-    """Successors without a window over whole sessions.
-
-    The rows are range-partitioned on (task, session, time, page), so one
-    enormous session is split over many tasks.
-    Successors are taken inside each chunk (a session's rows in one
-    partition); a chunk's last row is then paired with the first row of the
-    same session's next chunk, using one small row per chunk that belongs
-    to a session spread over several partitions.  The partitioned rows are
-    written once (under ``scratch``, by default a fresh folder in the
-    checkpoint root), so every use sees the same partition numbers.
+    Actions are ordered within a session by time, then page.  The clock cuts
+    sessions into chunks: successors are taken inside each chunk, and its last
+    action meets the first of the session's next chunk through one row per
+    chunk.  So a session of many hours is spread over as many tasks.
     """
-    from shoplens.session import work_dir
-    spark = actions.sparkSession
-    order = ["task_id", "session_id", "action_time", "page_id"]
-    n = partitions or spark.sparkContext.defaultParallelism
-    path = scratch or work_dir(spark, "page_transitions", fresh=True)
-    (actions.select(*order).repartitionByRange(n, *order)
-     .withColumn("_pid", F.spark_partition_id()).write.mode("overwrite").parquet(path))
-    ranged = spark.read.parquet(path)
-    chunk = ["_pid", "task_id", "session_id"]
-    w = Window.partitionBy(*chunk).orderBy("action_time", "page_id")
-    inside = (ranged.withColumn("next_page", F.lead("page_id").over(w))
-              .where(F.col("next_page").isNotNull())
-              .select("task_id", "session_id", "page_id", "next_page"))
-    key = F.struct("action_time", "page_id")
-    ends = ranged.groupBy(*chunk).agg(F.min_by("page_id", key).alias("first_page"),
-                                      F.max_by("page_id", key).alias("last_page"))
-    spread = (ends.groupBy("task_id", "session_id").agg(F.count(F.lit(1)).alias("_chunks"))
-              .where(F.col("_chunks") > 1).drop("_chunks"))
-    w_chunks = Window.partitionBy("task_id", "session_id").orderBy("_pid")
-    across = (ends.join(spread, ["task_id", "session_id"], "left_semi")
-              .withColumn("next_page", F.lead("first_page").over(w_chunks))
-              .where(F.col("next_page").isNotNull())
-              .select("task_id", "session_id", F.col("last_page").alias("page_id"), "next_page"))
-    return inside.unionByName(across)
+    session = ["task_id", "session_id"]
+    chunk = F.floor(F.unix_seconds("action_time") / chunk_seconds)
+    inside = Window.partitionBy(*session, "chunk").orderBy("action_time", "page_id")
+    moves = (actions.select(*session, "action_time", "page_id", chunk.alias("chunk"))
+             .withColumn("next_page", F.lead("page_id").over(inside))
+             .withColumn("first_page", F.first("page_id").over(inside))
+             .withColumn("is_last", F.lead("action_time").over(inside).isNull()))
+    across = moves.where("is_last").withColumn(
+        "next_page", F.lead("first_page").over(Window.partitionBy(*session).orderBy("chunk")))
+    return (moves.where("not is_last").unionByName(across).where("next_page is not null")
+            .select(*session, "page_id", "next_page"))
 
 
 def page_conversion(actions: DataFrame, steps: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import md5_unit
 from shoplens.operators import features as FE
-from shoplens.operators.models import accuracy, training_input
+from shoplens.operators.models import accuracy, regression_metrics, training_input
 from shoplens.session import work_dir
 from shoplens.sources.lines import NUM_FEATURES, parse_libsvm, parse_regression
 from shoplens.sources.tables import Tables
@@ -86,26 +88,71 @@ def feature_one_hot(spark: SparkSession, root: str) -> DataFrame:
                      FE.one_hot(F.col("label").cast("int"), kl - 1).alias("label_vec"))
 
 
-def isotonic_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares non-decreasing fit of the label on feature 1."""
+def _isotonic(spark: SparkSession, root: str):
+    """(points, model) of the non-decreasing fit of the label on feature 1."""
     from pyspark.ml.regression import IsotonicRegression
     pts = _regression(spark, root).select("line_no", F.col("features")[0].alias("x"), "label")
-    model = IsotonicRegression(isotonic=True, featuresCol="x", labelCol="label",
-                               predictionCol="fitted").fit(pts)
+    return pts, IsotonicRegression(isotonic=True, featuresCol="x", labelCol="label",
+                                   predictionCol="fitted").fit(pts)
+
+
+def isotonic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares non-decreasing fit of the label on feature 1."""
+    pts, model = _isotonic(spark, root)
     return model.transform(pts).select("line_no", "x", "label", "fitted")
 
 
+def isotonic_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Both ends of every level stretch of the fitted function, enough to predict any new point.
+
+    The model itself consists of such points; neighbours whose values differ by
+    rounding only are one stretch.
+    """
+    _, model = _isotonic(spark, root)
+    x, first = np.unique(model.boundaries.toArray(), return_index=True)
+    fitted = model.predictions.toArray()[first]
+    starts = np.append(True, ~np.isclose(fitted[1:], fitted[:-1], rtol=1e-9, atol=0))
+    ends = np.append(starts[1:], True)
+    rows = zip(x[starts | ends].tolist(), fitted[starts | ends].tolist())
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows, 1)],
+                                 "boundary_no long, boundary double, fitted double")
+
+
 def _vec(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
     return df.withColumn(out, array_to_vector(col))
 
 
+def _classifiers() -> dict:
+    """The classifiers by name: ``vec`` holds plain features, ``ivec`` indexed and ``svec`` scaled ones."""
+    from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
+                                           MultilayerPerceptronClassifier, NaiveBayes)
+    return {
+        "logistic_regression": LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, featuresCol="vec"),
+        "gbt_classifier": GBTClassifier(maxIter=10, featuresCol="ivec", seed=12345),
+        "mlp_classifier": MultilayerPerceptronClassifier(layers=[NUM_FEATURES, 5, 4, 2], blockSize=128,
+                                                         maxIter=100, seed=1234, featuresCol="vec"),
+        "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="vec"),
+        "linear_svm": LinearSVC(maxIter=100, featuresCol="svec"),
+    }
+
+
+def classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the five classifiers, trained on the same lines, on the same held-out lines."""
+    data = _vec(_vec(FE.minmax_scale(_libsvm(spark, root), NUM_FEATURES)), "scaled", "svec")
+    data = _categorical_meta(data).transform(data).where("label in (0, 1)")
+    train, test = split(data, 0.3, 1234)
+    with training_input(train) as tr:
+        models = {name: classifier.fit(tr) for name, classifier in _classifiers().items()}
+    predictions = [model.transform(test).select(F.lit(name).alias("model"), "label", "prediction")
+                   for name, model in models.items()]
+    return regression_metrics(reduce(DataFrame.unionAll, predictions), "model")
+
+
 def naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Multinomial naive Bayes trained on 70 percent of lines; predictions for the rest."""
-    from pyspark.ml.classification import NaiveBayes
     train, test = split(_vec(_libsvm(spark, root)), 0.3, 1234)
     with training_input(train) as tr:
-        model = NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="vec",
-                           labelCol="label").fit(tr)
+        model = _classifiers()["naive_bayes"].fit(tr)
     pred = model.transform(test).select("line_no", "label", "prediction")
     acc = accuracy(pred).first()
     log.info("naive Bayes test accuracy %s on %s rows", acc["accuracy"], acc["n"])
@@ -136,12 +183,7 @@ def linear_regression_residuals(spark: SparkSession, root: str) -> DataFrame:
     return linear_regression_model(spark, root).summary.residuals
 
 
-def _indexed_vec(spark: SparkSession, root: str) -> DataFrame:
-    df = FE.vector_index(_libsvm(spark, root), NUM_FEATURES, 4)
-    return df.withColumn("vec", array_to_vector("indexed"))
-
-
-def _categorical_meta(df: DataFrame, n: int, col: str = "vec"):
+def _categorical_meta(df: DataFrame, col: str = "vec"):
     """Attach categorical-feature metadata (from the indexing) to a vector column."""
     from pyspark.ml.feature import VectorIndexer
     return VectorIndexer(maxCategories=4, inputCol=col, outputCol="ivec").fit(df)
@@ -151,7 +193,7 @@ def decision_tree_regression(spark: SparkSession, root: str, out: str | None = N
     """Regression tree on indexed features; test rmse, depth and size."""
     from pyspark.ml.regression import DecisionTreeRegressor
     data = _vec(_libsvm(spark, root))
-    indexer = _categorical_meta(data, NUM_FEATURES)
+    indexer = _categorical_meta(data)
     train, test = split(indexer.transform(data), 0.3, 7)
     with training_input(train) as tr:
         model = DecisionTreeRegressor(maxDepth=5, maxBins=32, impurity="variance",
@@ -160,18 +202,15 @@ def decision_tree_regression(spark: SparkSession, root: str, out: str | None = N
     pred = model.transform(test)
     out = out or work_dir(spark, "decision_tree_predictions", fresh=True)
     pred.select("line_no", "label", "prediction").write.mode("overwrite").json(out)
-    m = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("test_rmse"),
-                 F.count(F.lit(1)).alias("n_test"))
-    return m.select("test_rmse", F.lit(model.depth).alias("depth"),
+    return regression_metrics(pred).select(
+                    F.col("rmse").alias("test_rmse"), F.lit(model.depth).alias("depth"),
                     F.lit(model.numNodes).alias("num_nodes"), "n_test")
 
 
 def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     """Binary elastic-net logistic regression with ROC area and the best-F1 threshold."""
-    from pyspark.ml.classification import LogisticRegression
     with training_input(_vec(_libsvm(spark, root))) as data:
-        model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8,
-                                   featuresCol="vec", labelCol="label").fit(data)
+        model = _classifiers()["logistic_regression"].fit(data)
         s = model.summary
         log.info("objective history %s", s.objectiveHistory)
         best = (s.fMeasureByThreshold.orderBy(F.desc("F-Measure"), "threshold").first())
@@ -187,14 +226,12 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees on indexed features; test accuracy on 10 percent."""
-    from pyspark.ml.classification import GBTClassifier
     data = _vec(_libsvm(spark, root))
-    indexer = _categorical_meta(data, NUM_FEATURES)
+    indexer = _categorical_meta(data)
     train, test = split(indexer.transform(data), 0.1, 12345)
     t0 = time.time()
     with training_input(train) as tr:
-        model = GBTClassifier(maxIter=10, featuresCol="ivec", labelCol="label",
-                              seed=12345).fit(tr)
+        model = _classifiers()["gbt_classifier"].fit(tr)
     log.info("boosted trees trained in %.2f s", time.time() - t0)
     acc = accuracy(model.transform(test))
     return acc.select(F.col("accuracy").alias("test_accuracy"), F.col("n").alias("n_test"))
@@ -202,23 +239,19 @@ def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Feed-forward network 16-5-4-2; test accuracy on 40 percent."""
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
     train, test = split(_vec(_libsvm(spark, root)), 0.4, 1234)
     with training_input(train) as tr:
-        model = MultilayerPerceptronClassifier(layers=[NUM_FEATURES, 5, 4, 2], blockSize=128,
-                                               maxIter=100, seed=1234, featuresCol="vec",
-                                               labelCol="label").fit(tr)
+        model = _classifiers()["mlp_classifier"].fit(tr)
     acc = accuracy(model.transform(test))
     return acc.select(F.col("accuracy").alias("test_accuracy"), F.col("n").alias("n_test"))
 
 
 def linear_svm(spark: SparkSession, root: str) -> DataFrame:
     """Linear SVM on min-max scaled features; test accuracy on 40 percent."""
-    from pyspark.ml.classification import LinearSVC
     scaled = FE.minmax_scale(_libsvm(spark, root), NUM_FEATURES)
-    train, test = split(_vec(scaled, "scaled"), 0.4, 11)
+    train, test = split(_vec(scaled, "scaled", "svec"), 0.4, 11)
     with training_input(train) as tr:
-        model = LinearSVC(maxIter=100, featuresCol="vec", labelCol="label").fit(tr)
+        model = _classifiers()["linear_svm"].fit(tr)
     acc = accuracy(model.transform(test))
     return acc.select(F.col("accuracy").alias("test_accuracy"), F.col("n").alias("n_test"))
 

@@ -109,18 +109,18 @@ def test_random_extract_meets_quotas(spark, sf001, total):
     passing.unpersist()
 
 
-@pytest.mark.parametrize("parts,hot", [(1, 0), (3, 0), (16, 0), (16, 100), (4, 10 ** 9)])
-def test_page_transitions_across_partitions(spark, parts, hot):
+@pytest.mark.parametrize("chunk_seconds", [1, 7, 20, 3600])
+def test_page_transitions_across_chunks(spark, chunk_seconds):
     import random
 
     from shoplens.operators.reports import page_transitions
-    rng = random.Random(parts)
+    rng = random.Random(chunk_seconds)
     # One long session and a few short ones, with repeated times and rows.
     rows = [action("big", seconds=rng.randint(0, 50), page=rng.randint(1, 4)) for _ in range(300)]
     rows += [action(f"s{i}", seconds=k, page=rng.randint(1, 4)) for i in range(5) for k in range(3)]
     rows += rows[:20]
     acts = actions_df(spark, rows).withColumn("task_id", F.lit(1))
-    got = sorted(tuple(r) for r in page_transitions(acts, hot, parts).collect())
+    got = sorted(tuple(r) for r in page_transitions(acts, chunk_seconds).collect())
     by_session = {}
     for r in rows:
         by_session.setdefault(r[2], []).append((r[4], r[3]))
