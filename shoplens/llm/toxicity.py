@@ -34,7 +34,7 @@ from shoplens.llm.shared import documents, stored, words_of
 WORD_BITS = 18
 # Counts that the discount takes, and how many times those of the other class.
 DISCOUNT = 4
-OTHER_CLASS = 4
+OTHER_CLASS = 8
 PER_CLASS = 10_000
 
 
