@@ -7,9 +7,11 @@ model's parameters); applying it is a native projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import work_dir
+
 
 def feature_stats(df: DataFrame, n: int, col: str = "features") -> dict[str, list]:
     """min, max and sample standard deviation of every feature, in one pass."""
@@ -66,12 +68,21 @@ def vector_index(df: DataFrame, n: int, max_categories: int = 4,
 
 
 def string_index(df: DataFrame, col: str) -> DataFrame:
-    """(value, frequency, label_index): 0 for the most frequent value, ties by value."""
-    from pyspark.sql import Window
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col)
-              .agg(F.count(F.lit(1)).alias("frequency")))
-    w = Window.orderBy(F.desc("frequency"), F.asc(col))
-    return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("bigint"))
+    """(value, frequency, label_index): 0 for the most frequent value, ties by value.
+
+    The values are stored in ranges of that order.  Each range is numbered by
+    itself, from the number of values in the ranges before it.
+    """
+    order = [F.desc("frequency"), F.asc(col)]
+    path = work_dir(df.sparkSession, "string_index", fresh=True)
+    (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("frequency"))
+     .repartitionByRange(*order).withColumn("range", F.spark_partition_id()).write.parquet(path))
+    values = df.sparkSession.read.parquet(path)
+    starts = values.groupBy("range").count().select(  # one row a range
+        "range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("start"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return values.withColumn("place", place).join(starts, "range").select(
+        col, "frequency", (F.col("start") + F.col("place") - 1).alias("label_index"))
 
 
 def one_hot(c, size: int) -> F.Column:

@@ -50,17 +50,14 @@ def page_conversion(actions: DataFrame, steps: DataFrame) -> DataFrame:
     ``actions`` carry task_id.  Within a session, actions are ordered by time
     and then page; a transition is a pair of directly consecutive actions
     (see ``page_transitions``).  Only transitions and views that some step
-    asks for are counted, and the step table (a few rows per task) is
-    broadcast.
+    asks for are counted.
     """
     moves = page_transitions(actions)
-    b_steps = F.broadcast(steps)
-    transitions = (moves.join(b_steps.withColumnRenamed("from_page", "page_id")
+    transitions = (moves.join(steps.withColumnRenamed("from_page", "page_id")
                               .withColumnRenamed("to_page", "next_page"),
                               ["task_id", "page_id", "next_page"])
                    .groupBy("task_id", "step").agg(F.count(F.lit(1)).alias("transitions")))
-    views = (actions.join(F.broadcast(steps.select("task_id", F.col("from_page").alias("page_id"))
-                                      .distinct()), ["task_id", "page_id"], "left_semi")
+    views = (actions.join(steps.select("task_id", F.col("from_page").alias("page_id")), ["task_id", "page_id"], "left_semi")
              .groupBy("task_id", F.col("page_id").alias("from_page"))
              .agg(F.count(F.lit(1)).alias("from_views")))
     out = (steps.join(transitions, ["task_id", "step"], "left")
@@ -86,11 +83,10 @@ def area_top_products(clicks: DataFrame, cities: DataFrame, products: DataFrame,
                       n: int = 3) -> DataFrame:
     """Per task and area: the n most clicked products, their cities and details.
 
-    ``clicks`` carry task_id.  The city table is a fixed 40-row dimension and
-    is broadcast; product details are joined only to the few winning rows.
+    ``clicks`` carry task_id.  Product details are joined only to the few winning rows.
     """
     c = (clicks.where(F.col("click_product_id").isNotNull())
-         .join(F.broadcast(cities.select("city_id", "city_name", "area")), "city_id"))
+         .join(cities.select("city_id", "city_name", "area"), "city_id"))
     per = (c.groupBy("task_id", "area", F.col("click_product_id").alias("product_id"))
            .agg(F.count(F.lit(1)).alias("click_count"),
                 F.array_join(F.array_sort(F.collect_set("city_name")), ",").alias("city_infos")))

@@ -95,15 +95,6 @@ def day_category_counts(actions: DataFrame) -> DataFrame:
                  F.sum("p").cast("bigint").alias("p")))
 
 
-def actions_in_task_dates(actions: DataFrame, dates: DataFrame) -> DataFrame:
-    """Actions tagged with every task whose date range holds their ``date``.
-
-    ``dates`` is (task_id, date), a few rows per task, and is broadcast: its
-    size is the number of task-days, independent of the action volume.
-    """
-    return actions.join(F.broadcast(dates), "date")
-
-
 def enrich_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Inner join with user attributes; sessions of unknown users are dropped."""
     attrs = users.select("user_id", "age", "professional", "city", "sex")
@@ -141,7 +132,7 @@ def filter_sessions(sessions: DataFrame, params: DataFrame) -> DataFrame:
     p = params.select(*cols)
     for c in cols[1:]:
         p = p.withColumnRenamed(c, "p_" + c)
-    joined = sessions.join(F.broadcast(p), "task_id")
+    joined = sessions.join(p, "task_id")
     return joined.where(session_filter_predicate("p_")).drop(*["p_" + c for c in cols[1:]])
 
 
@@ -256,27 +247,3 @@ def top_categories(funnel: DataFrame, n: int = 10, keys=("task_id",)) -> DataFra
     w = Window.partitionBy(*keys).orderBy(F.desc("click_count"), F.desc("order_count"),
                                            F.desc("pay_count"), F.asc("category_id"))
     return funnel.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
-
-
-def top_sessions_per_category(actions: DataFrame, top_cats: DataFrame, n: int = 10) -> DataFrame:
-    """Per (task, top category): the n sessions with most clicks on it.
-
-    ``top_cats`` has at most n rows per task, so it is broadcast.
-    """
-    clicks = (actions.where(F.col("click_category_id").isNotNull())
-              .join(F.broadcast(top_cats.select("task_id", F.col("category_id")
-                                                .alias("click_category_id"))),
-                    ["task_id", "click_category_id"], "left_semi")
-              .groupBy("task_id", F.col("click_category_id").alias("category_id"), "session_id")
-              .agg(F.count(F.lit(1)).alias("click_count")))
-    w = Window.partitionBy("task_id", "category_id").orderBy(F.desc("click_count"), "session_id")
-    return clicks.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
-
-
-def session_actions(actions: DataFrame, session_keys: DataFrame) -> DataFrame:
-    """Every action (tagged with task_id) of the given (task_id, session_id) keys.
-
-    A semi join emits each action once however often its key repeats.
-    """
-    return actions.join(session_keys.select("task_id", "session_id"),
-                        ["task_id", "session_id"], "left_semi")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import whitespace_tokens
-from shoplens.functions.hashing import bucket_column
 
 # Stop words removed by the cleaning stage (28 words).
 STOP_WORDS = ["the", "a", "an", "of", "or", "in", "for", "by", "on", "but", "is", "not",
@@ -136,7 +135,14 @@ def pair_cosines(weights: DataFrame, pairs: DataFrame) -> DataFrame:
                       F.when(denom > 0, F.coalesce(F.col("dot"), F.lit(0.0)) / denom).alias("cosine"))
 
 
-def hashed_term_counts(tf: DataFrame) -> DataFrame:
-    """(path, bucket, term_count): term frequencies summed per hash bucket."""
-    return (tf.withColumn("bucket", bucket_column("term"))
-            .groupBy("path", "bucket").agg(F.sum("tf").cast("bigint").alias("term_count")))
+def hashed_term_counts(occurrences: DataFrame, buckets: int = 1 << 18) -> DataFrame:
+    """(path, bucket, term_count): token occurrences of each document summed per hash bucket."""
+    from pyspark.ml.feature import HashingTF
+    docs = occurrences.groupBy("path").agg(F.collect_list("token").alias("tokens"))
+    hashed = HashingTF(numFeatures=buckets, inputCol="tokens", outputCol="v").transform(docs)
+    # JSON is the public way from a sparse vector to its non-zero entries.
+    entries = F.from_json(F.to_json(F.struct("v")),
+                          "v struct<indices: array<int>, `values`: array<double>>")["v"]
+    return (hashed.select("path", entries.alias("e"))
+            .select("path", F.inline(F.arrays_zip("e.indices", "e.values")).alias("bucket", "n"))
+            .select("path", "bucket", F.col("n").cast("bigint").alias("term_count")))

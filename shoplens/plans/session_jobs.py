@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import sessions as S
 from shoplens.session import work_dir
 from shoplens.sources.actions import ACTION_COLUMNS, validate_actions, write_action_table
+from shoplens.sources.results import read_tasks, write_task_run
 from shoplens.sources.tables import Tables
 from shoplens.sources.tasks import parse_task_params, task_dates, valid_tasks
 
@@ -20,8 +21,8 @@ class SessionTaskRun:
     """The shared inputs of the session reports for a set of session tasks.
 
     Sessions are summarised per (session, day) once, fanned out to the tasks
-    whose date range holds the day (a broadcast equi-join on ``date`` with a
-    small task-day table), merged per (task, session), joined with users and
+    whose date range holds the day (an equi-join on ``date`` with the
+    task-day table), merged per (task, session), joined with users and
     filtered.  Category counts are likewise summed per (session, day,
     category) before they meet the tasks.  Raw actions are read again only
     for the few sessions whose details are written.
@@ -33,7 +34,7 @@ class SessionTaskRun:
         if task_ids is not None:
             params = params.where(F.col("task_id").isin(list(task_ids)))
         self.params = params
-        self.dates = F.broadcast(task_dates(params))
+        self.dates = task_dates(params)
         self.raw_actions = t.user_visit_action
         days = S.day_sessions(self.raw_actions).join(self.dates, "date")
         sessions = S.merge_day_sessions(days, ["task_id", "session_id"])
@@ -55,9 +56,9 @@ class SessionTaskRun:
         lineage, so a lost executor recomputes from them, not from the log.
         """
         scratch = work_dir(spark, "session_tasks", fresh=True)
-        self.passing.write.mode("overwrite").parquet(f"{scratch}/passing")
+        self.passing.write.parquet(f"{scratch}/passing")
         self.with_passing(spark.read.parquet(f"{scratch}/passing"))
-        self.passing_counts().write.mode("overwrite").parquet(f"{scratch}/counts")
+        self.passing_counts().write.parquet(f"{scratch}/counts")
         self._counts = spark.read.parquet(f"{scratch}/counts")
         return self
 
@@ -94,7 +95,7 @@ class SessionTaskRun:
     def top10_session(self, top_cats: DataFrame | None = None) -> DataFrame:
         cats = top_cats if top_cats is not None else self.top10_category()
         clicks = (self.passing_counts().where(F.col("c") > 0)
-                  .join(F.broadcast(cats.select("task_id", "category_id")),
+                  .join(cats.select("task_id", "category_id"),
                         ["task_id", "category_id"], "left_semi")
                   .groupBy("task_id", "category_id", "session_id")
                   .agg(F.sum("c").cast("bigint").alias("click_count")))
@@ -106,12 +107,10 @@ class SessionTaskRun:
     def detail(self, session_keys: DataFrame) -> DataFrame:
         """Every task-day action of the given (task_id, session_id) keys, each action once.
 
-        The keys are a few hundred sessions per task at most (top and
-        sampled sessions), so they are broadcast: actions pick up the task
-        ids of their session's keys in one join, then keep the days of each
-        task's range.  The key set is computed once.
+        Actions pick up the task ids of their session's keys in one join, then
+        keep the days of each task's range.  The key set is computed once.
         """
-        keys = F.broadcast(session_keys.select("task_id", "session_id").distinct())
+        keys = session_keys.select("task_id", "session_id").distinct()
         acts = (self.raw_actions.join(keys, "session_id")
                 .join(self.dates, ["task_id", "date"], "left_semi"))
         return acts.select("task_id", *S.DETAIL_COLUMNS)
@@ -198,26 +197,34 @@ def action_sample_fraction(spark: SparkSession, root: str, fraction: float = 0.1
     return Tables(spark, root).user_visit_action.where(draw < fraction)
 
 
-def page_split_convert_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per page task and flow step: direct transitions, views of the first page, rate."""
-    from shoplens.operators.reports import flow_steps, page_conversion
+def page_split_convert_rate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per page task and flow step: direct transitions, views of the first page, rate.
+
+    Writes the steps to ``<out>/page_steps`` and one row a task, with every
+    rate in a string, to ``<out>/page_split_convert_rate``.
+    """
+    from shoplens.operators.reports import conversion_rate_strings, flow_steps, page_conversion
+    out = out or work_dir(spark, "page_rates", fresh=True)
     t = Tables(spark, root)
     params = valid_tasks(t.analysis_task, "page")
     steps = flow_steps(params)
     acts = (t.user_visit_action
             .where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
-            .join(F.broadcast(task_dates(params.join(steps.select("task_id").distinct(),
-                                                      "task_id", "left_semi"))), "date"))
-    return page_conversion(acts, steps)
+            .join(task_dates(params.join(steps.select("task_id"), "task_id", "left_semi")), "date"))
+    rates = write_task_run(page_conversion(acts, steps), f"{out}/page_steps", params)
+    write_task_run(conversion_rate_strings(rates), f"{out}/page_split_convert_rate", params)
+    return rates
 
 
-def area_top3_product(spark: SparkSession, root: str) -> DataFrame:
-    """Per area task: the three most clicked products of each area."""
+def area_top3_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per area task: the three most clicked products of each area, also written to ``<out>/area_top3_product``."""
     from shoplens.operators.reports import area_top_products
+    out = out or work_dir(spark, "area_products", fresh=True)
     t = Tables(spark, root)
     params = valid_tasks(t.analysis_task, "area")
-    clicks = t.user_visit_action.join(F.broadcast(task_dates(params)), "date")
-    return area_top_products(clicks, t.city_info, t.product_info, 3)
+    clicks = t.user_visit_action.join(task_dates(params), "date")
+    return write_task_run(area_top_products(clicks, t.city_info, t.product_info, 3),
+                          f"{out}/area_top3_product", params)
 
 
 def session_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +240,8 @@ def action_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return validate_actions(Tables(spark, root).user_visit_action)[1]
 
 
-def page_convert_rate_strings(spark: SparkSession, root: str) -> DataFrame:
-    """Per page task: every step's rate in one string, as the rate table stores it."""
-    from shoplens.operators.reports import conversion_rate_strings
-    return conversion_rate_strings(page_split_convert_rate(spark, root))
+def page_convert_rate_strings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per page task: every step's rate in one string, read from the rate table."""
+    out = out or work_dir(spark, "page_rates", fresh=True)
+    page_split_convert_rate(spark, root, out)
+    return read_tasks(spark, f"{out}/page_split_convert_rate").select("task_id", "convert_rate")

@@ -4,8 +4,8 @@
 It validates the tasks before any action is read, computes the passing
 sessions once and writes them as a table (cutting the lineage, so a lost
 executor recomputes from that table, not from the raw log), then writes the
-five results partitioned by task_id.  Dynamic partition overwrite makes a
-re-run replace exactly the partitions of the tasks it ran.
+five results by task.  Readers take each task's newest run, so a re-run
+replaces exactly the results of the tasks it ran.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import logging
 
 from shoplens.plans.session_jobs import SessionTaskRun
 from shoplens.session import work_dir
+from shoplens.sources.results import read_tasks, write_task_run
 from shoplens.sources.tables import Tables
 from shoplens.sources.tasks import parse_task_params
 
@@ -44,27 +45,6 @@ def check_tasks(spark: SparkSession, root: str, task_ids) -> list[int]:
     return ids
 
 
-def read_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Rows of a report table; a row with nothing but a task id stands for an empty result."""
-    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    return table.dropna("all", subset=[c for c in table.columns if c != "task_id"])
-
-
-def _write(df: DataFrame, path: str, tasks: DataFrame) -> DataFrame:
-    """Write ``df`` partitioned by task_id and return a reader of it with the same schema.
-
-    Each of ``tasks`` without rows gets a row with only its id, which replaces
-    what an earlier run left in its partition.
-    """
-    df = df.persist()
-    empty = tasks.join(df.select("task_id").distinct(), "task_id", "left_anti")
-    (df.unionByName(empty, allowMissingColumns=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("task_id").parquet(path))
-    df.unpersist()
-    return read_report(df.sparkSession, path, df.schema)
-
-
 def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None,
                          sample_total: int = 100, seed: int = 0) -> dict[str, str]:
     """Compute and write the five tables for the given (or all valid) session tasks."""
@@ -73,30 +53,24 @@ def write_session_report(spark: SparkSession, root: str, out: str, task_ids=None
 
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES + ["session_detail"]}
     tasks = run.params.select("task_id")
-    _write(run.aggr_stat(), paths["session_aggr_stat"], tasks)
-    sample = _write(run.random_extract(total=sample_total, seed=seed),
-                    paths["session_random_extract"], tasks)
-    top_cats = _write(run.top10_category(), paths["top10_category"], tasks)
-    if task_ids is not None:
-        top_cats = top_cats.where(F.col("task_id").isin(list(task_ids)))
-    tops = _write(run.top10_session(top_cats), paths["top10_session"], tasks).select(
-        "task_id", "session_id")
-    picked = sample.select("task_id", "session_id")
-    if task_ids is not None:
-        tops = tops.where(F.col("task_id").isin(list(task_ids)))
-        picked = picked.where(F.col("task_id").isin(list(task_ids)))
-    _write(run.detail(tops.unionByName(picked)), paths["session_detail"], tasks)
+    write_task_run(run.aggr_stat(), paths["session_aggr_stat"], tasks)
+    sample = write_task_run(run.random_extract(total=sample_total, seed=seed),
+                            paths["session_random_extract"], tasks)
+    top_cats = write_task_run(run.top10_category(), paths["top10_category"], tasks)
+    tops = write_task_run(run.top10_session(top_cats), paths["top10_session"], tasks)
+    picked = tops.select("task_id", "session_id").unionByName(sample.select("task_id", "session_id"))
+    write_task_run(run.detail(picked), paths["session_detail"], tasks)
     return paths
 
 
 def report_row_counts(spark: SparkSession, paths: dict[str, str], task_ids=None) -> DataFrame:
     """(task_id, table_name, row_count) for the four summary tables, tasks without rows as 0."""
-    stat = spark.read.schema("task_id bigint").parquet(paths["session_aggr_stat"]).distinct()
+    stat = read_tasks(spark, paths["session_aggr_stat"]).select("task_id").distinct()
     if task_ids is not None:
         stat = stat.where(F.col("task_id").isin(list(task_ids)))
     counts = None
     for name in REPORT_TABLES:
-        c = (read_report(spark, paths[name]).groupBy("task_id").count()
+        c = (read_tasks(spark, paths[name]).groupBy("task_id").count()
              .withColumn("table_name", F.lit(name)))
         counts = c if counts is None else counts.unionByName(c)
     grid = stat.select("task_id", F.explode(F.array(*[F.lit(n) for n in REPORT_TABLES]))

@@ -88,7 +88,7 @@ def text_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def text_hashing_tf(spark: SparkSession, root: str) -> DataFrame:
     """Term frequencies of each post hashed into 2^18 buckets."""
-    return X.hashed_term_counts(X.term_frequencies(X.kept_occurrences(_posts(spark, root))))
+    return X.hashed_term_counts(X.kept_occurrences(_posts(spark, root)))
 
 
 def text_word2vec(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

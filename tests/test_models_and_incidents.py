@@ -10,6 +10,7 @@ from shoplens.plans import incident_jobs, ml_jobs, session_jobs, session_report
 from shoplens.sources.adlog import parse_ad_log
 from shoplens.sources.incidents import incidents_with_struct, parse_incident_lines
 from shoplens.sources.lines import parse_libsvm, parse_regression
+from shoplens.sources.results import read_tasks
 from shoplens.sources.schemas import INCIDENT_LINES, LIBSVM_LINES, REGRESSION_LINES
 
 
@@ -157,9 +158,9 @@ def test_session_report_writes_and_replaces(spark, sf001, tmp_path):
     again = session_report.run_session_report(spark, sf001, [1010], out)
     assert {(r[0], r[1]): r[2] for r in again.collect()}[(1010, "top10_session")] == \
         rows[(1010, "top10_session")]
-    stored = spark.read.parquet(f"{out}/top10_session").where("task_id = 1010").count()
+    stored = read_tasks(spark, f"{out}/top10_session").where("task_id = 1010").count()
     assert stored == rows[(1010, "top10_session")]
-    detail = spark.read.parquet(f"{out}/session_detail").where("task_id = 1010")
+    detail = read_tasks(spark, f"{out}/session_detail").where("task_id = 1010")
     want = session_jobs.top10_session_detail(spark, sf001).where("task_id = 1010").count()
     assert detail.count() >= want
 
@@ -178,7 +179,7 @@ def test_session_report_replaces_rows_by_none(spark, sf001, tmp_path):
     rows = {r["table_name"]: r["row_count"] for r in counts.collect()}
     assert rows == {"session_aggr_stat": 1, "session_random_extract": 0, "top10_category": 0,
                     "top10_session": 0}
-    assert session_report.read_report(spark, f"{out}/session_detail").count() == 0
+    assert read_tasks(spark, f"{out}/session_detail").count() == 0
 
 
 def test_parsers_survive_any_line(spark):
@@ -237,3 +238,18 @@ def test_model_fits_after_the_session_report(spark, sf001, tmp_path):
     session_report.run_session_report(spark, sf001, [1010], str(tmp_path / "r"))
     assert ml_jobs.logistic_regression(spark, sf001).count() == 1
     assert ml_jobs.linear_svm(spark, sf001).count() == 1
+
+
+def test_string_index_counts_on_across_ranges(spark):
+    from shoplens.operators.features import string_index
+    words = [f"w{i % 97}" for i in range(1000)] + ["w5"] * 3 + [None]
+    counts = {w: words.count(w) for w in set(words) - {None}}
+    want = [(w, counts[w], i) for i, w in enumerate(sorted(counts, key=lambda w: (-counts[w], w)))]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # several ranges, however small the input
+    try:
+        got = string_index(spark.createDataFrame([(w,) for w in words], "w string"), "w").collect()
+    finally:
+        spark.conf.set(setting, "true")
+    assert sorted((tuple(r) for r in got), key=lambda r: r[2]) == want
+    assert string_index(spark.createDataFrame([], "w string"), "w").count() == 0

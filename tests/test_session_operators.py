@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import half_up_ratio
 from shoplens.operators import sessions as S
-from tests.fixtures import action, actions_df
+from shoplens.sources.schemas import CITY_INFO, PRODUCT_INFO
+from tests.fixtures import action, actions_df, tasks_df, users_df, write_tables
+
+PARAM = '{"startDate": ["2026-03-01"], "endDate": ["2026-03-03"]}'
 
 
 def _lengths(spark, visit_lengths):
@@ -74,18 +77,38 @@ def test_top_categories_ties_by_id(spark):
     assert top == list(range(10, 20))
 
 
-def test_session_leading_two_categories_detail_once(spark):
+def test_session_leading_two_categories_detail_once(spark, tmp_path):
+    from shoplens.plans import session_jobs
     rows = [action("s", click=1), action("s", click=2, seconds=1), action("s", click=2, seconds=1),
             action("u", click=1)]
-    acts = actions_df(spark, rows).withColumn("task_id", F.lit(7))
-    funnel = S.category_funnel(acts, ["task_id"])
-    top_sessions = S.top_sessions_per_category(acts, S.top_categories(funnel, 10), 10)
-    assert top_sessions.where("session_id = 's'").count() == 2
-    detail = S.session_actions(acts, top_sessions)
+    root = write_tables(
+        tmp_path, user_visit_action=actions_df(spark, rows),
+        user_info=users_df(spark, [(1, "u1", "n", 30, "p", "c", "male")]),
+        analysis_task=tasks_df(spark, [(7, "session", PARAM)]))
+    assert session_jobs.top10_session(spark, root).where("session_id = 's'").count() == 2
+    detail = session_jobs.top10_session_detail(spark, root)
     assert detail.where("session_id = 's'").count() == 3
     assert detail.count() == 4
 
 
+def test_page_and_area_tables_are_written_and_replaced(spark, tmp_path):
+    from shoplens.plans import session_jobs
+    from shoplens.sources.results import read_tasks
+    out = str(tmp_path / "out")
+    page = PARAM[:-1] + ', "targetPageFlow": ["1,2"]}'
+    tables = {"city_info": spark.createDataFrame([(1, "Ulm", "East")], CITY_INFO),
+              "product_info": spark.createDataFrame([(5, "pen", '{"product_status": 1}')], PRODUCT_INFO),
+              "analysis_task": tasks_df(spark, [(1, "page", page), (2, "area", PARAM)])}
+    clicks = [action("s", page=1, product=5), action("s", page=2, seconds=1)]
+    for rows, rate, product in [(clicks, ["1_2=1.0000"], [5]), ([action("s", page=3)], ["1_2=null"], [])]:
+        root = write_tables(tmp_path, user_visit_action=actions_df(spark, rows), **tables)
+        session_jobs.page_split_convert_rate(spark, root, out)
+        session_jobs.area_top3_product(spark, root, out)
+        strings = read_tasks(spark, f"{out}/page_split_convert_rate").collect()
+        assert [r["convert_rate"] for r in strings] == rate
+        assert [r["product_id"] for r in read_tasks(spark, f"{out}/area_top3_product").collect()] == product
+
+
 @pytest.mark.parametrize("total", [100, 1000])
 def test_random_extract_meets_quotas(spark, sf001, total):
     from shoplens.plans.session_jobs import SessionTaskRun

@@ -5,19 +5,26 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.functions.hashing import term_bucket
 from shoplens.operators import recommend as R
 from shoplens.operators import text as X
 from shoplens.plans import recommend_jobs, text_jobs
 from shoplens.sources.schemas import POSTS, RATINGS
 from tests.compare import duck
+from tests.fixtures import write_tables
 
 
-@pytest.mark.parametrize("term", ["a", "ab", "abc", "abcd", "abcde", "spark", "héllo", "日本語",
-                                  "x" * 37])
-def test_term_bucket_matches_hashing_tf(spark, term):
+def test_hashed_counts_use_the_buckets_of_hashing_tf(spark):
     from pyspark.ml.feature import HashingTF
-    assert term_bucket(term) == HashingTF(numFeatures=1 << 18).indexOf(term)
+    terms = ["a", "ab", "abc", "abcd", "abcde", "spark", "héllo", "日本語", "x" * 37]
+    rows = [("p", t) for t in terms] + [("p", "ab"), ("q", "spark")]
+    want, tf = {}, HashingTF(numFeatures=1 << 18)
+    for path, term in rows:
+        key = path, tf.indexOf(term)
+        want[key] = want.get(key, 0) + 1
+    got = X.hashed_term_counts(spark.createDataFrame(rows, "path string, token string")).collect()
+    assert {(r["path"], r["bucket"]): r["term_count"] for r in got} == want and len(got) == len(want)
+    few = X.hashed_term_counts(spark.createDataFrame(rows, "path string, token string"), 2)
+    assert sum(r["term_count"] for r in few.collect()) == len(rows)
 
 
 def test_hashed_counts_sum_to_kept_tokens(spark, sf001):
@@ -123,3 +130,27 @@ def test_als_recommendations_bounds(spark, sf001):
     assert all(r["k"] == min(10, n_items) for r in per)
     reloaded = recommend_jobs.AlsRun(spark, sf001, model_path=run.model_path)
     assert reloaded.evaluate().first()["rmse"] == pytest.approx(ev["rmse"])
+
+
+def test_basket_suggestions_match_the_model(spark):
+    from pyspark.ml.fpm import FPGrowth
+    baskets = spark.createDataFrame(
+        [("a", [1, 2, 5]), ("b", [1, 2, 3, 5]), ("c", [1, 2]), ("d", []), ("e", [9]), ("f", [5])],
+        "session_id string, items array<bigint>")
+    model = FPGrowth(itemsCol="items", minSupport=0.3, minConfidence=0.6).fit(baskets)
+    got = {r["session_id"]: (r["items"], r["prediction"])
+           for r in R.suggest_for_baskets(baskets, model.associationRules).collect()}
+    want = {r["session_id"]: (r["items"], sorted(r["prediction"]))
+            for r in model.transform(baskets).collect()}
+    assert got == want and got["f"][1] == [1, 2]
+
+
+def test_recommendations_are_written_and_replaced(spark, tmp_path):
+    from shoplens.sources.results import read_newest
+    out = str(tmp_path / "out")
+    for rows in [[(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0)], [(1, 1, 5.0), (1, 3, 3.0), (2, 1, 4.0)]]:
+        full = [r + (None,) * (len(RATINGS) - 3) for r in rows]
+        root = write_tables(tmp_path, ratings=spark.createDataFrame(full, RATINGS))
+        got = recommend_jobs.item_cf_recommend(spark, root, out=out).collect()
+        assert [(r["user_id"], r["item_id"]) for r in got] == [(2, rows[1][1])]
+        assert read_newest(spark, f"{out}/recommendations").collect() == got
