@@ -6,6 +6,7 @@ distributed and can be checked against SQL independently of any model.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,12 +14,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def load_or_fit(spark: SparkSession, estimator, model_cls, data: DataFrame, path: str,
                 refit: bool = False):
     """Load the model saved at ``path`` unless ``refit``; otherwise fit, save and return it.
 
-    ``path`` should name the data that the model was fitted to.
+    ``path`` should name the data that the model was fitted to.  A model saved
+    there earlier stays.
     """
     if not refit:
         try:
@@ -27,7 +31,12 @@ def load_or_fit(spark: SparkSession, estimator, model_cls, data: DataFrame, path
             if "does not exist" not in str(error):
                 raise
     model = estimator.fit(data)
-    model.write().overwrite().save(path)
+    try:
+        model.save(path)
+    except Exception as error:
+        if "already exists" not in str(error):
+            raise
+        log.warning("kept what %s holds; the new model is not saved", path)
     return model
 
 

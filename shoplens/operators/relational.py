@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.results import write_run
+
 from shoplens.functions.columns import col_of, md5_unit
 
 
@@ -161,9 +163,8 @@ def upsert_add(target: DataFrame, deltas: DataFrame, keys: list[str], value: str
 
 
 def write_replace_groups(rows: DataFrame, path: str, group_cols: list[str]) -> None:
-    """Replace every group present in ``rows`` in a table partitioned by ``group_cols``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*group_cols).parquet(path))
+    """Replace every group present in ``rows`` for readers of ``read_newest(spark, path, *group_cols)``."""
+    write_run(rows, path, tuple(group_cols))
 
 
 def route_by_rule(df: DataFrame, key: str) -> Column:
@@ -178,4 +179,4 @@ def write_routed(df: DataFrame, key: str, path: str, fmt: str = "text") -> None:
     if fmt == "text":
         line = F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])
         routed = routed.select(line.alias("value"), "part")
-    routed.write.mode("overwrite").partitionBy("part").format(fmt).save(path)
+    routed.write.partitionBy("part").format(fmt).save(path)

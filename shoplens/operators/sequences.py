@@ -17,8 +17,7 @@ def _w(partition, order):
 def running_stats(df: DataFrame, partition, order, col: str) -> DataFrame:
     """Running sum, count, mean and 'value seen before' flag up to each row."""
     w = _w(partition, order).rowsBetween(Window.unboundedPreceding, 0)
-    before = _w(partition, order).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.coalesce(F.array_contains(F.collect_list(col).over(before), F.col(col)), F.lit(False))
+    seen = F.col(col).isNotNull() & (F.row_number().over(_w([*partition, col], order)) > 1)
     return (df.withColumn("running_sum", F.sum(col).over(w))
             .withColumn("running_count", F.count(col).over(w))
             .withColumn("running_mean", F.avg(col).over(w))
@@ -27,8 +26,9 @@ def running_stats(df: DataFrame, partition, order, col: str) -> DataFrame:
 
 def suffix_sum(df: DataFrame, partition, order, col: str) -> DataFrame:
     """Sum of the value and every later value in the group (a right-to-left scan)."""
-    w = _w(partition, order).rowsBetween(0, Window.unboundedFollowing)
-    return df.withColumn("suffix_sum", F.sum(col).over(w))
+    back = _w(partition, [F.desc("_pos")]).rowsBetween(Window.unboundedPreceding, 0)
+    return (df.withColumn("_pos", F.row_number().over(_w(partition, order)))
+            .withColumn("suffix_sum", F.sum(col).over(back)).drop("_pos"))
 
 
 def index_rows(df: DataFrame, partition, order) -> DataFrame:

@@ -31,7 +31,7 @@ def incident_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     """Typed incidents with a coordinate map; quarantine and search layout are written."""
     records, quarantine = parse_incident_lines(Tables(spark, root).incident_lines)
     out = out or work_dir(spark, "incident_ingest", fresh=True)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine.write.parquet(f"{out}/quarantine")
     index_incidents(incidents_with_map(records), f"{out}/index")
     return incidents_with_map(records)
 
@@ -51,9 +51,9 @@ def incidents_since(spark: SparkSession, root: str, since: datetime = DEFAULT_SI
 
 
 def index_incidents(records: DataFrame, path: str) -> None:
-    """Write records in the search layout (partitioned by type, sorted by time)."""
+    """Write records to a new folder in the search layout (partitioned by type, sorted by time)."""
     (records.repartition("primary_type", "event_time").sortWithinPartitions("event_time")
-     .write.mode("overwrite").partitionBy("primary_type").parquet(path))
+     .write.partitionBy("primary_type").parquet(path))
 
 
 def term_query(spark: SparkSession, path: str, field: str, term: str) -> DataFrame:

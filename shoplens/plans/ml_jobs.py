@@ -201,7 +201,7 @@ def decision_tree_regression(spark: SparkSession, root: str, out: str | None = N
     log.info("fitted tree:\n%s", model.toDebugString)
     pred = model.transform(test)
     out = out or work_dir(spark, "decision_tree_predictions", fresh=True)
-    pred.select("line_no", "label", "prediction").write.mode("overwrite").json(out)
+    pred.select("line_no", "label", "prediction").write.json(out)
     return regression_metrics(pred).select(
                     F.col("rmse").alias("test_rmse"), F.lit(model.depth).alias("depth"),
                     F.lit(model.numNodes).alias("num_nodes"), "n_test")

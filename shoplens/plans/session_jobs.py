@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import sessions as S
 from shoplens.session import work_dir
 from shoplens.sources.actions import ACTION_COLUMNS, validate_actions, write_action_table
-from shoplens.sources.results import read_tasks, write_task_run
+from shoplens.sources.results import read_tasks, write_run, write_task_run
 from shoplens.sources.tables import Tables
 from shoplens.sources.tasks import parse_task_params, task_dates, valid_tasks
 
@@ -180,9 +180,8 @@ def action_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     out = out or work_dir(spark, "action_ingest", fresh=True)
     valid, quarantine = validate_actions(Tables(spark, root).user_visit_action)
-    write_action_table(valid, f"{out}/actions")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/actions").select(*ACTION_COLUMNS)
+    write_run(quarantine, f"{out}/quarantine")
+    return write_action_table(valid, f"{out}/actions").select(*ACTION_COLUMNS)
 
 
 def action_sample_fraction(spark: SparkSession, root: str, fraction: float = 0.1,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import id_list_is_valid, parse_id_list
+from shoplens.sources.results import write_run
 
 LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 ACTION_COLUMNS = ["date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
@@ -34,12 +35,11 @@ def validate_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def write_action_table(valid: DataFrame, path: str) -> None:
-    """Write the typed actions as a Parquet table partitioned by ``date``.
+def write_action_table(valid: DataFrame, path: str) -> DataFrame:
+    """Add typed actions to a Parquet table by ``date`` and return them as stored.
 
-    Dynamic partition overwrite replaces only the dates being written, so
-    re-ingesting a day does not touch the others.  Rows are only sorted by
-    date within each task (no shuffle), so a busy day is written by many tasks.
+    ``read_newest(spark, path, "date")`` gives the newest ingest of each day.
+    Rows are only sorted by date within each task (no shuffle), so a busy day
+    is written by many tasks.
     """
-    (valid.sortWithinPartitions("date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    return write_run(valid.sortWithinPartitions("date"), path, ("date",))

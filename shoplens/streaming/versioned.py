@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Every this many batches, a table is rewritten whole.
+COMPACT_EVERY = 20
+
 
 def init_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty base version (and its compaction mark) before any batch."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/batch_id=-1")
     mark_compaction(spark, path, -1)
 
 
@@ -34,6 +37,18 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def upsert_version(rows: DataFrame, path: str, batch_id: int, keys, compact_every: int) -> None:
+    """Write the rows changed by a batch; every ``compact_every`` batches, the whole current table."""
+    if compact_every <= 0 or batch_id <= 0 or batch_id % compact_every:
+        write_version(rows, path, batch_id)
+        return
+    rows = rows.persist()
+    old = read_current(rows.sparkSession, path, keys, before=batch_id)
+    write_version(old.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows), path, batch_id)
+    mark_compaction(rows.sparkSession, path, batch_id)
+    rows.unpersist()
+
+
 def mark_compaction(spark: SparkSession, path: str, batch_id: int) -> None:
     """Record that version ``batch_id`` of the table holds the whole current table."""
     (spark.createDataFrame([(batch_id,)], "compacted long").write.mode("overwrite")

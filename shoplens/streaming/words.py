@@ -15,8 +15,8 @@ from shoplens.functions.columns import whitespace_tokens
 from shoplens.session import work_dir
 from shoplens.sources.schemas import STREAM_LINES
 from shoplens.sources.tables import table_path
-from shoplens.streaming.versioned import (init_table, read_current, read_file_stream,
-                                          write_version)
+from shoplens.streaming.versioned import (COMPACT_EVERY, init_table, read_current, read_file_stream,
+                                          upsert_version)
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -43,14 +43,15 @@ def read_line_stream(spark: SparkSession, source: str, max_files: int | None = N
     return read_file_stream(spark, STREAM_LINES, source, max_files)
 
 
-def run_to_table(agg: DataFrame, out: str, checkpoint: str, trigger_once: bool = True):
+def run_to_table(agg: DataFrame, keys: list[str], out: str, checkpoint: str, trigger_once: bool = True,
+                 compact_every: int = COMPACT_EVERY):
     """Run an aggregating stream in update mode, upserting each batch into ``out``.
 
     With ``trigger_once`` the query processes everything available and stops
     (``availableNow``); otherwise it keeps running and the handle is returned.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, out, batch_id)
+        upsert_version(batch, out, batch_id, keys, compact_every)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -64,7 +65,8 @@ def run_to_table(agg: DataFrame, out: str, checkpoint: str, trigger_once: bool =
 
 
 def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
-                  watermark: str | None = None, max_files: int | None = None) -> DataFrame:
+                  watermark: str | None = None, max_files: int | None = None,
+                  compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run one of the streaming word counts over ``source`` and return its current table.
 
     ``kind`` is 'batch' (5-second tumbling windows), 'sliding' (60-second
@@ -86,7 +88,7 @@ def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
     else:
         raise ValueError(f"unknown stream kind {kind!r}")
     init_table(spark, f"{out}/table", agg.schema)
-    run_to_table(agg, f"{out}/table", f"{out}/checkpoint")
+    run_to_table(agg, keys, f"{out}/table", f"{out}/checkpoint", compact_every=compact_every)
     return read_current(spark, f"{out}/table", keys)
 
 

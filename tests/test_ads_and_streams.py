@@ -132,10 +132,10 @@ def test_word_streams_equal_batch_after_restart(spark, sf001, tmp_path, kind):
     for p in hidden:
         os.rename(tmp_path / "src" / p, tmp_path / p)
     out = str(tmp_path / "out")
-    W.stream_counts(spark, str(tmp_path / "src"), out, kind, max_files=1)
+    W.stream_counts(spark, str(tmp_path / "src"), out, kind, max_files=1, compact_every=2)
     for p in hidden:
         os.rename(tmp_path / p, tmp_path / "src" / p)
-    got = W.stream_counts(spark, str(tmp_path / "src"), out, kind, max_files=1)
+    got = W.stream_counts(spark, str(tmp_path / "src"), out, kind, max_files=1, compact_every=2)
     if kind == "running":
         want = W.word_counts(lines)
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import kv_get, kv_set, strict_true
 from shoplens.operators import relational as RL
 from shoplens.operators import sequences as SQ
+from shoplens.sources.results import read_newest
 
 
 def test_optional_filters(spark):
@@ -103,7 +104,7 @@ def test_replace_groups(spark, tmp_path):
     path = str(tmp_path / "t")
     RL.write_replace_groups(spark.createDataFrame([("p", 1), ("q", 2)], "g string, v long"), path, ["g"])
     RL.write_replace_groups(spark.createDataFrame([("p", 9)], "g string, v long"), path, ["g"])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("g", "v").collect()) == \
+    assert sorted(tuple(r) for r in read_newest(spark, path, "g").select("g", "v").collect()) == \
         [("p", 9), ("q", 2)]
 
 
