@@ -10,59 +10,62 @@ rare expressions, and those common to both classes, are left to the shared
 counts and tell nothing.  A text's score is the difference of its two
 log-likelihoods per word, which isotonic regression turns into a probability.
 
-Words are counted by an 18-bit hash.  The shared counts cover every text.  The
-class models learn from at most ``per_class`` labelled texts of each class, so
+The shared counts cover every text.  Words are told apart by their spelling, so
+none loses weight to another.  A word that neither class model weighs is as
+likely in one class as in the other up to a constant, whatever its shared count;
+so the models keep, and the tasks look up, only the words and pairs that tell.
+The class models learn from at most ``per_class`` labelled texts of each class, so
 their size is bounded and they can be broadcast; within that bound, no labelled
 text is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.quality import is_held_out, isotonic_knots, learnable
 from shoplens.llm.shared import documents, stored, words_of
 
-WORD_BITS = 18
 # Counts that the discount takes, and how many times those of the other class.
 DISCOUNT = 4
 OTHER_CLASS = 8
 PER_CLASS = 10_000
 
 
-def word_numbers(data: bytes | None) -> np.ndarray:
-    words = words_of(data)
-    return np.fromiter(map(crc32, words), np.int64, len(words)) >> (32 - WORD_BITS)
+def word_numbers(words: Collection[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """The numbers of ``words``; 0 for a word that has none."""
+    return np.fromiter(map(numbers.get, words, repeat(0)), np.int64, len(words))
 
 
 @dataclass(frozen=True)
 class ClassModels:
     """Probabilities of the ordinary (row 0) and the toxic class (row 1)."""
 
+    numbers: dict[bytes, int]  # of the words that tell, from 1
     words: np.ndarray       # of a word, from continuation and shared counts
     backoff: np.ndarray     # what a context leaves to ``words``
-    pairs: np.ndarray       # keys of frequent bigrams, ascending
+    pairs: np.ndarray       # keys of telling bigrams, ascending
     pair_share: np.ndarray  # their own probabilities
 
     def difference(self, data: bytes | None) -> float:
         """Toxic minus ordinary log-likelihood per word; 0 for a text without words."""
-        words = word_numbers(data)
+        words = word_numbers(words_of(data), self.numbers)
         if not len(words):
             return 0.0
         likelihood = self.words[:, words]
         likelihood[:, 1:] *= self.backoff[:, words[:-1]]
         if len(self.pairs):
-            # Only contexts that have frequent bigrams give any probability away.
+            # Only contexts that have telling bigrams give any probability away.
             at = np.flatnonzero((self.backoff[:, words[:-1]] < 1).any(axis=0))
-            keys = words[at] << WORD_BITS | words[at + 1]
+            keys = words[at] * self.words.shape[1] + words[at + 1]
             found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
             hit = self.pairs[found] == keys
             likelihood[:, at[hit] + 1] += self.pair_share[:, found[hit]]
@@ -70,72 +73,85 @@ class ClassModels:
         return float(toxic - ordinary) / len(words)
 
 
-def _texts_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << WORD_BITS, np.int64)
-    for batch in batches:
-        for text in batch["_text"]:
-            counts[np.unique(word_numbers(text.as_py()))] += 1
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"w": seen.astype(np.int32), "n": counts[seen]})
+def _texts_with_word(texts: DataFrame, numbers: dict[bytes, int]) -> np.ndarray:
+    """In how many texts each numbered word occurs; at 0, the sum of that over all words there are."""
+    shared = texts.sparkSession.sparkContext.broadcast(numbers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in batches:
+            for text in batch["_text"]:
+                words = set(words_of(text.as_py()))
+                found = word_numbers(words, shared.value)
+                counts[found[found > 0]] += 1
+                counts[0] += len(words)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"w": seen.astype(np.int32), "n": counts[seen]})
+
+    occurring = (texts.select("_text").mapInArrow(count, "w int, n long").groupBy("w")
+                 .agg(F.sum("n").alias("n")).toPandas())
+    total = np.zeros(len(numbers) + 1)
+    total[occurring["w"]] = occurring["n"]
+    return total
 
 
 def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different runs of three words in each class, packed; a text's first pair follows word 0."""
+    """Runs of three words with their class; a text's first pair follows an empty word."""
     for batch in batches:
-        for toxic in (0, 1):
-            rows = [word_numbers(x.as_py()) for x, y in zip(batch["_text"], batch["_toxic"]) if y.as_py() == toxic]
-            keys = [(np.append(0, words[:-2]) << WORD_BITS | words[:-1]) << WORD_BITS | words[1:]
-                    for words in rows if len(words) > 1]
-            if keys:
-                triples = np.unique(np.concatenate(keys))
-                yield pa.RecordBatch.from_pydict({"toxic": np.full(len(triples), toxic, np.int32), "triple": triples})
+        for text, toxic in zip(batch["_text"], batch["_toxic"]):
+            words = pa.array([b"", *words_of(text.as_py())], pa.binary())
+            n = len(words) - 2
+            if n > 0:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, toxic.as_py(), np.int32)), words[:n], words[1:n + 1], words[2:]],
+                    ["toxic", "before", "first", "second"])
 
 
-def discounted(own: np.ndarray, other: np.ndarray, ratio: float) -> np.ndarray:
+def discounted(own: Column, other: Column, ratio: float) -> Column:
     """What is left of a class's counts; ``ratio`` is its size over that of the other class."""
-    return np.maximum(own - DISCOUNT * max(1.0, ratio) - OTHER_CLASS * ratio * other, 0)
+    return F.greatest(own - DISCOUNT * max(1.0, ratio) - OTHER_CLASS * ratio * other, F.lit(0.0))
+
+
+def _telling(counts: DataFrame, sizes: list[float]) -> DataFrame:
+    """Rows whose counts ``n0`` and ``n1`` leave something to a class: ``kept0`` and ``kept1``."""
+    n0, n1 = F.col("n0"), F.col("n1")
+    return counts.withColumns({"kept0": discounted(n0, n1, sizes[0] / sizes[1]),
+                               "kept1": discounted(n1, n0, sizes[1] / sizes[0])}).where("kept0 > 0 or kept1 > 0")
 
 
 def fit_classes(texts: DataFrame, labels: DataFrame) -> ClassModels:
     """Models from ``texts(_id, _text)`` and the few ``labels(_labelled, _toxic)`` to learn from."""
-    size = 1 << WORD_BITS
-    shared = np.full(size, 0.5)  # so that no word is impossible
-    occurring = (texts.select("_text").mapInArrow(_texts_with_word, "w int, n long").groupBy("w")
-                 .agg(F.sum("n").alias("n")).toPandas())
-    shared[occurring["w"]] += occurring["n"]
-    shared /= shared.sum()
-
     # n0 and n1: how many different words precede a pair in the ordinary and in the toxic texts.
     counted = stored(
         texts.join(F.broadcast(labels), F.col("_id") == F.col("_labelled")).select("_text", "_toxic")
-        .mapInArrow(_triples, "toxic int, triple long").distinct()
-        .withColumn("pair", F.col("triple").bitwiseAND(F.lit(size * size - 1))).groupBy("pair")
-        .agg(F.count_if(F.col("toxic") == 0).alias("n0"), F.count_if(F.col("toxic") == 1).alias("n1"))
-        .withColumn("first", F.shiftright("pair", WORD_BITS))
-        .withColumn("second", F.col("pair").bitwiseAND(F.lit(size - 1))))
-    continuations = np.zeros((2, size))
-    following = counted.groupBy("second").agg(
-        F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1")).toPandas()
-    continuations[:, following["second"]] = following[["n0", "n1"]].T
-    sizes = np.maximum(continuations.sum(axis=1), 1.0)
-    words = np.empty((2, size))
-    for c in (0, 1):
-        kept = discounted(continuations[c], continuations[1 - c], sizes[c] / sizes[1 - c])
-        words[c] = kept / sizes[c] + (1 - kept.sum() / sizes[c]) * shared
-
-    tokens = [float(n or 1) for n in counted.agg(F.sum("n0"), F.sum("n1")).first()]
+        .mapInArrow(_triples, "toxic int, before binary, first binary, second binary").distinct()
+        .groupBy("first", "second")
+        .agg(F.count_if(F.col("toxic") == 0).alias("n0"), F.count_if(F.col("toxic") == 1).alias("n1")))
+    different = F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1")
+    *sizes, tokens0, tokens1 = (float(n or 1) for n in counted.agg(*different, F.sum("n0"), F.sum("n1")).first())
+    following = _telling(counted.groupBy("second").agg(*different), sizes).toPandas()
     totals = counted.groupBy("first").agg(F.sum("n0").alias("all0"), F.sum("n1").alias("all1"))
-    frequent = (counted.where(F.greatest("n0", "n1") > DISCOUNT).join(totals, "first")
-                .orderBy("pair").toPandas().astype(float))
-    pairs, first = frequent["pair"].to_numpy(np.int64), frequent["first"].to_numpy(np.int64)
-    share, backoff = np.zeros((2, len(pairs))), np.ones((2, size))
+    telling = _telling(counted, [tokens0, tokens1]).join(totals, "first").toPandas()
+
+    continued, first, second = ([bytes(w) for w in column] for column in (
+        following["second"], telling["first"], telling["second"]))
+    numbers = {w: i for i, w in enumerate(sorted({*continued, *first, *second}), 1)}
+    size = len(numbers) + 1
+    shared = _texts_with_word(texts, numbers)
+    shared /= max(shared[0], 1.0)  # makes it 1 for words without a number, where it cancels out
+
+    continued, first, second = (word_numbers(w, numbers) for w in (continued, first, second))
+    words, backoff, share = np.empty((2, size)), np.ones((2, size)), np.zeros((2, len(first)))
     for c in (0, 1):
-        kept = discounted(frequent[f"n{c}"].to_numpy(), frequent[f"n{1 - c}"].to_numpy(), tokens[c] / tokens[1 - c])
-        share[c] = kept / np.maximum(frequent[f"all{c}"].to_numpy(), 1)
+        kept = np.zeros(size)
+        kept[continued] = following[f"kept{c}"]
+        words[c] = kept / sizes[c] + (1 - kept.sum() / sizes[c]) * shared
+        share[c] = telling[f"kept{c}"] / np.maximum(telling[f"all{c}"], 1)
         np.subtract.at(backoff[c], first, share[c])
-    telling = share.any(axis=0)
-    pairs, share = pairs[telling], share[:, telling]
-    return ClassModels(words.astype(np.float32), backoff.astype(np.float32), pairs, share.astype(np.float32))
+    pairs = first * size + second
+    order = np.argsort(pairs)
+    return ClassModels(numbers, words.astype(np.float32), backoff.astype(np.float32), pairs[order],
+                       share[:, order].astype(np.float32))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
