@@ -29,6 +29,7 @@ _TITLES = f"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})"
 _NAME = r"\p{Lu}\p{Ll}{1,30}"
 
 SECRET_WORDS = "password|passwd|secret|token|api_key"
+_SECRET = r"[\w/+-]++(?:\.[\w/+-]++)*+"
 
 # Each begins where a run of its characters begins, so no run is tried twice.
 PATTERNS = {
@@ -37,14 +38,14 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
              r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)",
     "card": r"(?<![\w+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "secret": rf"\b(?:{SECRET_WORDS})\s?[=:]\s?[\"']?[\w/+-]{{8,200}}"
-              r"|\bAKIA[A-Z0-9]{16}(?!\w)|\b(?=[a-f]*\d)[0-9a-f]{32,128}(?!\w)",
+    "secret": rf"\b(?i:{SECRET_WORDS})\s?[=:]\s?[\"']?(?=[\w/+.-]{{8}}){_SECRET}"
+              r"|\bAKIA[A-Z0-9]{16}(?!\w)|\b(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+(?!\w)",
     "name": rf"\b{_TITLES}\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# Every entity has a digit or one of these strings.  Plain search for them is
+# Every entity has a digit or one of these strings; secrets follow "=" or ":".  Plain search for them is
 # much faster than the patterns, which then see only the texts that need them.
-_HINTS = [w for group in (SECRET_WORDS, MALE_TITLES, FEMALE_TITLES, OTHER_TITLES) for w in group.split("|")] + ["@", "AKIA"]
+_HINTS = [w for group in (MALE_TITLES, FEMALE_TITLES, OTHER_TITLES) for w in group.split("|")] + ["=", ":", "@", "AKIA"]
 
 # Syllables and endings of made-up names, by script and gender.
 SYLLABLES = {"latin": "ba be bo da do ga ka la le lo ma mi na ra sa to",
@@ -80,7 +81,7 @@ def _units(value: Column) -> Column:
     title, space = unit(nothing, nothing, F.concat(words[0], F.lit(" "))), unit(nothing, nothing, F.lit(" "))
     name = F.when(F.size(words) > 2, F.array(title, given, space, unit(surname, last, last))).otherwise(
         F.array(title, unit(surname, last, last)))
-    secret = F.regexp_extract(value, r"[\w/+-]+$", 0)
+    secret = F.regexp_extract(value, f"{_SECRET}$", 0)
     before = F.substring(value, F.lit(1), F.char_length(value) - F.char_length(secret))
     digits = F.regexp_replace(value, r"\D", "")
     result = F.when(value.rlike(f"^(?:{PATTERNS['name']})$"), name)
@@ -94,18 +95,25 @@ def _draw(key: str, attempt: int) -> Column:
     kind, entity = F.col("kind"), F.col("entity")
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 512)
 
-    def number(i: Column | int) -> Column:
-        return F.conv(F.substring(digest, F.lit(i) % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
+    def number(i: Column | int, source: Column = digest) -> Column:
+        return F.conv(F.substring(source, F.lit(i) % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
 
     def alike(text: Column, keep: int = 0) -> Column:
         """Other characters of the same classes, after ``keep`` characters that stay."""
-        letters = F.when(text.rlike("^[0-9a-f]+$"), 6).otherwise(26)  # hexadecimal stays so
-
-        def other(char: Column, i: Column) -> Column:
-            return (F.when((i < keep) | ~char.rlike("[A-Za-z0-9]"), char)
-                    .when(char.rlike("[0-9]"), (number(i) % 10).cast("string"))
-                    .when(char.rlike("[a-z]"), F.char(number(i) % letters + 97)).otherwise(F.char(number(i) % 26 + 65)))
-        return F.array_join(F.transform(F.split(text, ""), other), "")
+        letters = F.when(text.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)  # hexadecimal stays so
+
+        def others(known: Column) -> Column:
+            def other(char: Column, i: Column) -> Column:
+                n = number(i, known["digest"])
+                return (F.when((i < keep) | ~char.rlike("[A-Za-z0-9]"), char)
+                        .when(char.rlike("[0-9]"), (n % 10).cast("string"))
+                        .when(char.rlike("[a-z]"), F.char(n % known["letters"] + 97))
+                        .otherwise(F.char(n % known["letters"] + 65)))
+            return F.array_join(F.transform(F.split(text, ""), other), "")
+
+        # Bound here, digest and letters are worked out once for a text, not once for each character.
+        known = F.struct(digest.alias("digest"), letters.alias("letters"))
+        return F.element_at(F.transform(F.array(known), others), 1)
 
     # Growing numbers of syllables leave room for any number of names.
     def name(script: str, ending: str) -> Column:
