@@ -22,11 +22,21 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.shared import documents, stored
 
-MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н|господин"
-FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|госпожа"
-OTHER_TITLES = "Dr|Prof"
-_TITLES = f"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})"
-_NAME = r"\p{Lu}\p{Ll}{1,30}"
+def _or_capitals(titles: str) -> str:
+    return f"{titles}|{titles.upper()}"
+
+
+MALE_TITLES = _or_capitals("Mr|Herr|Monsieur|Señor|Sr|г-н|господин")
+FEMALE_TITLES = _or_capitals("Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|госпожа")
+OTHER_TITLES = _or_capitals("Dr|Prof")
+_TITLES = rf"(?:(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? )++"
+# A name runs over all capitalised words, their initials and the particles between
+# them.  Where all words have capitals, only a function word or a mark ends it.
+_LETTER = r"[\p{L}\p{M}]"
+_WORD = rf"\p{{Lu}}{_LETTER}*+(?:(?:-|['’](?![sS](?!{_LETTER}))){_LETTER}++)*+"
+_NAME = rf"(?:(?:\p{{Lu}}\.)*+{_WORD}|(?:\p{{Lu}}\.)++(?= \p{{Lu}})|{_WORD})"
+_PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al) )*+"
+_NO_NAME = rf"(?!(?iu:and|is|was|are|were|has|had|said|who|with|from|for|of|at|by|the|that|i|und|ist|war|hat|и|был|была)(?!{_LETTER}|[.'’-]))"
 
 SECRET_WORDS = "password|passwd|secret|token|api_key"
 _SECRET = r"[\w/+-]++(?:\.[\w/+-]++)*+"
@@ -35,12 +45,15 @@ _SECRET = r"[\w/+-]++(?:\.[\w/+-]++)*+"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})++",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
+    # International, with an area code in brackets, or national: 3-3-4 digits, after a trunk 8, or after a trunk 0.
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-             r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)",
+             r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+             r"|(?<![\w+-])(?<!\d\.)(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d{2}[ -]\d{2}"
+             r"|(?!\d\d[.-]\d\d[.-]\d{4})(?=\d{2,5}[ .-])0[1-9](?:[ .-]?\d){7,9})(?![ .-]?\d|\w)",
     "card": r"(?<![\w+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "secret": rf"\b(?i:{SECRET_WORDS})\s?[=:]\s?[\"']?(?=[\w/+.-]{{8}}){_SECRET}"
               r"|\bAKIA[A-Z0-9]{16}(?!\w)|\b(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+(?!\w)",
-    "name": rf"\b{_TITLES}\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<![\w\p{{L}}]){_TITLES}{_PARTICLES}{_NAME}(?: {_PARTICLES}{_NO_NAME}{_NAME})*+",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Every entity has a digit or one of these strings; secrets follow "=" or ":".  Plain search for them is
@@ -67,20 +80,24 @@ def _units(value: Column) -> Column:
     def unit(kind, entity, piece):
         return F.struct(kind.cast("string").alias("kind"), entity.cast("string").alias("entity"), piece.alias("piece"))
 
-    words = F.split(value, " ")
-    address = F.regexp_replace(words[0], r"\.$", "")
-    gender = (F.when(address.rlike(f"^(?:{MALE_TITLES})$"), "male")
-              .when(address.rlike(f"^(?:{FEMALE_TITLES})$"), "female").otherwise("other"))
-    last = F.element_at(words, -1)
-    script = F.when(last.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    title = F.regexp_extract(value, f"^{_TITLES}", 0)
+    gender = (F.when(title.rlike(rf"(?:^| )(?:{MALE_TITLES})[. ]"), "male")
+              .when(title.rlike(rf"(?:^| )(?:{FEMALE_TITLES})[. ]"), "female").otherwise("other"))
+    # Names, and the spaces and hyphens between them.
+    words = F.split(F.substring(value, F.char_length(title) + 1, F.char_length(value)), "(?<=[ -])|(?=[ -])")
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     # Only Cyrillic surnames show gender.
     surname = F.when(script == "latin", "latin surname").otherwise(
         F.concat(F.lit("cyrillic surname "), F.when(gender == "female", "female").otherwise("male")))
     nothing = F.lit(None)
-    given = unit(F.concat_ws(" ", script, gender), words[1], words[1])
-    title, space = unit(nothing, nothing, F.concat(words[0], F.lit(" "))), unit(nothing, nothing, F.lit(" "))
-    name = F.when(F.size(words) > 2, F.array(title, given, space, unit(surname, last, last))).otherwise(
-        F.array(title, unit(surname, last, last)))
+    last_space = F.array_position(F.reverse(words), " ")  # from the end; 0 without one
+    first_of_surname = F.when(last_space > 0, F.size(words) - last_space).otherwise(0)
+
+    def part(word: Column, i: Column) -> Column:
+        kind = F.when(i >= first_of_surname, surname).otherwise(F.concat_ws(" ", script, gender))
+        return unit(F.when(word.rlike(r"^\p{Lu}"), kind), F.initcap(word), word)
+
+    name = F.concat(F.array(unit(nothing, nothing, title)), F.transform(words, part))
     secret = F.regexp_extract(value, f"{_SECRET}$", 0)
     before = F.substring(value, F.lit(1), F.char_length(value) - F.char_length(secret))
     digits = F.regexp_replace(value, r"\D", "")
@@ -153,7 +170,7 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 40) ->
 
 
 def _formatted(kind: Column, surrogate: Column, piece: Column) -> Column:
-    """The surrogate as ``piece`` writes it: digits in its grouping, capitals if it has only capitals."""
+    """The surrogate as ``piece`` writes it: digits in its grouping, capitals if it has only capitals and is no initial."""
     filled = F.aggregate(
         F.split(piece, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")),
         lambda done, char: F.when(char.rlike("[0-9]"), F.struct(
@@ -162,7 +179,7 @@ def _formatted(kind: Column, surrogate: Column, piece: Column) -> Column:
                 F.concat(done["text"], char).alias("text"), done["next"].alias("next"))),
         lambda done: done["text"])
     return (F.when(kind.isNull(), piece).when(kind.isin("phone", "card"), filled)
-            .when((kind == "email") & (piece == F.upper(piece)), F.upper(surrogate)).otherwise(surrogate))
+            .when((kind != "secret") & (piece == F.upper(piece)) & ~piece.rlike(r"^(?:\p{Lu}|(?:\p{Lu}\.)+)$"), F.upper(surrogate)).otherwise(surrogate))
 
 
 def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
