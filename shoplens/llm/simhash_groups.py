@@ -191,9 +191,16 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2,
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` with the least ``doc_id`` of their component; rows without an id stay."""
-    found = find_near_copies(docs, shingle_words, radius)
-    return without(docs, found.where("doc_id <> component_id"))
+    """The rows of ``docs`` with the least ``doc_id`` of their component, and those without an id.
+
+    Rows are told apart by id and text, so of different texts that share an id
+    each is judged by itself.  Repeats of a row that stays stay too.
+    """
+    row = F.xxhash64("text")
+    keyed = docs.select(F.struct("doc_id", row.alias("_text_hash")).alias("key"), "text")
+    found = find_near_copies(keyed, shingle_words, radius, id_column="key")
+    copies = found.where("key <> component_id and key.doc_id is not null")
+    return without(docs, copies.select("key.*"), text_hash=row)
 
 
 def near_copies(spark, root: str) -> DataFrame:

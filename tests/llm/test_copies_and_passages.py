@@ -84,6 +84,17 @@ def test_near_copies_keep_the_least_id(spark, texts):
     assert {r.doc_id for r in simhash_groups.drop_near_copies(texts).collect()} >= {1, 5, 7, None}
 
 
+def test_unrelated_texts_under_the_id_of_a_near_copy_stay(spark):
+    long = " ".join(f"word{i}" for i in range(3000))
+    rows = [(1, long), (2, long + " end"), (2, "quite another text"), (3, long), (3, "a third text"), (None, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert (simhash_groups.fingerprint(long.encode()) ^ simhash_groups.fingerprint(rows[1][1].encode())).bit_count() <= 2
+    left = {(r.doc_id, r.text[-12:]) for r in simhash_groups.drop_near_copies(docs).collect()}
+    assert left == {(2, "another text"), (3, "a third text"), (None, long[-12:])}
+    left = simhash_groups.drop_near_copies(docs.where("doc_id is not null")).collect()
+    assert {(r.doc_id, r.text[-12:]) for r in left} == {(1, long[-12:]), (2, "another text"), (3, "a third text")}
+
+
 ITEM = " ".join(f"w{i}" for i in range(20))
 ITEMS = [(1, ITEM), (2, "Short, item!"), (3, None), (4, "..."), (None, "secret words"), (10, "short item")]
 
