@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.running import running_totals, with_position
+
 DAY_SECONDS = 86_400
 
 
@@ -77,3 +79,53 @@ def ad_attribution(clicks: DataFrame, actions: DataFrame) -> DataFrame:
                 .groupBy("ad_id").agg(F.sum("payments").alias("pay_count"), F.count("*").alias("paying_users")))
     return (clicks.groupBy("ad_id").agg(F.count("*").alias("click_count"))
             .join(credited, "ad_id", "left").na.fill(0, ["pay_count", "paying_users"]))
+
+
+def running_traffic(actions: DataFrame) -> DataFrame:
+    """Clicks and visitors up to every moment with activity, and the visitors seen first at that moment."""
+    known = actions.where("action_time is not null")
+    moments = known.groupBy("action_time").agg(F.count("click_category_id").alias("clicks"))
+    newcomers = (known.where("user_id is not null").groupBy("user_id").agg(F.min("action_time").alias("action_time"))
+                 .groupBy("action_time").agg(F.count("*").alias("new_visitors")))
+    counted = moments.join(newcomers, "action_time", "left").na.fill(0, ["new_visitors"])
+    return running_totals(counted, ["action_time"], {"clicks_so_far": "clicks", "visitors_so_far": "new_visitors"}).select(
+        "action_time", "clicks_so_far", "new_visitors", "visitors_so_far")
+
+
+def search_payment_pairs(actions: DataFrame) -> DataFrame:
+    """Each user's first search beside the first payment, the second beside the second, as far as both go."""
+    known = actions.where("user_id is not null and action_time is not null")
+    searches = known.where("search_keyword <> ''").select(
+        "user_id", F.col("action_time").alias("search_time"), "search_keyword")
+    payments = known.where("pay_category_ids is not null").select(
+        "user_id", F.col("action_time").alias("pay_time"), "pay_category_ids")
+    return (with_position(searches, ["search_time", "search_keyword"], ("user_id",))
+            .join(with_position(payments, ["pay_time", "pay_category_ids"], ("user_id",)), ["user_id", "position"])
+            .select("user_id", "position", "search_time", "search_keyword", "pay_time", "pay_category_ids"))
+
+
+def daily_category_clicks(actions: DataFrame) -> DataFrame:
+    """``user_id, date, day_clicks``: clicks per category as a map, for every user and day with clicks."""
+    return (actions.where("user_id is not null and click_category_id is not null")
+            .groupBy("user_id", "date", "click_category_id").agg(F.count("*").alias("clicks"))
+            .groupBy("user_id", "date")
+            .agg(F.map_from_entries(F.collect_list(F.struct("click_category_id", "clicks"))).alias("day_clicks")))
+
+
+def merged_counts(maps: Column) -> Column:
+    """One map with the sums per key of an array of maps from ids to counts."""
+    return F.aggregate(
+        maps, F.create_map().cast("map<bigint,bigint>"), lambda total, new: F.map_zip_with(
+            total, new, lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))))
+
+
+def clicks_of_last_days(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Add ``week_clicks``: the daily maps of the last ``days`` calendar days merged, the row's own included."""
+    recent = Window.partitionBy("user_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    return daily.withColumn("week_clicks", merged_counts(F.collect_list("day_clicks").over(recent)))
+
+
+def clicks_between(daily: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """``user_id, clicks``: the daily maps of a range of days merged for each user; only those days are read."""
+    return (daily.where(F.col("date").between(first_day, last_day)).groupBy("user_id")
+            .agg(merged_counts(F.collect_list("day_clicks")).alias("clicks")))

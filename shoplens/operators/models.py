@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.running import running_totals
+
 log = logging.getLogger(__name__)
 
 
@@ -60,6 +62,51 @@ def accuracy(pred: DataFrame, label: str = "label", prediction: str = "predictio
                     F.count(F.lit(1)).alias("n"))
 
 
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """One row per distinct score of (score, label), as the threshold from which rows count as positive.
+
+    Rows with equal scores are counted first; the counts are then summed from the
+    highest score down, over ranges of scores at once.
+    """
+    counts = scored.groupBy(F.col("score").alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
+    curve = running_totals(counts, [F.desc("threshold")],
+                           {"true_positives": "positives", "false_positives": "negatives"})
+    positives, negatives = counts.agg(F.sum("positives"), F.sum("negatives")).first()
+    tp, fp = F.col("true_positives"), F.col("false_positives")
+    return curve.select(
+        "threshold", tp, fp, F.try_divide(tp, F.lit(positives)).alias("tpr"), F.try_divide(fp, F.lit(negatives)).alias("fpr"),
+        F.try_divide(2 * tp, tp + fp + F.lit(positives)).alias("f1"))
+
+
+def cluster_silhouettes(assigned: DataFrame, features: int) -> DataFrame:
+    """``cluster, row_count, silhouette``: how well rows of (cluster, features) fit where they are, on average.
+
+    The mean squared distance from a row to a cluster follows from the cluster's
+    size, sum and squared length, so no two rows are ever compared.  A row alone
+    in its cluster has 0, as have all rows if there is one cluster only.
+    """
+    def total(values):
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    length = total(F.transform("features", lambda x: x * x))
+    clusters = assigned.groupBy("cluster").agg(
+        F.count("*").alias("n"), F.sum(length).alias("squares"),
+        F.array(*(F.sum(F.col("features")[i]) for i in range(features))).alias("sums")).collect()
+
+    def distance(c, others: int):
+        dot = total(F.zip_with("features", F.array(*map(F.lit, c.sums)), lambda x, y: x * y))
+        return F.greatest(c.n * F.col("length") - 2 * dot + c.squares, F.lit(0.0)) / max(c.n - others, 1)
+
+    own = F.coalesce(*(F.when(F.col("cluster") == c.cluster, distance(c, 1)) for c in clusters), F.lit(0.0))
+    nearest = F.array_min(F.array(*(F.when(F.col("cluster") != c.cluster, distance(c, 0)) for c in clusters), F.lit(None)))
+    alone = F.col("cluster").isin([c.cluster for c in clusters if c.n == 1])
+    return (assigned.withColumn("length", length).withColumns({"own": own, "nearest": nearest})
+            .withColumn("silhouette", F.when(alone, 0.0).otherwise(F.coalesce(F.try_divide(
+                F.col("nearest") - F.col("own"), F.greatest("nearest", "own")), F.lit(0.0))))
+            .groupBy("cluster").agg(F.count("*").alias("row_count"), F.avg("silhouette").alias("silhouette")))
+
+
 @contextmanager
 def training_input(df: DataFrame) -> Iterator[DataFrame]:
     """The training set, kept (in memory or on disk) while an estimator scans it again and again."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.running import with_position
+
 # Display level of each sales area in the regional report.
 AREA_LEVELS = {"East": "A", "North": "A", "South": "A", "Central": "B",
                "Northeast": "B", "Southwest": "C", "Northwest": "C"}
@@ -69,6 +71,28 @@ def page_conversion(actions: DataFrame, steps: DataFrame) -> DataFrame:
                       F.when(fv > 0, tr / fv).alias("rate"))
 
 
+def flow_depths(actions: DataFrame, params: DataFrame) -> DataFrame:
+    """``task_id, session_id, depth, completed``: how far each session walks along its task's target flow.
+
+    ``actions`` carry task_id.  An action at place x on the flow's page j belongs
+    to the walk that began at x - j + 1.  The pages that a walk has show how
+    deep it went, so no session is ever held whole.
+    """
+    flows = params.where(F.size("target_page_flow") >= 2).select("task_id", "target_page_flow")
+    pages = flows.select("task_id", F.size("target_page_flow").alias("flow_length"),
+                         F.posexplode("target_page_flow").alias("reached", "page_id"))
+    placed = with_position(actions.select("task_id", "session_id", "action_time", "page_id"),
+                           ["action_time", "page_id"], ("task_id", "session_id"), "place")
+    walks = (placed.join(pages, ["task_id", "page_id"])
+             .groupBy("task_id", "session_id", "flow_length", (F.col("place") - F.col("reached")).alias("start"))
+             .agg(F.array_sort(F.collect_set("reached")).alias("reached")))
+    # Sorted, the pages from the first on without a gap are those that stand at their own index.
+    depth = F.size(F.filter("reached", lambda page, i: page == i))
+    return (walks.withColumn("depth", depth).groupBy("task_id", "session_id", "flow_length")
+            .agg(F.max("depth").alias("depth")).where("depth > 0")
+            .select("task_id", "session_id", "depth", (F.col("depth") == F.col("flow_length")).alias("completed")))
+
+
 def conversion_rate_strings(rates: DataFrame) -> DataFrame:
     """(task_id, convert_rate): every step's rate in one string, 'from_to=rate|...'."""
     item = F.concat_ws("=", F.concat_ws("_", "from_page", "to_page"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import activity
 from shoplens.plans.ad_jobs import counted_clicks
+from shoplens.session import work_dir
+from shoplens.sources.results import write_run
 from shoplens.sources.tables import Tables
 
 
@@ -22,3 +24,25 @@ def search_conversion(spark: SparkSession, root: str) -> DataFrame:
 def ad_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per ad: its counted clicks, and the payments credited to it as the ad clicked last."""
     return activity.ad_attribution(counted_clicks(spark, root), Tables(spark, root).user_visit_action)
+
+
+def traffic_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and visitors so far, and first-time visitors, at every moment with activity."""
+    return activity.running_traffic(Tables(spark, root).user_visit_action)
+
+
+def search_payment_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's searches lined up with their payments by position."""
+    return activity.search_payment_pairs(Tables(spark, root).user_visit_action)
+
+
+def user_category_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each user's clicks per category by day and over the last seven days.
+
+    The daily maps are written to ``<out>/daily_category_clicks`` by date; the
+    weeks, like any other range of days, come from them alone.
+    """
+    out = out or work_dir(spark, "category_profile", fresh=True)
+    daily = activity.daily_category_clicks(Tables(spark, root).user_visit_action).hint("rebalance", "date")
+    stored = write_run(daily, f"{out}/daily_category_clicks", ("date",))
+    return activity.clicks_of_last_days(stored)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import md5_unit
 from shoplens.operators import features as FE
-from shoplens.operators.models import accuracy, regression_metrics, training_input
+from shoplens.operators.models import (accuracy, cluster_silhouettes, regression_metrics, roc_curve,
+                                       training_input)
 from shoplens.session import work_dir
 from shoplens.sources.lines import NUM_FEATURES, parse_libsvm, parse_regression
 from shoplens.sources.tables import Tables
@@ -224,6 +225,13 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
                                       "best_threshold double, accuracy double")
 
 
+def roc_points(spark: SparkSession, root: str) -> DataFrame:
+    """The points of the logistic regression's ROC curve, with the F1 value at each threshold."""
+    with training_input(_vec(_libsvm(spark, root))) as data:
+        model = _classifiers()["logistic_regression"].fit(data)
+        return roc_curve(model.transform(data).select(vector_to_array("probability")[1].alias("score"), "label"))
+
+
 def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees on indexed features; test accuracy on 10 percent."""
     data = _vec(_libsvm(spark, root))
@@ -274,23 +282,23 @@ def kmeans_model(spark: SparkSession, root: str, k: int = 2, seed: int = 1):
 
     Spark's k-means stops at a tolerance; Lloyd steps (one aggregation per
     step, k centres on the driver) then run to a fixed point, so every row
-    ends in the cluster of its nearest centre.
+    ends in the cluster of its nearest centre.  A step that moves no row to
+    another cluster is the last.
     """
     from pyspark.ml.clustering import KMeans
     data = _libsvm(spark, root)
     with training_input(_vec(data)) as tr:
         km = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(tr)
-        centers = [list(map(float, c)) for c in km.clusterCenters()]
-        while True:
+        centers, before, moving = [list(map(float, c)) for c in km.clusterCenters()], None, True
+        while moving:
+            moved = F.lit(True) if before is None else _nearest(before) != _nearest(centers)
             means = (tr.groupBy(_nearest(centers).alias("cluster"))
-                     .agg(*[F.avg(F.col("features")[j]).alias(f"m{j}") for j in range(NUM_FEATURES)])
+                     .agg(F.count_if(moved).alias("moved"),
+                          F.array(*(F.avg(F.col("features")[j]) for j in range(NUM_FEATURES))).alias("mean"))
                      .collect())
-            found = {r["cluster"]: [r[f"m{j}"] for j in range(NUM_FEATURES)] for r in means}
-            moved = [found.get(i, centers[i]) for i in range(k)]
-            stable = tr.where(_nearest(centers) != _nearest(moved)).isEmpty()
-            centers = moved
-            if stable:
-                break
+            found = {r["cluster"]: r["mean"] for r in means}
+            moving = any(r["moved"] for r in means)
+            before, centers = centers, [found.get(i, centers[i]) for i in range(k)]
     return data.select("line_no", "features", _nearest(centers).alias("cluster")), centers
 
 
@@ -305,6 +313,11 @@ def kmeans(spark: SparkSession, root: str) -> DataFrame:
     return assigned.select("line_no", F.col("cluster").cast("int").alias("cluster"))
 
 
+def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """The mean silhouette of each k-means cluster."""
+    return cluster_silhouettes(kmeans_model(spark, root)[0], NUM_FEATURES)
+
+
 def lda_model(spark: SparkSession, root: str, seed: int = 1):
     from pyspark.ml.clustering import LDA
     docs = _vec(_libsvm(spark, root))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import sessions as S
+from shoplens.operators.layout import length_group, write_grouped
+from shoplens.operators.sampling import sample_exact
 from shoplens.session import work_dir
 from shoplens.sources.actions import ACTION_COLUMNS, validate_actions, write_action_table
 from shoplens.sources.results import read_tasks, write_run, write_task_run
@@ -196,6 +198,22 @@ def action_sample_fraction(spark: SparkSession, root: str, fraction: float = 0.1
     return Tables(spark, root).user_visit_action.where(draw < fraction)
 
 
+def action_sample_exact(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A seeded random sample of exactly ``n`` action rows, or of all if there are fewer."""
+    return sample_exact(Tables(spark, root).user_visit_action, n, seed)
+
+
+def session_export_by_length(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write session summaries in three groups by number of steps, and report what each group holds."""
+    out = out or work_dir(spark, "session_export", fresh=True)
+    sessions = session_aggregate(spark, root)
+    stored = write_grouped(sessions.withColumn("group_no", length_group("step_length")), f"{out}/sessions", "group_no", 3)
+    found = stored.groupBy("group_no").agg(
+        F.count("*").alias("session_count"), F.min("step_length").alias("min_steps"), F.max("step_length").alias("max_steps"))
+    groups = spark.range(3).select(F.col("id").cast("int").alias("group_no"))
+    return groups.join(found, "group_no", "left").na.fill(0, ["session_count"])
+
+
 def page_split_convert_rate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per page task and flow step: direct transitions, views of the first page, rate.
 
@@ -215,6 +233,15 @@ def page_split_convert_rate(spark: SparkSession, root: str, out: str | None = No
     return rates
 
 
+def page_flow_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per page task: how far each session gets along the target flow without a detour."""
+    from shoplens.operators.reports import flow_depths
+    t = Tables(spark, root)
+    params = valid_tasks(t.analysis_task, "page").where(F.size("target_page_flow") >= 2)
+    acts = t.user_visit_action.where("session_id is not null and action_time is not null")
+    return flow_depths(acts.join(task_dates(params), "date"), params)
+
+
 def area_top3_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per area task: the three most clicked products of each area, also written to ``<out>/area_top3_product``."""
     from shoplens.operators.reports import area_top_products
