@@ -93,6 +93,21 @@ def epoch_seconds_at(ts, zone: str) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(col_of(ts), zone))
 
 
+def utc_date(time) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(time)) / 86_400).cast("int"))
+
+
+def utc_hour(time) -> Column:
+    """The UTC hour of a timestamp, whatever the session's time zone."""
+    return F.floor(F.pmod(F.unix_seconds(col_of(time)), F.lit(86_400)) / 3600).cast("int")
+
+
+def utc_minute(time) -> Column:
+    """The UTC minute within the hour, whatever the session's time zone."""
+    return F.floor(F.pmod(F.unix_seconds(col_of(time)), F.lit(3600)) / 60).cast("int")
+
+
 def strict_true(c) -> Column:
     """True only for the text 'true' in any case; everything else (and null) is false."""
     return F.coalesce(F.lower(col_of(c)) == "true", F.lit(False))

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import utc_date
 from shoplens.operators.running import running_totals, with_position
 
-DAY_SECONDS = 86_400
-
-
-def utc_date(time: Column | str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
-
 
 def retention(actions: DataFrame) -> DataFrame:
     """Per day of first activity and days since: how many of its users are active, and their share.

@@ -2,21 +2,19 @@
 
 Each is a composition of built-in DataFrame operations with semantics that a
 single built-in call does not give (optional filters, duplicate-keeping set
-difference, pairing rows by position, two-phase sums for skewed keys, merge
-of count maps, upserts into snapshot tables).
+difference, two-phase sums for skewed keys, upserts into snapshot tables).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import col_of
 from shoplens.sources.results import write_run
 
-from shoplens.functions.columns import col_of, md5_unit
-
 
 def optional_between(c, lo, hi) -> Column:
     """Inclusive range test that passes every row when either bound is absent (None)."""
@@ -52,12 +50,6 @@ def flat_map_values(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(key, F.explode(seq).alias(value))
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
-    """Exactly min(n, rows) rows, chosen by a seeded hash rank of ``key`` (ties by key)."""
-    return (df.withColumn("_r", md5_unit(seed, F.col(key))).orderBy("_r", key).limit(n)
-            .drop("_r"))
-
-
 def clean_lines(df: DataFrame, col: str = "line", squeeze: bool = False) -> DataFrame:
     """Drop blank lines and '#' comment lines; optionally collapse runs of whitespace."""
     out = df.where(~F.col(col).rlike(r"^\s*$") & ~F.ltrim(F.col(col)).startswith("#"))
@@ -78,38 +70,12 @@ def validate_rows(df: DataFrame, rules: list[tuple[str, Column]],
     return df.withColumn("errors", F.array_compact(F.array(*failed)))
 
 
-def zip_by_position(a: DataFrame, b: DataFrame, partition: list[str], order_a: list,
-                    order_b: list, how: str = "inner") -> DataFrame:
-    """Pair the i-th row of each side within each partition group.
-
-    ``how`` 'inner' stops at the shorter side; 'left', 'right' or 'full'
-    pad with nulls.  Orders must be total so positions are deterministic.
-    """
-    wa = Window.partitionBy(*partition).orderBy(*order_a)
-    wb = Window.partitionBy(*partition).orderBy(*order_b)
-    ra = a.withColumn("_pos", F.row_number().over(wa))
-    rb = b.withColumn("_pos", F.row_number().over(wb))
-    return ra.join(rb, [*partition, "_pos"], how)
-
-
 def set_subtract(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` with no equal row in ``b`` (nulls equal), duplicates of ``a`` kept."""
     cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in a.columns])
     return a.join(b, cond, "left_anti")
 
 
-def interleave(a: DataFrame, b: DataFrame, partition: list[str], order_a: list,
-               order_b: list, value: str) -> DataFrame:
-    """Per group, alternate a1, b1, a2, b2, ... until either side ends; (partition..., pos, value)."""
-    pa = a.select(*partition, *[c for c in order_a if isinstance(c, str) and c not in partition],
-                  F.col(value).alias("_va"))
-    pb = b.select(*partition, *[c for c in order_b if isinstance(c, str) and c not in partition],
-                  F.col(value).alias("_vb"))
-    z = zip_by_position(pa, pb, partition, order_a, order_b).select(*partition, "_pos", "_va", "_vb")
-    return z.select(*partition, "_pos", F.posexplode(F.array("_va", "_vb")).alias("_k", value)) \
-        .select(*partition, ((F.col("_pos") - 1) * 2 + F.col("_k")).alias("pos"), value)
-
-
 def fold(df: DataFrame, col: str, zero) -> DataFrame:
     """One row: zero + the sum of ``col`` (the seed is applied once)."""
     return df.agg((F.lit(zero) + F.coalesce(F.sum(col), F.lit(0))).alias("folded"))
@@ -133,14 +99,6 @@ def salted_sum(df: DataFrame, key: str, value: str, salts: int = 10) -> DataFram
     return part.groupBy(key).agg(F.sum("_s").alias(value))
 
 
-def merge_count_maps(df: DataFrame, keys: list[str], map_col: str) -> DataFrame:
-    """Per group, one map whose value per map key is the sum over the group's maps."""
-    ex = df.select(*keys, F.explode(map_col).alias("_k", "_v"))
-    summed = ex.groupBy(*keys, "_k").agg(F.sum("_v").alias("_v"))
-    return summed.groupBy(*keys).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("_k", "_v")))).alias(map_col))
-
-
 def group_summary(df: DataFrame, keys: list[str], col: str, order: str) -> DataFrame:
     """Several folds in one pass: product, any, all (> 0), first and last non-null, var_pop."""
     nn = F.col(col).isNotNull()
@@ -165,18 +123,3 @@ def upsert_add(target: DataFrame, deltas: DataFrame, keys: list[str], value: str
 def write_replace_groups(rows: DataFrame, path: str, group_cols: list[str]) -> None:
     """Replace every group present in ``rows`` for readers of ``read_newest(spark, path, *group_cols)``."""
     write_run(rows, path, tuple(group_cols))
-
-
-def route_by_rule(df: DataFrame, key: str) -> Column:
-    """Partition number of the three-way layout: key >= 4 -> 0, 2..3 -> 1, otherwise 2."""
-    k = F.col(key)
-    return F.when(k >= 4, 0).when(k >= 2, 1).otherwise(2)
-
-
-def write_routed(df: DataFrame, key: str, path: str, fmt: str = "text") -> None:
-    """Write rows into one folder per routed partition (``part=0``, ``1``, ``2``)."""
-    routed = df.withColumn("part", route_by_rule(df, key))
-    if fmt == "text":
-        line = F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])
-        routed = routed.select(line.alias("value"), "part")
-    routed.write.partitionBy("part").format(fmt).save(path)

@@ -14,16 +14,6 @@ def _w(partition, order):
     return Window.partitionBy(*partition).orderBy(*order)
 
 
-def running_stats(df: DataFrame, partition, order, col: str) -> DataFrame:
-    """Running sum, count, mean and 'value seen before' flag up to each row."""
-    w = _w(partition, order).rowsBetween(Window.unboundedPreceding, 0)
-    seen = F.col(col).isNotNull() & (F.row_number().over(_w([*partition, col], order)) > 1)
-    return (df.withColumn("running_sum", F.sum(col).over(w))
-            .withColumn("running_count", F.count(col).over(w))
-            .withColumn("running_mean", F.avg(col).over(w))
-            .withColumn("seen_before", seen))
-
-
 def suffix_sum(df: DataFrame, partition, order, col: str) -> DataFrame:
     """Sum of the value and every later value in the group (a right-to-left scan)."""
     back = _w(partition, [F.desc("_pos")]).rowsBetween(Window.unboundedPreceding, 0)
@@ -31,21 +21,6 @@ def suffix_sum(df: DataFrame, partition, order, col: str) -> DataFrame:
             .withColumn("suffix_sum", F.sum(col).over(back)).drop("_pos"))
 
 
-def index_rows(df: DataFrame, partition, order) -> DataFrame:
-    """Add the zero-based position of each row in its group."""
-    return df.withColumn("index", F.row_number().over(_w(partition, order)) - 1)
-
-
-def take(df: DataFrame, partition, order, n: int) -> DataFrame:
-    """The first n rows of each group."""
-    return index_rows(df, partition, order).where(F.col("index") < n).drop("index")
-
-
-def drop(df: DataFrame, partition, order, n: int) -> DataFrame:
-    """Every row of each group but the first n."""
-    return index_rows(df, partition, order).where(F.col("index") >= n).drop("index")
-
-
 def take_while(df: DataFrame, partition, order, cond, through: bool = False) -> DataFrame:
     """Rows before the first row failing ``cond`` (``through``: that row too)."""
     w = _w(partition, order).rowsBetween(Window.unboundedPreceding, 0)
@@ -74,16 +49,3 @@ def is_ordered(df: DataFrame, partition, order, col: str) -> DataFrame:
     prev = F.lag(col).over(_w(partition, order))
     step = F.coalesce(prev <= F.col(col), F.lit(True))
     return df.withColumn("_ok", step).groupBy(*partition).agg(F.bool_and("_ok").alias("is_ordered"))
-
-
-def has_subsequence(df: DataFrame, partition, order, col: str, pattern: list,
-                    anchored: bool = False) -> DataFrame:
-    """Per group: does it contain (``anchored``: start with) the contiguous ``pattern``?"""
-    w = _w(partition, order)
-    hit = F.lit(True)
-    for k, v in enumerate(pattern):
-        ahead = F.col(col) if k == 0 else F.lead(col, k).over(w)
-        hit = hit & F.coalesce(ahead == F.lit(v), F.lit(False))
-    if anchored:
-        hit = hit & (F.row_number().over(w) == 1)
-    return df.withColumn("_hit", hit).groupBy(*partition).agg(F.bool_or("_hit").alias("found"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import half_up_ratio, md5_unit, parse_id_list
+from shoplens.functions.columns import half_up_ratio, md5_unit, parse_id_list, utc_date, utc_hour
 
 SESSION_COLUMNS = ["session_id", "user_id", "search_keywords", "click_category_ids",
                    "start_time", "visit_length", "step_length"]
@@ -174,8 +174,8 @@ def aggr_stat(tasks: DataFrame, sessions: DataFrame) -> DataFrame:
 def hourly_counts(sessions: DataFrame, group_keys=()) -> DataFrame:
     """Sessions per UTC date and hour of their first action."""
     return (sessions.where(F.col("start_time").isNotNull())
-            .groupBy(*group_keys, F.to_date("start_time").alias("date"),
-                     F.hour("start_time").alias("hour"))
+            .groupBy(*group_keys, utc_date("start_time").alias("date"),
+                     utc_hour("start_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("session_count")))
 
 
@@ -191,7 +191,7 @@ def random_extract(sessions: DataFrame, total: int = 100, seed: int = 0) -> Data
     """
     s = sessions.where(F.col("start_time").isNotNull()).select(
         "task_id", "session_id", "start_time", "search_keywords", "click_category_ids",
-        F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
+        utc_date("start_time").alias("date"), utc_hour("start_time").alias("hour"))
     hours = s.groupBy("task_id", "date", "hour").agg(F.count(F.lit(1)).alias("n_hour"))
     w_day = Window.partitionBy("task_id", "date")
     w_task = Window.partitionBy("task_id")

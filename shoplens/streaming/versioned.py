@@ -1,11 +1,10 @@
 """Tables kept current by micro-batches, one immutable version folder per batch.
 
-Batch ``n`` writes only the rows it changes to ``<table>/batch_id=n``,
-overwriting that folder, so a batch replayed after a failure rewrites exactly
-its own output and nothing is counted twice.  The current table is, per key
-(or per group), the rows of the newest batch that wrote it.  Readers never
-see a half-written batch of their own: a batch reads only versions older than
-itself.
+Batch ``n`` writes only the rows it changes to ``<table>/batch_id=n``.  Each
+attempt has a folder of its own there, and a batch replayed after a failure
+writes the same keys again, so its newest attempt counts and nothing is counted
+twice.  The current table is, per key (or per group), the rows of the newest
+batch that wrote it.  A batch reads only versions older than itself.
 
 Every so often a batch writes the whole current table as its version and
 records its id under ``<table>/_compactions`` (a hidden folder, so it is not
@@ -17,6 +16,8 @@ runs.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,30 +29,35 @@ COMPACT_EVERY = 20
 
 def init_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty base version (and its compaction mark) before any batch."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/batch_id=-1")
+    write_version(spark.createDataFrame([], schema), path, -1)
     mark_compaction(spark, path, -1)
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or rewrite, on replay) the rows changed by batch ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def write_version(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write the rows changed by batch ``batch_id`` and return them as stored."""
+    folder = f"{path}/batch_id={batch_id}/attempt=a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def upsert_version(rows: DataFrame, path: str, batch_id: int, keys, compact_every: int) -> None:
-    """Write the rows changed by a batch; every ``compact_every`` batches, the whole current table."""
+def upsert_version(rows: DataFrame, path: str, batch_id: int, keys, compact_every: int) -> DataFrame:
+    """Write the rows changed by a batch and return them as stored.
+
+    Every ``compact_every`` batches the whole current table is written, and returned, instead.
+    """
     if compact_every <= 0 or batch_id <= 0 or batch_id % compact_every:
-        write_version(rows, path, batch_id)
-        return
+        return write_version(rows, path, batch_id)
     rows = rows.persist()
     old = read_current(rows.sparkSession, path, keys, before=batch_id)
-    write_version(old.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows), path, batch_id)
+    stored = write_version(old.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows), path, batch_id)
     mark_compaction(rows.sparkSession, path, batch_id)
     rows.unpersist()
+    return stored
 
 
 def mark_compaction(spark: SparkSession, path: str, batch_id: int) -> None:
     """Record that version ``batch_id`` of the table holds the whole current table."""
-    (spark.createDataFrame([(batch_id,)], "compacted long").write.mode("overwrite")
+    (spark.createDataFrame([(batch_id,)], "compacted long").write.mode("append")
      .parquet(f"{path}/_compactions/batch_id={batch_id}"))
 
 
@@ -76,9 +82,10 @@ def read_current(spark: SparkSession, path: str, keys, before: int | None = None
     df = df.where(F.col("batch_id") >= base)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop(
-        "_newest", "batch_id")
+    version = F.struct("batch_id", "attempt")
+    newest = F.max(version).over(Window.partitionBy(*keys))
+    return df.withColumn("_newest", newest).where(version == F.col("_newest")).drop(
+        "_newest", "batch_id", "attempt")
 
 
 def read_file_stream(spark: SparkSession, schema: T.StructType, source: str,

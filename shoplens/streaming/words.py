@@ -1,9 +1,10 @@
 """Word counts over text lines, as a batch job and as three streaming jobs.
 
 All four share one tokenizer: runs of whitespace separate tokens, empty
-tokens are dropped and case is kept.  The streaming jobs use Spark's state
-store (checkpointed, so a restarted query resumes without recounting) and
-emit updated rows in update mode into a versioned table.
+tokens are dropped and case is kept.  The streaming jobs keep their counts in
+Spark's state store, which is checkpointed, so a restarted query resumes
+without recounting.  Current counts are read from that state itself; each
+micro-batch also adds the counts that it changed to a table of updates.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from shoplens.functions.columns import whitespace_tokens
 from shoplens.session import work_dir
 from shoplens.sources.schemas import STREAM_LINES
 from shoplens.sources.tables import table_path
-from shoplens.streaming.versioned import (COMPACT_EVERY, init_table, read_current, read_file_stream,
-                                          upsert_version)
+from shoplens.sources.results import read_newest, write_run
+from shoplens.streaming.versioned import read_file_stream
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -43,53 +44,47 @@ def read_line_stream(spark: SparkSession, source: str, max_files: int | None = N
     return read_file_stream(spark, STREAM_LINES, source, max_files)
 
 
-def run_to_table(agg: DataFrame, keys: list[str], out: str, checkpoint: str, trigger_once: bool = True,
-                 compact_every: int = COMPACT_EVERY):
-    """Run an aggregating stream in update mode, upserting each batch into ``out``.
-
-    With ``trigger_once`` the query processes everything available and stops
-    (``availableNow``); otherwise it keeps running and the handle is returned.
-    """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, out, batch_id, keys, compact_every)
-
-    writer = (agg.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    if trigger_once:
-        q.awaitTermination()
-        return None
-    return q
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts that a stream has in its state after its last finished batch, with their keys."""
+    state = spark.read.format("statestore").load(checkpoint)
+    keys = [F.col(f"key.{c}") for c in state.schema["key"].dataType.names]
+    return state.select(*keys, F.col("value.count").alias("word_count"))
 
 
 def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
-                  watermark: str | None = None, max_files: int | None = None,
-                  compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Run one of the streaming word counts over ``source`` and return its current table.
+                  watermark: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Run one of the streaming word counts over all files of ``source`` and return its current counts.
 
     ``kind`` is 'batch' (5-second tumbling windows), 'sliding' (60-second
-    windows every 10 seconds) or 'running' (all-time totals).  State and
-    output live under ``out``; running the same call again resumes from the
-    checkpoint and only processes new files.  No watermark is set by default,
-    so no line is ever dropped as late; ``watermark`` bounds window state for
-    long-running streams at the price of dropping lines later than it.
+    windows every 10 seconds) or 'running' (all-time totals).  The checkpoint and
+    the table ``updates`` lie under ``out``; the same call again resumes from the
+    checkpoint and only processes new files.  No watermark is set by default, so
+    no line is ever dropped as late.  ``watermark`` bounds window state for
+    long-running streams at the price of dropping lines later than it; counts of
+    windows that have left the state then come from ``updates``.
     """
     lines = read_line_stream(spark, source, max_files)
-    if watermark and kind != "running":
-        lines = lines.withWatermark("arrival_time", watermark)
-    if kind == "batch":
-        agg, keys = window_counts(lines, "5 seconds"), ["window_start", "word"]
-    elif kind == "sliding":
-        agg, keys = window_counts(lines, "60 seconds", "10 seconds"), ["window_start", "word"]
-    elif kind == "running":
-        agg, keys = word_counts(lines), ["word"]
-    else:
+    windows = {"batch": ("5 seconds",), "sliding": ("60 seconds", "10 seconds")}
+    if kind != "running" and kind not in windows:
         raise ValueError(f"unknown stream kind {kind!r}")
-    init_table(spark, f"{out}/table", agg.schema)
-    run_to_table(agg, keys, f"{out}/table", f"{out}/checkpoint", compact_every=compact_every)
-    return read_current(spark, f"{out}/table", keys)
+    if kind == "running":
+        counts, columns = word_counts(lines), ["word"]
+    else:
+        lines = lines.withWatermark("arrival_time", watermark) if watermark else lines
+        counts, columns = window_counts(lines, *windows[kind]), ["window_start", "window_end", "word"]
+
+    def emit(updated: DataFrame, _: int) -> None:
+        write_run(updated, f"{out}/updates")
+
+    (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(emit)
+     .trigger(availableNow=True).start().awaitTermination())
+    if watermark and kind != "running":
+        return read_newest(spark, f"{out}/updates", *columns)
+    state = read_counts(spark, f"{out}/checkpoint")
+    if kind != "running":
+        window = F.col(state.columns[0])
+        state = state.withColumns({"window_start": window["start"], "window_end": window["end"]})
+    return state.select(*columns, "word_count")
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:

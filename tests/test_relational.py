@@ -32,16 +32,6 @@ def test_set_subtract_keeps_duplicates(spark):
     assert sorted(r[0] for r in RL.set_subtract(a, b).collect()) == [1, 1]
 
 
-def test_zip_and_interleave(spark):
-    a = spark.createDataFrame([("g", i, f"a{i}") for i in range(3)], "g string, i int, v string")
-    b = spark.createDataFrame([("g", i, f"b{i}") for i in range(2)], "g string, i int, v string")
-    z = RL.zip_by_position(a.withColumnRenamed("v", "va"), b.withColumnRenamed("v", "vb")
-                           .withColumnRenamed("i", "j"), ["g"], ["i"], ["j"], "left")
-    assert z.count() == 3 and z.where("vb IS NULL").count() == 1
-    inter = RL.interleave(a, b.withColumnRenamed("i", "j"), ["g"], ["i"], ["j"], "v")
-    assert [r["v"] for r in inter.orderBy("pos").collect()] == ["a0", "b0", "a1", "b1"]
-
-
 def test_fold_and_mean_by_key(spark):
     df = spark.createDataFrame([(x,) for x in [5, 1, 7, 8, 3, 4]], "x int").repartition(2)
     assert RL.fold(df, "x", 1).first()[0] == 29
@@ -62,13 +52,6 @@ def test_salted_sum_matches_plain_sum(spark):
     assert {r["k"]: r["v"] for r in RL.salted_sum(df, "k", "v").collect()} == dict(want)
 
 
-def test_merge_count_maps(spark):
-    df = spark.createDataFrame([("g", {"x": 1, "y": 2}), ("g", {"x": 3}), ("h", {"z": 1})],
-                               "g string, m map<string,long>")
-    got = {r["g"]: r["m"] for r in RL.merge_count_maps(df, ["g"], "m").collect()}
-    assert got == {"g": {"x": 4, "y": 2}, "h": {"z": 1}}
-
-
 def test_group_summary(spark):
     df = spark.createDataFrame([("g", 1, 2.0), ("g", 2, None), ("g", 3, 4.0)],
                                "g string, t int, v double")
@@ -115,13 +98,8 @@ def _seq(spark, values):
 def test_sequence_windows(spark):
     vals = [3, 1, 4, 1, 5, 9, 2]
     df = _seq(spark, vals)
-    rs = SQ.running_stats(df, ["g"], ["i"], "v").orderBy("i").collect()
-    assert [r["running_sum"] for r in rs] == [sum(vals[:k + 1]) for k in range(len(vals))]
-    assert [r["seen_before"] for r in rs] == [v in vals[:k] for k, v in enumerate(vals)]
     ss = SQ.suffix_sum(df, ["g"], ["i"], "v").orderBy("i").collect()
     assert [r["suffix_sum"] for r in ss] == [sum(vals[k:]) for k in range(len(vals))]
-    assert [r["v"] for r in SQ.take(df, ["g"], ["i"], 2).orderBy("i").collect()] == [3, 1]
-    assert [r["v"] for r in SQ.drop(df, ["g"], ["i"], 5).orderBy("i").collect()] == [9, 2]
     tw = SQ.take_while(df, ["g"], ["i"], F.col("v") < 5).orderBy("i").collect()
     assert [r["v"] for r in tw] == [3, 1, 4, 1]
     tt = SQ.take_while(df, ["g"], ["i"], F.col("v") < 5, through=True).orderBy("i").collect()
@@ -132,9 +110,6 @@ def test_sequence_windows(spark):
     assert [r["previous"] for r in prev] == [None] + vals[:-1]
     assert SQ.is_ordered(df, ["g"], ["i"], "v").first()["is_ordered"] is False
     assert SQ.is_ordered(_seq(spark, [1, 1, 2]), ["g"], ["i"], "v").first()["is_ordered"] is True
-    assert SQ.has_subsequence(df, ["g"], ["i"], "v", [1, 5, 9]).first()["found"] is True
-    assert SQ.has_subsequence(df, ["g"], ["i"], "v", [1, 9]).first()["found"] is False
-    assert SQ.has_subsequence(df, ["g"], ["i"], "v", [3, 1], anchored=True).first()["found"] is True
 
 
 def test_packed_fields(spark):
@@ -156,13 +131,3 @@ def test_typed_records(spark):
     lines = spark.createDataFrame([("1, ann , 30",), ("2,bob,x",), ("3,cy",)], "line string")
     got = [tuple(r) for r in typed_records(lines, schema).collect()]
     assert got == [(1, " ann ", 30, True), (2, "bob", None, False), (3, "cy", None, False)]
-
-
-def test_routed_layout(spark, tmp_path):
-    df = spark.createDataFrame([(k, f"v{k}") for k in range(6)], "k int, v string")
-    path = str(tmp_path / "routed")
-    RL.write_routed(df, "k", path)
-    back = spark.read.text(path)
-    got = {r["part"]: sorted(x["value"] for x in back.where(F.col("part") == r["part"]).collect())
-           for r in back.select("part").distinct().collect()}
-    assert got == {0: ["4,v4", "5,v5"], 1: ["2,v2", "3,v3"], 2: ["0,v0", "1,v1"]}
