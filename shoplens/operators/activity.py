@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import utc_date
+from shoplens.functions.columns import utc_date, utc_hour
 from shoplens.operators.running import running_totals, with_position
 
 
@@ -123,3 +123,31 @@ def clicks_between(daily: DataFrame, first_day: str, last_day: str) -> DataFrame
     """``user_id, clicks``: the daily maps of a range of days merged for each user; only those days are read."""
     return (daily.where(F.col("date").between(first_day, last_day)).groupBy("user_id")
             .agg(merged_counts(F.collect_list("day_clicks")).alias("clicks")))
+
+
+EARLY_FEATURES = ["steps", "pages", "clicks", "searches", "orders", "seconds", "hour"]
+
+
+def session_openings(actions: DataFrame, seconds: int = 60) -> DataFrame:
+    """What each session did in its first ``seconds``, as numbers, and ``paid``: whether a later action is a payment.
+
+    Sessions that pay within that time are left out.
+    """
+    known = actions.where("session_id is not null and action_time is not null")
+    starts = known.groupBy("session_id").agg(F.min("action_time").alias("started"))
+    passed = (F.unix_micros("action_time") - F.unix_micros("started")) / 1e6
+    rows = known.join(starts, "session_id").withColumn("passed", passed).withColumn("early", passed <= seconds)
+
+    def early(column: str) -> Column:
+        return F.count_if(F.col("early") & F.col(column).isNotNull()).cast("double").alias(column)
+
+    pays = F.col("pay_category_ids").isNotNull()
+    return (rows.groupBy("session_id", "started").agg(
+        F.count_if("early").cast("double").alias("steps"),
+        F.size(F.collect_set(F.when(F.col("early"), F.col("page_id")))).cast("double").alias("pages"),
+        *(early(c) for c in ("click_category_id", "search_keyword", "order_category_ids")),
+        F.max(F.when(F.col("early"), F.col("passed"))).alias("seconds"),
+        F.bool_or(F.col("early") & pays).alias("paid_early"), F.bool_or(~F.col("early") & pays).alias("paid"))
+        .where(~F.col("paid_early")).withColumn("hour", utc_hour("started").cast("double"))
+        .withColumnsRenamed({"click_category_id": "clicks", "search_keyword": "searches", "order_category_ids": "orders"})
+        .select("session_id", "paid", *EARLY_FEATURES))

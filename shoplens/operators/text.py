@@ -8,6 +8,8 @@ vocabulary table instead of a driver-side set.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,36 @@ def pair_cosines(weights: DataFrame, pairs: DataFrame) -> DataFrame:
                       F.when(denom > 0, F.coalesce(F.col("dot"), F.lit(0.0)) / denom).alias("cosine"))
 
 
+def classify_by_terms(train: DataFrame, train_groups: DataFrame, new: DataFrame, new_posts: DataFrame) -> DataFrame:
+    """``path, predicted_group``: multinomial naive Bayes with smoothing 1 over (path, term, weight) rows.
+
+    ``train_groups`` has the (path, group) of every training post and
+    ``new_posts`` the path of every post to classify, also those without terms.
+    A term that a group lacks adds nothing to its score but the group's total,
+    so posts meet only the terms that they share with a group.  What is left are
+    a few numbers a group, which go into the query as constants.  Groups within
+    1e-9 of the best tie, and the first by name wins.
+    """
+    by_term = (train.join(train_groups, "path").groupBy("group", "term").agg(F.sum("weight").alias("group_weight")))
+    totals = {r["group"]: r["total"] for r in by_term.groupBy("group").agg(F.sum("group_weight").alias("total")).collect()}
+    posts = {r["group"]: r["count"] for r in train_groups.groupBy("group").count().collect()}
+    terms, n = train.select("term").distinct().count(), sum(posts.values())
+    groups = F.array(*(F.struct(
+        F.lit(g).alias("group"), F.lit(math.log((posts[g] + 1) / (n + len(posts)))).alias("prior"),
+        F.lit(math.log(totals.get(g, 0.0) + terms) if terms else 0.0).alias("log_total")) for g in sorted(posts)))
+
+    weights = new.groupBy("path").agg(F.sum("weight").alias("weight"))
+    shared = (new.join(by_term, "term").groupBy("path", "group")
+              .agg(F.sum(F.col("weight") * F.log1p("group_weight")).alias("shared")))
+    score = (F.col("prior") + F.coalesce("shared", F.lit(0.0)) - F.coalesce("weight", F.lit(0.0)) * F.col("log_total"))
+    scores = (new_posts.select("path", F.inline(groups)).join(weights, "path", "left")
+              .join(shared, ["path", "group"], "left").select("path", "group", score.alias("score")))
+    best = F.array_max("scores.score")
+    return scores.groupBy("path").agg(F.collect_list(F.struct("group", "score")).alias("scores")).select(
+        "path", F.array_min(F.transform(F.filter("scores", lambda s: s["score"] >= best - 1e-9 * F.abs(best)),
+                                        lambda s: s["group"])).alias("predicted_group"))
+
+
 def hashed_term_counts(occurrences: DataFrame, buckets: int = 1 << 18) -> DataFrame:
     """(path, bucket, term_count): token occurrences of each document summed per hash bucket."""
     from pyspark.ml.feature import HashingTF

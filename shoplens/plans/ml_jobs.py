@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import md5_unit
 from shoplens.operators import features as FE
+from shoplens.operators.activity import EARLY_FEATURES, session_openings
 from shoplens.operators.models import (accuracy, cluster_silhouettes, regression_metrics, roc_curve,
                                        training_input)
 from shoplens.session import work_dir
@@ -232,6 +233,16 @@ def roc_points(spark: SparkSession, root: str) -> DataFrame:
         return roc_curve(model.transform(data).select(vector_to_array("probability")[1].alias("score"), "label"))
 
 
+def purchase_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that a session still pays, from its first minute, for the 30 percent of sessions held out."""
+    from pyspark.ml.classification import LogisticRegression
+    openings = session_openings(Tables(spark, root).user_visit_action).withColumn("label", F.col("paid").cast("double"))
+    train, test = split(_vec(openings.withColumn("features", F.array(*EARLY_FEATURES))), 0.3, 1234, "session_id")
+    with training_input(train) as tr:
+        model = LogisticRegression(maxIter=50, regParam=0.001, featuresCol="vec").fit(tr)
+    return model.transform(test).select("session_id", "paid", vector_to_array("probability")[1].alias("score"))
+
+
 def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees on indexed features; test accuracy on 10 percent."""
     data = _vec(_libsvm(spark, root))

@@ -9,7 +9,7 @@ from shoplens.operators import sessions as S
 from shoplens.operators.layout import length_group, write_grouped
 from shoplens.operators.sampling import sample_exact
 from shoplens.session import work_dir
-from shoplens.sources.actions import ACTION_COLUMNS, validate_actions, write_action_table
+from shoplens.sources.actions import ACTION_COLUMNS, repair_actions, validate_actions, write_action_table
 from shoplens.sources.results import read_tasks, write_run, write_task_run
 from shoplens.sources.tables import Tables
 from shoplens.sources.tasks import parse_task_params, task_dates, valid_tasks
@@ -186,6 +186,21 @@ def action_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return write_action_table(valid, f"{out}/actions").select(*ACTION_COLUMNS)
 
 
+def action_table_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the action table by the day of each action, without repeated deliveries, and report what changed.
+
+    The repaired table, ``<out>/actions``, is partitioned by ``date``, now the
+    day of the action; ``deliveries`` and ``delivered`` tell how often and on
+    which date first it came.
+    """
+    out = out or work_dir(spark, "action_repair", fresh=True)
+    repaired = write_run(repair_actions(Tables(spark, root).user_visit_action).hint("rebalance", "date"),
+                         f"{out}/actions", ("date",))
+    return repaired.groupBy(F.col("date").alias("day")).agg(
+        F.count("*").alias("actions"), F.sum(F.col("deliveries") - 1).alias("removed_rows"),
+        F.count_if(F.col("delivered") > F.col("date")).alias("late_actions"))
+
+
 def action_sample_fraction(spark: SparkSession, root: str, fraction: float = 0.1,
                            seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample of the action rows (each row kept with ``fraction``).
@@ -214,7 +229,14 @@ def session_export_by_length(spark: SparkSession, root: str, out: str | None = N
     return groups.join(found, "group_no", "left").na.fill(0, ["session_count"])
 
 
-def page_split_convert_rate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def chosen_tasks(tasks: DataFrame, task_type: str, task_ids: list[int] | None) -> DataFrame:
+    """Parameters of the valid tasks of a type: all, or those with the given ids."""
+    params = valid_tasks(tasks, task_type)
+    return params if task_ids is None else params.where(F.col("task_id").isin(task_ids))
+
+
+def page_split_convert_rate(spark: SparkSession, root: str, out: str | None = None,
+                            task_ids: list[int] | None = None) -> DataFrame:
     """Per page task and flow step: direct transitions, views of the first page, rate.
 
     Writes the steps to ``<out>/page_steps`` and one row a task, with every
@@ -223,7 +245,7 @@ def page_split_convert_rate(spark: SparkSession, root: str, out: str | None = No
     from shoplens.operators.reports import conversion_rate_strings, flow_steps, page_conversion
     out = out or work_dir(spark, "page_rates", fresh=True)
     t = Tables(spark, root)
-    params = valid_tasks(t.analysis_task, "page")
+    params = chosen_tasks(t.analysis_task, "page", task_ids)
     steps = flow_steps(params)
     acts = (t.user_visit_action
             .where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
@@ -242,12 +264,13 @@ def page_flow_depth(spark: SparkSession, root: str) -> DataFrame:
     return flow_depths(acts.join(task_dates(params), "date"), params)
 
 
-def area_top3_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def area_top3_product(spark: SparkSession, root: str, out: str | None = None,
+                      task_ids: list[int] | None = None) -> DataFrame:
     """Per area task: the three most clicked products of each area, also written to ``<out>/area_top3_product``."""
     from shoplens.operators.reports import area_top_products
     out = out or work_dir(spark, "area_products", fresh=True)
     t = Tables(spark, root)
-    params = valid_tasks(t.analysis_task, "area")
+    params = chosen_tasks(t.analysis_task, "area", task_ids)
     clicks = t.user_visit_action.join(task_dates(params), "date")
     return write_task_run(area_top_products(clicks, t.city_info, t.product_info, 3),
                           f"{out}/area_top3_product", params)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import text as X
+from shoplens.operators.recommend import split_by_hash
+from shoplens.session import work_dir
+from shoplens.sources.results import write_run
 from shoplens.sources.tables import Tables
 from shoplens.sources.text import read_whole_documents
 
+log = logging.getLogger(__name__)
+
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).posts
@@ -71,6 +78,22 @@ def text_tfidf_score_new(spark: SparkSession, root: str, group: str | None = Non
     return X.tfidf(new_tf, X.document_frequencies(fit_tf), fit.count())
 
 
+def post_group_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Learn from the terms of 70 percent of the posts which group they belong to, and classify the others."""
+    train, test = split_by_hash(_posts(spark, root), F.col("path"), 1234, 0.3)
+    terms = X.term_frequencies(X.kept_occurrences(train))
+    frequencies, n = X.document_frequencies(terms), train.count()
+    new_terms = X.term_frequencies(X.kept_occurrences(test, fit_docs=train)).join(frequencies, "term", "left_semi")
+    group = X.news_group("path").alias("group")
+    predicted = X.classify_by_terms(X.tfidf(terms, frequencies, n), train.select("path", group),
+                                    X.tfidf(new_terms, frequencies, n), test.select("path"))
+    found = write_run(test.select("path", group.alias("actual_group")).join(predicted, "path"),
+                      work_dir(spark, "post_groups", fresh=True))
+    log.info("share of held-out posts classified rightly: %s",
+             found.agg(F.avg((F.col("actual_group") == F.col("predicted_group")).cast("int"))).first()[0])
+    return found
+
+
 def text_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine of every post with the first post (smallest path) of its group."""
     posts = _posts(spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import id_list_is_valid, parse_id_list
+from shoplens.functions.columns import id_list_is_valid, parse_id_list, utc_date
 from shoplens.sources.results import write_run
 
 LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
@@ -43,3 +43,15 @@ def write_action_table(valid: DataFrame, path: str) -> DataFrame:
     is written by many tasks.
     """
     return write_run(valid.sortWithinPartitions("date"), path, ("date",))
+
+
+def repair_actions(actions: DataFrame) -> DataFrame:
+    """Each action once, with ``date`` the UTC day it happened on, or without a time the date it first came.
+
+    Rows that agree in all but ``date`` are deliveries of one action; their
+    number and first date become ``deliveries`` and ``delivered``.
+    """
+    content = [c for c in ACTION_COLUMNS if c != "date"]
+    return (actions.groupBy(*content).agg(F.count("*").alias("deliveries"), F.min("date").alias("delivered"))
+            .withColumn("date", F.coalesce(utc_date("action_time"), "delivered"))
+            .select(*ACTION_COLUMNS, "deliveries", "delivered"))
