@@ -41,10 +41,15 @@ def categorical_features(df: DataFrame, n: int, max_categories: int = 4,
                          col: str = "features") -> dict[int, list[float]]:
     """0-based feature index -> sorted distinct values, for features with few values.
 
-    Only (feature, value) pairs are shuffled, and only features with at most
-    ``max_categories`` values are brought back, so the result is bounded.
+    A sketch of fixed size counts the values of each feature first; it never
+    counts more than a value too many where there are so few.  Only the values of
+    features that may be categorical are then shuffled.
     """
-    pairs = df.select(F.posexplode(col).alias("j", "v")).distinct()
+    sizes = df.agg(*(F.approx_count_distinct(F.col(col)[j]) for j in range(n))).first()
+    few = [j for j, size in enumerate(sizes) if size <= max_categories + 1]
+    if not few:
+        return {}
+    pairs = df.select(F.inline(F.array(*(F.struct(F.lit(j).alias("j"), F.col(col)[j].alias("v")) for j in few)))).distinct()
     small = (pairs.groupBy("j").agg(F.count(F.lit(1)).alias("k"))
              .where(F.col("k") <= max_categories))
     rows = (pairs.join(small, "j", "left_semi").groupBy("j")

@@ -101,7 +101,9 @@ def text_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
     first = g.groupBy("g").agg(F.min("path").alias("path_a"))
     pairs = (g.join(first, "g").where(F.col("path") != F.col("path_a"))
              .select("path_a", F.col("path").alias("path_b")))
-    return X.pair_cosines(_tfidf(posts), pairs)
+    # Stored, as both sides of each pair and the norms read the weights.
+    weights = write_run(_tfidf(posts), work_dir(spark, "cosines", fresh=True))
+    return X.pair_cosines(weights, pairs)
 
 
 def text_keywords(spark: SparkSession, root: str) -> DataFrame:
