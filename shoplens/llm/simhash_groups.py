@@ -7,8 +7,10 @@ blocks, so a shard for every pair of blocks and their values brings each linked
 pair together while unrelated fingerprints rarely meet.  Each shard has a
 BK-tree: the children of a node are keyed by their distance to it, and a search
 follows only edges within the radius.  A tree is built in the task that holds
-its shard; trees grow with the corpus, so none is broadcast.  A shard reports
-only the links that join two of its groups, at most one per fingerprint.
+its shard; trees grow with the corpus, so none is broadcast.  A large shard is
+cut into chunks, and a task for every two of them searches the tree of one with
+the fingerprints of the other.  A task reports only the links that join two of
+its groups, at most one per fingerprint.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.shared import documents, stored, without
 
 BITS = 64
+CHUNK_SIZE = 20_000
 _BLOCK_WORDS = 50_000
 
 
@@ -82,8 +85,8 @@ class BKTree:
 
 
 def _shard_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Links that join groups within each shard; a shard's rows arrive one after another."""
-    shard = tree = None
+    """Links that join groups within each cell; a cell's rows arrive one after another, those of its tree first."""
+    cell = tree = None
     leader: dict[int, int] = {}
 
     def find(x: int) -> int:
@@ -94,25 +97,30 @@ def _shard_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
 
     for batch in batches:
         left, right = [], []
-        for key, value in zip(zip(batch["_pair"].to_pylist(), batch["_blocks"].to_pylist()),
-                              batch["_fp"].to_pylist()):
+        for key, chunk, value in zip(zip(*(batch[c].to_pylist() for c in ("_pair", "_blocks", "_tree", "_search"))),
+                                     batch["_chunk"].to_pylist(), batch["_fp"].to_pylist()):
             unsigned = value & (2 ** BITS - 1)
-            if key != shard:
-                shard, tree, leader = key, BKTree(unsigned), {unsigned: unsigned}
-                continue
+            if key != cell:
+                cell, tree, leader = key, None, {}
             leader[unsigned] = unsigned
-            for other in tree.search(unsigned, radius):
-                a, b = find(unsigned), find(other)
-                if a != b:
-                    leader[a] = b
-                    left.append(value)
-                    right.append(other - 2 ** BITS if other >= 2 ** (BITS - 1) else other)
-            tree.add(unsigned)
+            *_, built, searching = key
+            if tree and chunk == searching:
+                for other in tree.search(unsigned, radius):
+                    a, b = find(unsigned), find(other)
+                    if a != b:
+                        leader[a] = b
+                        left.append(value)
+                        right.append(other - 2 ** BITS if other >= 2 ** (BITS - 1) else other)
+            if chunk == built:
+                if tree:
+                    tree.add(unsigned)
+                else:
+                    tree = BKTree(unsigned)
         yield pa.RecordBatch.from_pydict({"a": pa.array(left, pa.int64()),
                                           "b": pa.array(right, pa.int64())})
 
 
-def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct values of ``_fp`` within ``radius`` bits."""
     blocks = radius + 2
     edges = [BITS * i // blocks for i in range(blocks + 1)]
@@ -120,9 +128,18 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     signed = [(x | y) - 2 ** BITS if (x | y) >= 2 ** (BITS - 1) else x | y
               for x, y in combinations(masks, 2)]
     shards = F.posexplode(F.array(*(F.col("_fp").bitwiseAND(F.lit(m)) for m in signed)))
-    return (fingerprints.select("_fp").distinct()
-            .select("_fp", shards.alias("_pair", "_blocks"))
-            .repartition("_pair", "_blocks").sortWithinPartitions("_pair", "_blocks", "_fp")
+    dealt = fingerprints.select("_fp").distinct().select("_fp", shards.alias("_pair", "_blocks"))
+    large = stored(dealt.groupBy("_pair", "_blocks").agg(F.ceil(F.count("*") / chunk_size).alias("_chunks"))
+                   .where("_chunks > 1"))
+    # A row goes to the cells of its chunk and every other one of the shard.
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_chunks", F.lit(1)) - 1))
+    return (dealt.join(large, ["_pair", "_blocks"], "left")
+            .withColumn("_chunk", F.pmod(F.xxhash64("_fp"), F.coalesce("_chunks", F.lit(1))))
+            .withColumn("_other", others)
+            .select("_fp", "_pair", "_blocks", "_chunk", F.least("_chunk", "_other").alias("_tree"),
+                    F.greatest("_chunk", "_other").alias("_search"))
+            .repartition("_pair", "_blocks", "_tree", "_search")
+            .sortWithinPartitions("_pair", "_blocks", "_tree", "_search", "_chunk", "_fp")
             .mapInArrow(lambda batches: _shard_links(batches, radius), "a long, b long"))
 
 

@@ -50,7 +50,8 @@ def test_tree_search_equals_a_scan():
         assert sorted(tree.search(value, 2)) == sorted(v for v in set(values) if (v ^ value).bit_count() <= 2)
 
 
-def test_links_connect_all_fingerprints_within_the_radius(spark):
+@pytest.mark.parametrize("chunk_size", [3, 20_000])
+def test_links_connect_all_fingerprints_within_the_radius(spark, chunk_size):
     draw = random.Random(5)
     centres = [draw.getrandbits(64) for _ in range(40)]
     values = {0, 2 ** 64 - 1, *centres}
@@ -72,7 +73,7 @@ def test_links_connect_all_fingerprints_within_the_radius(spark):
                 groups[find(a)] = find(b)
     signed = {v: v - 2 ** 64 if v >= 2 ** 63 else v for v in values}
     table = spark.createDataFrame([(v,) for v in signed.values()], "_fp long")
-    roots = {r.node: r.root for r in simhash_groups.connected(simhash_groups.near_links(table, 2)).collect()}
+    roots = {r.node: r.root for r in simhash_groups.connected(simhash_groups.near_links(table, 2, chunk_size)).collect()}
     for v in values:
         least = min(signed[w] for w in values if find(w) == find(v))
         assert roots.get(signed[v], signed[v]) == least
