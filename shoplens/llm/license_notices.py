@@ -5,7 +5,8 @@ one of any ``k + 1`` parts of it is untouched (the pigeonhole principle), so
 the parts serve as seeds: plain substring search finds them, and only around a
 seed does the ``regex`` library match the whole notice with bounded errors.
 Notices and texts are compared as lower-case words with one space between, so
-punctuation and line breaks do not count as edits.
+punctuation and line breaks do not count as edits.  In the name of a license,
+words of up to three letters have to be exact: one edit turns "mit" into "fit".
 """
 
 from __future__ import annotations
@@ -29,19 +30,41 @@ PHRASES = {
     "mit license": "mit",
 }
 NOTICES = PHRASES | {
-    "gnu lesser general public license": "lgpl",
+    "academic free license": "afl",
+    "artistic license": "artistic",
+    "boost software license": "boost",
+    "bsd license": "bsd",
+    "common development and distribution license": "cddl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
     "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
+    "gnu lesser general public license": "lgpl",
+    "isc license": "isc",
+    "microsoft public license": "ms-pl",
     "mozilla public license": "mpl",
-    "eclipse public license": "epl",
-    "bsd license": "bsd",
-    "redistribution and use in source and binary forms": "bsd",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "creative commons attribution": "cc-by",
+    "open database license": "odbl",
+    "python software foundation license": "psf",
+    "sil open font license": "ofl",
+    "zlib license": "zlib",
+    "cc0": "cc0",
     "cc by nc": "cc-by-nc",
-    "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
+    "cc by sa": "cc-by-sa",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons zero": "cc0",
+    "licensed under the apache license version 2 0": "apache",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "redistribution and use in source and binary forms": "bsd",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "reserved",
 }
+# A notice of up to so many words is a name.
+_NAME_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -70,6 +93,11 @@ class Notice:
         cuts = [len(data) * i // (self.max_edits + 1) for i in range(self.max_edits + 2)]
         return [(a, data[a:b]) for a, b in zip(cuts, cuts[1:])]
 
+    @cached_property
+    def exact_words(self) -> list[bytes]:
+        words = self.text.encode().split()
+        return [w for w in words if len(w) <= 3] if len(words) <= _NAME_WORDS else []
+
     @cached_property
     def pattern(self) -> regex.Pattern:
         body = regex.escape(self.text.encode(), literal_spaces=True)
@@ -84,7 +112,7 @@ class Notice:
             while at >= 0:
                 first = max(0, at - offset - self.max_edits - 1)
                 match = self.pattern.search(line, first, at - offset + size + self.max_edits + 1)
-                if match:
+                if match and all(w in match[0].split() for w in self.exact_words):
                     found.add((*match.span(), sum(match.fuzzy_counts)))
                 at = line.find(seed, at + 1)
         return found
