@@ -8,7 +8,8 @@ classes share: in how many texts of the whole corpus the word occurs.  The
 discount covers a few counts and several times what the other class shows, so
 rare expressions, and those common to both classes, are left to the shared
 counts and tell nothing.  A text's score is the difference of its two
-log-likelihoods per word, which isotonic regression turns into a probability.
+log-likelihoods per word, which isotonic regression turns into a probability,
+learned from labelled texts that the models have not seen.
 
 The shared counts cover every text.  Words are told apart by their spelling, so
 none loses weight to another.  A word that neither class model weighs is as
@@ -172,7 +173,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     order = F.xxhash64(F.lit("sample"), "_labelled")
     learned = stored(known.where("_toxic = 0").orderBy(order).limit(per_class)
                      .union(known.where("_toxic = 1").orderBy(order).limit(per_class)))
-    models = docs.sparkSession.sparkContext.broadcast(fit_classes(texts, learned))
+    # A fifth of the sample is kept from the models to calibrate them, if it has both classes.
+    apart = F.pmod(F.xxhash64(F.lit("apart"), "_labelled"), F.lit(5)) == 0
+    unseen, seen = learned.where(apart), learned.where(~apart)
+    if min(part.select("_toxic").distinct().count() for part in (unseen, seen)) < 2:
+        unseen = seen = learned
+    models = docs.sparkSession.sparkContext.broadcast(fit_classes(texts, seen))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,10 +186,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch["_id"], pa.array(values, pa.float64())], ["_id", "difference"])
 
     compared = stored(texts.mapInArrow(compare, f"_id {id_type}, difference double"))
-    sample = (compared.join(F.broadcast(learned), F.col("_id") == F.col("_labelled"))
+    sample = (compared.join(F.broadcast(unseen), F.col("_id") == F.col("_labelled"))
               .select("difference", "_toxic").toPandas().sort_values("difference"))
     toxic = sample["_toxic"].to_numpy(float)
-    # Sampled rows stand for all labelled rows of their class.
+    # These rows stand for all labelled rows of their class.
     weight = np.where(toxic == 1, totals[1] / max(toxic.sum(), 1), totals[0] / max((1 - toxic).sum(), 1))
     knots = isotonic_knots(sample["difference"].to_numpy(), toxic * weight, weight)
 
