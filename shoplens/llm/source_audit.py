@@ -35,22 +35,20 @@ def terms_of(data: bytes | None) -> Counter[bytes]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of every document, and one row without a term, which keeps sources that have none."""
-    for batch in in_slices(batches, "_text"):
-        terms: list[bytes | None] = []
-        counts: list[int] = []
-        sizes = []
-        for text in batch["_text"]:
+    """The terms of each source in every few megabytes of text, and a null term, which keeps sources that have none."""
+    for batch in in_slices(batches, "_text", max_bytes=16 << 20):
+        groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["_text"]):
             found = terms_of(text.as_py())
-            terms += found
-            terms.append(None)
-            counts += found.values()
-            counts.append(0)
-            sizes.append(len(found) + 1)
-        document = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-        yield pa.RecordBatch.from_arrays(
-            [batch["lang"].take(document), batch["source"].take(document), pa.array(terms, pa.string()),
-             pa.array(counts, pa.int64())], ["lang", "source", "term", "n"])
+            occurrences, holders = groups.setdefault((lang, source), (Counter({None: 0}), Counter({None: 0})))
+            occurrences.update(found)
+            holders.update(found.keys())
+        for (lang, source), (occurrences, holders) in groups.items():
+            size = len(occurrences)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, size), pa.repeat(source, size), pa.array(occurrences, pa.string()),
+                 pa.array(occurrences.values(), pa.int64()), pa.array(holders.values(), pa.int64())],
+                ["lang", "source", "term", "n", "docs"])
 
 
 def term_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -62,8 +60,8 @@ def term_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "
     return (docs.select(F.coalesce(lang_column, F.lit("")).alias("lang"),
                         F.coalesce(source_column, F.lit("")).alias("source"),
                         F.col(text_column).cast("binary").alias("_text"))
-            .mapInArrow(_count_terms, "lang string, source string, term string, n long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.count("*").alias("docs")))
+            .mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
 def _share(count: str, total: str) -> str:
