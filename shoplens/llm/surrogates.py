@@ -3,10 +3,13 @@
 E-mail and IP addresses, phone and card numbers, secrets and titled names are
 found by patterns.  Every different entity gets one surrogate, drawn from a
 hash of a secret key and the entity, so all mentions of it, in any text and
-spelling, stay recognisable as the same (coreference).  A surrogate has the
-type and format of what it replaces; names keep gender and script.  Two
-entities never share a surrogate, and none is an entity that the corpus itself
-contains: draws that collide are repeated with the next number.
+spelling, stay recognisable as the same (coreference): a name under any title, a
+phone number with or without its country code.  A surrogate has the type and
+format of what it replaces; names keep gender and script, and a name after a
+title without gender takes the one that it mostly has elsewhere.  Two entities
+never share a surrogate, and none is an entity that the corpus itself contains:
+draws that collide are repeated with the next number, and formats with too little
+room grow longer.
 
 All steps are DataFrame expressions.  Only entities are shuffled in the draws;
 a text moves once, and only if it has entities.
@@ -40,6 +43,10 @@ _NO_NAME = rf"(?!(?iu:and|is|was|are|were|has|had|said|who|with|from|for|of|at|b
 
 SECRET_WORDS = "password|passwd|secret|token|api_key"
 _SECRET = r"[\w/+-]++(?:\.[\w/+-]++)*+"
+# What stands before a phone number proper: a country code (those of one and two
+# digits are listed, all others have three) or a trunk 1 or 8, then a trunk 0.
+_DIALLED_FIRST = (r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})?+"
+                  r"|[18](?=(?:\D*+\d){10}$))?+(?:\D*+0)?+")
 
 # Each begins where a run of its characters begins, so no run is tried twice.
 PATTERNS = {
@@ -51,7 +58,7 @@ PATTERNS = {
              r"|(?<![\w+-])(?<!\d\.)(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d{2}[ -]\d{2}"
              r"|(?!\d\d[.-]\d\d[.-]\d{4})(?=\d{2,5}[ .-])0[1-9](?:[ .-]?\d){7,9})(?![ .-]?\d|\w)",
     "card": r"(?<![\w+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "secret": rf"\b(?i:{SECRET_WORDS})\s?[=:]\s?[\"']?(?=[\w/+.-]{{8}}){_SECRET}"
+    "secret": rf"\b(?i:{SECRET_WORDS})\s?[=:]\s?[\"']?(?=[\w/+.-]{{8}})(?=[_/+.-]*+\w){_SECRET}"
               r"|\bAKIA[A-Z0-9]{16}(?!\w)|\b(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,}+(?!\w)",
     "name": rf"(?<![\w\p{{L}}]){_TITLES}{_PARTICLES}{_NAME}(?: {_PARTICLES}{_NO_NAME}{_NAME})*+",
 }
@@ -67,7 +74,7 @@ ENDINGS = {("latin", "male"): "rd n l r", ("latin", "female"): "lia na ra tta",
            ("latin", "other"): "n l s r", ("latin", "surname"): "son ley man ton",
            ("cyrillic", "male"): "н й р м", ("cyrillic", "female"): "лия на ра та",
            ("cyrillic", "other"): "н й р м", ("cyrillic", "surname male"): "нов рин лев ский",
-           ("cyrillic", "surname female"): "нова рина лева ская"}
+           ("cyrillic", "surname female"): "нова рина лева ская", ("cyrillic", "surname other"): "нко ман чук дзе"}
 
 
 def _one_of(words: str, number: Column) -> Column:
@@ -88,7 +95,7 @@ def _units(value: Column) -> Column:
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     # Only Cyrillic surnames show gender.
     surname = F.when(script == "latin", "latin surname").otherwise(
-        F.concat(F.lit("cyrillic surname "), F.when(gender == "female", "female").otherwise("male")))
+        F.concat(F.lit("cyrillic surname "), gender))
     nothing = F.lit(None)
     last_space = F.array_position(F.reverse(words), " ")  # from the end; 0 without one
     first_of_surname = F.when(last_space > 0, F.size(words) - last_space).otherwise(0)
@@ -100,16 +107,27 @@ def _units(value: Column) -> Column:
     name = F.concat(F.array(unit(nothing, nothing, title)), F.transform(words, part))
     secret = F.regexp_extract(value, f"{_SECRET}$", 0)
     before = F.substring(value, F.lit(1), F.char_length(value) - F.char_length(secret))
-    digits = F.regexp_replace(value, r"\D", "")
+    dialled_first = F.regexp_extract(value, _DIALLED_FIRST, 0)
+    number = F.substring(value, F.char_length(dialled_first) + 1, F.char_length(value))
+
+    def digits(text: Column) -> Column:
+        return F.regexp_replace(text, r"\D", "")
+
     result = F.when(value.rlike(f"^(?:{PATTERNS['name']})$"), name)
-    for kind, entity in (("email", F.lower(value)), ("ip", value), ("phone", digits), ("card", digits)):
-        result = result.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), F.array(unit(F.lit(kind), entity, value)))
+    for kind, units in (("email", [unit(F.lit("email"), F.lower(value), value)]),
+                        ("ip", [unit(F.lit("ip"), value, value)]),
+                        ("phone", [unit(nothing, nothing, dialled_first), unit(F.lit("phone"), digits(number), number)]),
+                        ("card", [unit(F.lit("card"), digits(value), value)])):
+        result = result.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), F.array(*units))
     return result.otherwise(F.array(unit(nothing, nothing, before), unit(F.lit("secret"), secret, secret)))
 
 
 def _draw(key: str, attempt: int) -> Column:
-    """The surrogate of ``kind, entity`` at one attempt; phone and card numbers as bare digits."""
-    kind, entity = F.col("kind"), F.col("entity")
+    """The surrogate of ``kind, entity`` at one attempt; phone and card numbers as bare digits.
+
+    Every fourth attempt adds a character, so that a format never runs out.
+    """
+    kind, entity, added = F.col("kind"), F.col("entity"), attempt // 4
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 512)
 
     def number(i: Column | int, source: Column = digest) -> Column:
@@ -117,6 +135,7 @@ def _draw(key: str, attempt: int) -> Column:
 
     def alike(text: Column, keep: int = 0) -> Column:
         """Other characters of the same classes, after ``keep`` characters that stay."""
+        text = F.concat(text, F.lit("0" * added))
         letters = F.when(text.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)  # hexadecimal stays so
 
         def others(known: Column) -> Column:
@@ -143,8 +162,8 @@ def _draw(key: str, attempt: int) -> Column:
     check_digit = F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, b: a + b), F.lit(10))
     result = (F.when(kind == "email", F.concat(alike(F.substring_index(entity, "@", 1)), F.lit("@example."),
                                                _one_of("com net org", number(31))))
-              .when(kind == "ip", F.concat_ws(".", *((number(i) % 254 + 1).cast("string") for i in range(4))))
-              .when(kind == "phone", alike(entity, keep=2))
+              .when(kind == "ip", F.concat_ws(".", *((number(i) % (254 + 200 * added) + 1).cast("string") for i in range(4))))
+              .when(kind == "phone", alike(entity, keep=1))
               .when(kind == "card", F.concat(body, check_digit.cast("string")))
               .when(entity.startswith("AKIA"), alike(entity, keep=4)))
     for script, ending in ENDINGS:
@@ -152,21 +171,34 @@ def _draw(key: str, attempt: int) -> Column:
     return result.otherwise(alike(entity))
 
 
-def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 40) -> DataFrame:
-    """A different ``surrogate`` for every row of ``kind, entity``, none of them an entity of its kind."""
-    waiting, done = stored(entities.select("kind", "entity").distinct()), []
-    originals = waiting.select("kind", F.col("entity").alias("surrogate"))
+def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """A different ``surrogate`` for every row of ``kind, entity``, none of them an entity itself.
+
+    All kinds of names share one set of surrogates, and so do phone and card numbers.
+    """
+    kind = F.col("kind")
+    family = F.when(kind.contains(" "), "name").when(kind.isin("phone", "card"), "number").otherwise(kind)
+    waiting, done = stored(entities.select("kind", "entity", family.alias("family")).distinct()), []
+    originals = waiting.select("family", F.col("entity").alias("surrogate"))
     for attempt in count():
-        if attempt == max_attempts:
-            raise ValueError("too many different entities for the formats they have")
         drawn = stored(waiting.withColumn("surrogate", _draw(key, attempt)))
-        first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
-        for taken in [originals, *(d.select("kind", "surrogate") for d in done)]:
-            first = first.join(taken, ["kind", "surrogate"], "left_anti")
-        done.append(stored(first.select("kind", "entity", "surrogate")))
+        first = drawn.groupBy("family", "surrogate").agg(F.min(F.struct("kind", "entity")).alias("first"))
+        for taken in [originals, *(d.select("family", "surrogate") for d in done)]:
+            first = first.join(taken, ["family", "surrogate"], "left_anti")
+        done.append(stored(first.select("first.*", "family", "surrogate")))
         waiting = stored(waiting.join(done[-1], ["kind", "entity"], "left_anti"))
         if waiting.isEmpty():
-            return reduce(DataFrame.union, done)
+            return reduce(DataFrame.union, done).drop("family")
+
+
+def _with_known_gender(entities: DataFrame) -> DataFrame:
+    """Add ``drawn_as`` to ``kind, entity, n``: for names of no known gender, the kind that they mostly have elsewhere."""
+    gendered = r"^(.*) (?:fe)?male$"
+    known = (entities.where(F.col("kind").rlike(gendered))
+             .groupBy(F.regexp_replace("kind", gendered, "$1 other").alias("kind"), "entity")
+             .agg(F.max(F.struct("n", F.col("kind").alias("drawn_as"))).alias("most")))
+    return entities.join(known, ["kind", "entity"], "left").select(
+        "kind", "entity", F.coalesce("most.drawn_as", "kind").alias("drawn_as"))
 
 
 def _formatted(kind: Column, surrogate: Column, piece: Column) -> Column:
@@ -177,7 +209,7 @@ def _formatted(kind: Column, surrogate: Column, piece: Column) -> Column:
             F.concat(done["text"], F.substring(surrogate, done["next"], F.lit(1))).alias("text"),
             (done["next"] + 1).alias("next"))).otherwise(F.struct(
                 F.concat(done["text"], char).alias("text"), done["next"].alias("next"))),
-        lambda done: done["text"])
+        lambda done: F.concat(done["text"], F.substring(surrogate, done["next"], F.char_length(surrogate))))
     return (F.when(kind.isNull(), piece).when(kind.isin("phone", "card"), filled)
             .when((kind != "secret") & (piece == F.upper(piece)) & ~piece.rlike(r"^(?:\p{Lu}|(?:\p{Lu}\.)+)$"), F.upper(surrogate)).otherwise(surrogate))
 
@@ -185,7 +217,8 @@ def _formatted(kind: Column, surrogate: Column, piece: Column) -> Column:
 def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with surrogates in its texts and ``n_replaced``, the number of matches replaced.
 
-    Null and empty texts stay as they are.  Equal texts get equal results.
+    Null and empty texts stay as they are.  Equal texts get equal results.  Other
+    columns may have any name; an older ``n_replaced`` gives way to the new one.
     """
     text = F.col(text_column)
     hinted = reduce(Column.__or__, (text.contains(w) for w in _HINTS), text.rlike("[0-9]"))
@@ -195,20 +228,28 @@ def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> Da
         .dropDuplicates(["_text"]).select("_text", F.posexplode("m").alias("match", "value"))
         .select("_text", "match", F.posexplode(_units(F.col("value"))).alias("part", "unit"))
         .select("_text", "match", "part", "unit.*"))
-    surrogates = assign_surrogates(matches.where("kind is not null"), key)
+    entities = stored(_with_known_gender(stored(
+        matches.where("kind is not null").groupBy("kind", "entity").agg(F.count("*").alias("n")))))
+    surrogates = entities.join(
+        assign_surrogates(entities.select(F.col("drawn_as").alias("kind"), "entity"), key)
+        .withColumnRenamed("kind", "drawn_as"), ["drawn_as", "entity"]).drop("drawn_as")
     pieces = matches.join(stored(surrogates), ["kind", "entity"], "left").select(
         "_text", "match", F.struct("part", _formatted(F.col("kind"), F.col("surrogate"), F.col("piece")).alias("s")).alias("p"))
     spoken = F.array_join(F.transform(F.array_sort(F.collect_list("p")), lambda p: p["s"]), "")
     new = (pieces.groupBy("_text", "match").agg(spoken.alias("s")).groupBy("_text")
            .agg(F.array_sort(F.collect_list(F.struct("match", "s"))).alias("_new")))
-    between = F.split(text, _ANY, -1)
+    between = F.split("_old", _ANY, -1)
     rebuilt = F.array_join(F.zip_with(between, F.transform("_new", lambda m: m["s"]),
                                       lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = (docs.where(with_entities).withColumn("_md5", F.md5(text))
-               .join(stored(new).withColumnRenamed("_text", "_md5"), "_md5")
-               .withColumns({text_column: rebuilt, "n_replaced": F.size("_new")}))
+    # Numbered names cannot clash with those of the columns here.
+    others = [c for c in docs.columns if c not in (text_column, "n_replaced")]
+    numbered = [F.col(c).alias(f"_{i}") for i, c in enumerate(others)]
+    changed = (docs.where(with_entities).select(*numbered, text.alias("_old"), F.md5(text).alias("_text"))
+               .join(stored(new), "_text")
+               .select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(others)), rebuilt.alias(text_column),
+                       F.size("_new").alias("n_replaced")))
     unchanged = docs.where(~F.coalesce(with_entities, F.lit(False))).withColumn("n_replaced", F.lit(0))
-    return unchanged.unionByName(changed.select(unchanged.columns))
+    return unchanged.unionByName(changed)
 
 
 def documents_with_surrogates(spark, root: str, key: str = "replace this key") -> DataFrame:
