@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import utc_date, utc_hour
 from shoplens.operators.running import running_totals, with_position
+from shoplens.operators.sequences import previous_row, suffix_sum
 
 
 def retention(actions: DataFrame) -> DataFrame:
@@ -26,6 +27,31 @@ def retention(actions: DataFrame) -> DataFrame:
                     (F.col("active_users") / F.col("cohort_size")).alias("retention")))
 
 
+def visit_gaps(actions: DataFrame) -> DataFrame:
+    """How many days users stay away: per gap between two active days, the returns and the users who made them.
+
+    Only one row per user and day is put in order, which the calendar bounds.
+    """
+    days = (actions.where("user_id is not null and action_time is not null")
+            .select("user_id", utc_date("action_time").alias("day")).distinct())
+    returns = previous_row(days, ["user_id"], ["day"], "day").where("previous is not null")
+    return (returns.groupBy("user_id", F.date_diff("day", "previous").alias("gap_days")).agg(F.count("*").alias("n"))
+            .groupBy("gap_days").agg(F.sum("n").alias("returns"), F.count("*").alias("users")))
+
+
+def session_survival(actions: DataFrame) -> DataFrame:
+    """Per day and number of actions: sessions begun that day that end there, and the share that gets so far.
+
+    Sessions are counted by length first, so only the different lengths of a day are put in order.
+    """
+    sessions = (actions.where("session_id is not null and action_time is not null").groupBy("session_id")
+                .agg(utc_date(F.min("action_time")).alias("date"), F.count("*").alias("actions")))
+    lengths = sessions.groupBy("date", "actions").agg(F.count("*").alias("ended"))
+    reached = suffix_sum(lengths, ["date"], ["actions"], "ended").withColumnRenamed("suffix_sum", "reached")
+    everyone = F.max("reached").over(Window.partitionBy("date"))
+    return reached.withColumn("share", F.col("reached") / everyone).select("date", "actions", "ended", "reached", "share")
+
+
 def search_conversion(actions: DataFrame) -> DataFrame:
     """Per search keyword: sessions that searched it, and those that clicked, ordered or paid from then on.
 

@@ -16,6 +16,16 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return activity.retention(Tables(spark, root).user_visit_action)
 
 
+def visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How many days users stay away before they return."""
+    return activity.visit_gaps(Tables(spark, root).user_visit_action)
+
+
+def session_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many sessions reach each number of actions."""
+    return activity.session_survival(Tables(spark, root).user_visit_action)
+
+
 def search_conversion(spark: SparkSession, root: str) -> DataFrame:
     """For every search keyword, how many sessions searched it and went on to click, order and pay."""
     return activity.search_conversion(Tables(spark, root).user_visit_action)
