@@ -1 +1 @@
-"""Structured Streaming jobs and the versioned tables their batches maintain."""
+"""Structured Streaming jobs, whose totals are kept in Spark's state."""

@@ -17,7 +17,7 @@ from shoplens.session import work_dir
 from shoplens.sources.schemas import STREAM_LINES
 from shoplens.sources.tables import table_path
 from shoplens.sources.results import read_newest, write_run
-from shoplens.streaming.versioned import read_file_stream
+from shoplens.streaming.files import read_file_stream, read_totals
 
 
 def tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -44,13 +44,6 @@ def read_line_stream(spark: SparkSession, source: str, max_files: int | None = N
     return read_file_stream(spark, STREAM_LINES, source, max_files)
 
 
-def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The counts that a stream has in its state after its last finished batch, with their keys."""
-    state = spark.read.format("statestore").load(checkpoint)
-    keys = [F.col(f"key.{c}") for c in state.schema["key"].dataType.names]
-    return state.select(*keys, F.col("value.count").alias("word_count"))
-
-
 def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
                   watermark: str | None = None, max_files: int | None = None) -> DataFrame:
     """Run one of the streaming word counts over all files of ``source`` and return its current counts.
@@ -80,7 +73,7 @@ def stream_counts(spark: SparkSession, source: str, out: str, kind: str,
      .trigger(availableNow=True).start().awaitTermination())
     if watermark and kind != "running":
         return read_newest(spark, f"{out}/updates", *columns)
-    state = read_counts(spark, f"{out}/checkpoint")
+    state = read_totals(spark, f"{out}/checkpoint", "word_count")
     if kind != "running":
         window = F.col(state.columns[0])
         state = state.withColumns({"window_start": window["start"], "window_end": window["end"]})

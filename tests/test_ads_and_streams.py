@@ -111,14 +111,43 @@ def test_realtime_stream_equals_batch_across_batches_and_restart(spark, sf001, t
     assert listed == {r[0] for r in ad_jobs.ad_blacklist(spark, sf001).collect()}
 
 
-def test_replayed_batch_counts_once(spark, sf001, tmp_path):
-    out = str(tmp_path / "out")
-    RT.init_tables(spark, out)
-    batch = read_table(spark, sf001, "ad_click_log")
-    RT.process_batch(spark, out, batch, 0)
-    RT.process_batch(spark, out, batch, 0)
-    got = rows_of_spark(RT.current_table(spark, out, "ad_stat"))
-    assert got == rows_of_spark(ad_jobs.ad_stat(spark, sf001))
+def test_a_stream_that_fails_midway_counts_every_message_once(spark, sf001, tmp_path, monkeypatch):
+    out, source = str(tmp_path / "out"), f"{sf001}/ad_click_log.parquet"
+    find = RT.add_cutoffs
+
+    def fail_after_writing(*args):
+        find(*args)
+        raise OSError("lost the connection")
+    monkeypatch.setattr(RT, "add_cutoffs", fail_after_writing)
+    with pytest.raises(Exception, match="lost the connection"):
+        RT.run_ad_stream(spark, source, out)
+    monkeypatch.setattr(RT, "add_cutoffs", find)
+    for _ in range(2):
+        RT.run_ad_stream(spark, source, out)
+    for name, batch in [("ad_stat", ad_jobs.ad_stat), ("ad_user_click_count", ad_jobs.ad_user_click_count)]:
+        want = batch(spark, sf001)
+        assert rows_of_spark(RT.current_table(spark, out, name).select(*want.columns)) == rows_of_spark(want)
+    assert RT.current_table(spark, out, "stream_metrics").first()["messages"] == \
+        read_table(spark, sf001, "ad_click_log").count()
+
+
+def test_cutoffs_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    msgs = _messages()
+    for first in (400, 200, 0):
+        part = [m for m in msgs if first <= m[0] < first + 200 or first == 400 and m[0] >= 600]
+        _log_df(spark, part).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    RT.run_ad_stream(spark, str(tmp_path / "src"), str(tmp_path / "out"), threshold=20, max_files=1)
+    got = RT.current_table(spark, str(tmp_path / "out"), "ad_stat")
+    assert sorted(map(tuple, got.collect())) == _replay(msgs, 20)
+    assert RT.current_table(spark, str(tmp_path / "out"), "quarantine").count() == 5
+
+
+def test_ad_stream_without_messages(spark, tmp_path):
+    _log_df(spark, []).write.parquet(str(tmp_path / "src"))
+    RT.run_ad_stream(spark, str(tmp_path / "src"), str(tmp_path / "out"))
+    for name in ("ad_stat", "ad_click_trend", "ad_province_top3", "ad_user_click_count", "ad_blacklist", "quarantine"):
+        assert RT.current_table(spark, str(tmp_path / "out"), name).count() == 0
+    assert tuple(RT.current_table(spark, str(tmp_path / "out"), "stream_metrics").first()) == (0, 0, 0, None)
 
 
 @pytest.mark.parametrize("kind", ["running", "batch", "sliding"])
@@ -151,21 +180,3 @@ def test_sliding_law(spark, sf001):
     joined = sliding.join(W.word_counts(lines), "word")
     assert joined.where(F.col("s") != 6 * F.col("word_count")).count() == 0
     assert joined.count() == W.word_counts(lines).count()
-
-
-def test_compacted_versions_give_the_same_tables(spark, sf001, tmp_path):
-    out = str(tmp_path / "out")
-    RT.init_tables(spark, out)
-    log = read_table(spark, sf001, "ad_click_log")
-    bounds = [0, 1500, 3000, 4500, 6000, 1 << 40]
-    for bid, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        part = log.where((F.col("log_offset") >= lo) & (F.col("log_offset") < hi))
-        RT.process_batch(spark, out, part, bid, compact_every=2)
-    from shoplens.streaming.versioned import last_compaction
-    assert last_compaction(spark, f"{out}/ad_stat") == 4
-    for name, batch in [("ad_stat", ad_jobs.ad_stat), ("ad_click_trend", ad_jobs.ad_click_trend),
-                        ("ad_province_top3", ad_jobs.ad_province_top3),
-                        ("ad_user_click_count", ad_jobs.ad_user_click_count)]:
-        cols = batch(spark, sf001).columns
-        assert rows_of_spark(RT.current_table(spark, out, name).select(*cols)) == \
-            rows_of_spark(batch(spark, sf001)), name
