@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import utc_date, utc_hour
+from shoplens.functions.columns import parse_id_list, utc_date, utc_hour
+from shoplens.operators.relational import set_subtract, validate_rows
 from shoplens.operators.running import running_totals, with_position
 from shoplens.operators.sequences import previous_row, suffix_sum
 
@@ -52,6 +53,50 @@ def session_survival(actions: DataFrame) -> DataFrame:
     return reached.withColumn("share", F.col("reached") / everyone).select("date", "actions", "ended", "reached", "share")
 
 
+def steps_to_payment(actions: DataFrame) -> DataFrame:
+    """Per number of actions before a session's first payment: the sessions, those that searched, and their mean time.
+
+    Actions in the same second as the payment are not before it.  The first
+    payments are joined back, so that no session has to be put in order.
+    """
+    known = actions.where("session_id is not null and action_time is not null")
+    paid = (known.where("pay_category_ids is not null").groupBy("session_id")
+            .agg(F.min("action_time").alias("paid_at")))
+    before = F.col("action_time") < F.col("paid_at")
+    sessions = known.join(paid, "session_id").groupBy("session_id").agg(
+        F.count_if(before).alias("steps"), F.bool_or(before & (F.col("search_keyword") != "")).alias("searched"),
+        (F.unix_seconds(F.min("paid_at")) - F.unix_seconds(F.min("action_time"))).alias("seconds"))
+    return sessions.groupBy("steps").agg(
+        F.count("*").alias("sessions"), F.count_if("searched").alias("searching_sessions"),
+        F.avg("seconds").alias("mean_seconds"))
+
+
+def unpaid_orders(actions: DataFrame) -> DataFrame:
+    """Per product: how often it was ordered, and how many of these orders are by users who never paid for it."""
+    def products(column: str) -> DataFrame:
+        return (actions.where(F.col("user_id").isNotNull() & F.col(column).isNotNull())
+                .select("user_id", F.explode(parse_id_list(column)).alias("product_id")).where("product_id is not null"))
+
+    ordered = products("order_product_ids")
+    left = (set_subtract(ordered, products("pay_product_ids")).groupBy("product_id", "user_id")
+            .agg(F.count("*").alias("n")).groupBy("product_id")
+            .agg(F.sum("n").alias("unpaid_orders"), F.count("*").alias("users_without_payment")))
+    return (ordered.groupBy("product_id").agg(F.count("*").alias("orders")).join(left, "product_id", "left")
+            .na.fill(0, ["unpaid_orders", "users_without_payment"]))
+
+
+def user_faults(users: DataFrame, cities: DataFrame) -> DataFrame:
+    """User rows that break a rule of the user table, with the names of all the rules that they break."""
+    known = cities.select(F.col("city_name").alias("city"), F.lit(True).alias("_known")).distinct()
+    repeats = (users.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("_rows")).where("_rows > 1"))
+    rules = [("no id", F.col("user_id").isNotNull()), ("repeated id", F.col("_rows").isNull()),
+             ("age", F.col("age").between(1, 120)),
+             ("profession", F.col("professional").rlike("^[a-z]+( [a-z]+)*$")),
+             ("city", F.col("_known")), ("sex", F.col("sex").isin("male", "female"))]
+    checked = validate_rows(users.join(known, "city", "left").join(repeats, "user_id", "left"), rules)
+    return checked.where(F.size("errors") > 0).select("user_id", "username", F.array_join("errors", ", ").alias("faults"))
+
+
 def search_conversion(actions: DataFrame) -> DataFrame:
     """Per search keyword: sessions that searched it, and those that clicked, ordered or paid from then on.
 

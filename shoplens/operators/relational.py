@@ -72,8 +72,9 @@ def validate_rows(df: DataFrame, rules: list[tuple[str, Column]],
 
 def set_subtract(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` with no equal row in ``b`` (nulls equal), duplicates of ``a`` kept."""
-    cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in a.columns])
-    return a.join(b, cond, "left_anti")
+    other = b.select(*(F.col(c).alias(f"_other_{c}") for c in a.columns))
+    cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in a.columns])
+    return a.join(other, cond, "left_anti")
 
 
 def fold(df: DataFrame, col: str, zero) -> DataFrame:
@@ -99,17 +100,6 @@ def salted_sum(df: DataFrame, key: str, value: str, salts: int = 10) -> DataFram
     return part.groupBy(key).agg(F.sum("_s").alias(value))
 
 
-def group_summary(df: DataFrame, keys: list[str], col: str, order: str) -> DataFrame:
-    """Several folds in one pass: product, any, all (> 0), first and last non-null, var_pop."""
-    nn = F.col(col).isNotNull()
-    return df.groupBy(*keys).agg(
-        F.product(col).alias("product"), F.bool_or(F.col(col) > 0).alias("any_positive"),
-        F.bool_and(F.col(col) > 0).alias("all_positive"),
-        F.min_by(F.when(nn, F.col(col)), F.when(nn, F.col(order))).alias("first"),
-        F.max_by(F.when(nn, F.col(col)), F.when(nn, F.col(order))).alias("last"),
-        F.var_pop(col).alias("var_pop"))
-
-
 def upsert_replace(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """New snapshot: target rows whose key is not updated, plus the updates."""
     return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates)

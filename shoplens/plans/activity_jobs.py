@@ -26,6 +26,22 @@ def session_survival(spark: SparkSession, root: str) -> DataFrame:
     return activity.session_survival(Tables(spark, root).user_visit_action)
 
 
+def steps_to_payment(spark: SparkSession, root: str) -> DataFrame:
+    """How many actions, and how much time, sessions take until they first pay."""
+    return activity.steps_to_payment(Tables(spark, root).user_visit_action)
+
+
+def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the orders of users who never paid for it."""
+    return activity.unpaid_orders(Tables(spark, root).user_visit_action)
+
+
+def user_faults(spark: SparkSession, root: str) -> DataFrame:
+    """User rows with missing, impossible or misspelt values, or a repeated id."""
+    tables = Tables(spark, root)
+    return activity.user_faults(tables.user_info, tables.city_info)
+
+
 def search_conversion(spark: SparkSession, root: str) -> DataFrame:
     """For every search keyword, how many sessions searched it and went on to click, order and pay."""
     return activity.search_conversion(Tables(spark, root).user_visit_action)

@@ -30,6 +30,7 @@ def test_set_subtract_keeps_duplicates(spark):
     a = spark.createDataFrame([(1,), (1,), (3,), (3,), (None,)], "x int")
     b = spark.createDataFrame([(3,), (None,)], "x int")
     assert sorted(r[0] for r in RL.set_subtract(a, b).collect()) == [1, 1]
+    assert sorted((r[0] for r in RL.set_subtract(a, a.where("x = 1")).collect()), key=str) == [3, 3, None]
 
 
 def test_fold_and_mean_by_key(spark):
@@ -52,14 +53,6 @@ def test_salted_sum_matches_plain_sum(spark):
     assert {r["k"]: r["v"] for r in RL.salted_sum(df, "k", "v").collect()} == dict(want)
 
 
-def test_group_summary(spark):
-    df = spark.createDataFrame([("g", 1, 2.0), ("g", 2, None), ("g", 3, 4.0)],
-                               "g string, t int, v double")
-    r = RL.group_summary(df, ["g"], "v", "t").first()
-    assert (r["product"], r["first"], r["last"], r["var_pop"]) == (8.0, 2.0, 4.0, 1.0)
-    assert r["any_positive"] and r["all_positive"]
-
-
 def test_validate_rows(spark):
     df = spark.createDataFrame([("ab", 3), ("", -1), (None, 5)], "name string, age int")
     rules = [("name required", F.length("name") > 0), ("age positive", F.col("age") > 0)]
