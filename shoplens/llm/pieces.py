@@ -4,11 +4,13 @@ The ids of a text are the segmentation into pieces with the highest total
 score.  The search moves over the text and keeps only what is still undecided:
 a piece has a maximum length, so only that many positions ahead can be reached,
 and as soon as the best paths to all of them share a boundary, the ids up to it
-are final and leave the window.  A text of any length needs little memory.
+are final and leave the window.
 
 In vocabularies whose pieces hold spaces only at their start, the paths always
-meet between words.  The same search then runs over many different words at
-once, and the ids of words are remembered.  Characters outside the vocabulary
+meet between words.  A long text is then cut between words into parts of
+bounded size, which are encoded and decoded one after the other, so only the
+text itself and its ids grow with its length.  Short words are searched many at
+once, and their ids are remembered; longer ones pass through the window.  Characters outside the vocabulary
 become UTF-8 byte pieces, which makes decoding exact.
 
 Models of the merge type store ranks instead of log-probabilities.  A rank is
@@ -36,6 +38,8 @@ _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _LONG_WORD = 48
 _CHUNK_CHARS = 2_000_000
+# The first of the spaces between two words, unless nothing follows.
+_BREAK = re.compile(r"(?<! ) (?=.)", re.DOTALL)
 
 
 class PieceCoder:
@@ -175,6 +179,17 @@ class PieceCoder:
                 stop = 4 * size * (i + 1)
                 self.words[word] = self.packed(" " + word) if unknown[i] else flat[stop - 4 * count:stop]
 
+    def parts(self, text: str, size: int) -> Iterator[str]:
+        """``text`` cut at the first break between words after every ``size`` characters.
+
+        The ids of the parts, one after the other, are those of the text; the space at a cut belongs to no part.
+        """
+        start = 0
+        while self.words_part and len(text) - start > size and (cut := _BREAK.search(text, start + size)):
+            yield text[start:cut.start()]
+            start = cut.end()
+        yield text[start:]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; an empty text has none."""
         if not self.words_part:
@@ -268,24 +283,27 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in lists of bounded size, as one batch may hold many long ones."""
+def _chunks(coder: PieceCoder, texts: pa.Array, size: int) -> Iterator[list[tuple[int, str | None]]]:
+    """Rows and parts of their texts, in lists of about ``size`` characters at most."""
     chunk, chars = [], 0
-    for item in texts:
-        chunk.append(item.as_py())
-        chars += len(chunk[-1] or "")
-        if chars > _CHUNK_CHARS:
-            yield chunk
-            chunk, chars = [], 0
+    for row, item in enumerate(texts):
+        text = item.as_py()
+        for part in [None] if text is None else coder.parts(text, size):
+            chunk.append((row, part))
+            chars += len(part or "")
+            if chars > size:
+                yield chunk
+                chunk, chars = [], 0
     if chunk:
         yield chunk
 
 
 def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text",
-                 carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                 carry: tuple[str, ...] = ("doc_id",), chunk_chars: int = _CHUNK_CHARS) -> DataFrame:
     """``carry`` columns with ``ids`` and ``round_trip``, whether decoding gives the text again.
 
-    A null text has null for both; an empty one has no ids.
+    A null text has null for both; an empty one has no ids.  About ``chunk_chars``
+    characters are encoded at a time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = {c: docs.schema[c].dataType.simpleString() for c in carry}
@@ -294,17 +312,17 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text",
         coder = _coder(shared.value)
         for batch in batches:
             offsets, values, same, at = [], [], [], 0
-            for texts in _chunks(batch["_text"]):
-                found = iter(coder.encode([t for t in texts if t is not None]))
-                for text in texts:
-                    offsets.append(None if text is None else at)
-                    if text is None:
-                        same.append(None)
-                        continue
-                    ids = next(found)
-                    values.append(ids)
-                    at += len(ids)
-                    same.append(coder.decode(ids.tolist()) == text)
+            for parts in _chunks(coder, batch["_text"], chunk_chars):
+                found = iter(coder.encode([part for _, part in parts if part is not None]))
+                for row, part in parts:
+                    if row == len(offsets):
+                        offsets.append(None if part is None else at)
+                        same.append(None if part is None else True)
+                    if part is not None:
+                        ids = next(found)
+                        values.append(ids)
+                        at += len(ids)
+                        same[row] = same[row] and coder.decode(ids.tolist()) == part
             flat = np.concatenate(values) if values else np.empty(0, np.int32)
             lists = pa.ListArray.from_arrays(pa.array([*offsets, at], pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*(batch[f"_{i}"] for i in range(len(carry))), lists,
