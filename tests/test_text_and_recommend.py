@@ -74,6 +74,24 @@ def test_cf_recommends_only_unrated(spark):
     assert {(r["user_id"], r["item_id"]) for r in recs.collect()} == {(1, 3), (3, 1)}
 
 
+def test_best_scores_are_summed_where_they_arise(spark, capsys):
+    """Blocks of any size give the same recommendations, and no product is shuffled to be summed."""
+    prefs = spark.range(600).selectExpr("id % 40 as user_id", "id * id % 83 as item_id", "id % 5 + 1D as pref")
+    prefs = prefs.dropDuplicates(["user_id", "item_id"]).localCheckpoint()
+    sims = R.item_similarities(prefs).localCheckpoint()
+    named = {"cosine": "c", "euclidean": "e"}
+    every = R.cf_scores(prefs, sims, named)
+    best = R.cf_scores(prefs, sims, named, chunk_prefs=100, chunk_sims=500, best=4)
+    best.explain()
+    assert "sum(" not in capsys.readouterr().out
+    assert best.count() < every.count()
+    for name in "ce":
+        want, got = ({(r["user_id"], r["rank"]): (r["item_id"], pytest.approx(r["score"])) for r in R.top_n_recommendations(
+            scores.withColumnRenamed(name, "score"), 4).collect()} for scores in (every, best))
+        assert len(want) == 160 and {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+        assert all(got[k][1].expected == want[k][1] for k in want)
+
+
 def test_unknown_similarity_raises(spark):
     with pytest.raises(ValueError):
         R.item_similarity(R.preferences(_fixture_ratings(spark)), "pearson")
