@@ -101,6 +101,21 @@ def enrich_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.join(attrs, "user_id")
 
 
+def session_users(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """(session_id, users): the known users of each session's actions with their attributes."""
+    pairs = actions.where(F.col("session_id").isNotNull()).select("session_id", "user_id").distinct()
+    known = enrich_with_users(pairs, users)
+    return known.groupBy("session_id").agg(
+        F.collect_list(F.struct(*(c for c in known.columns if c != "session_id"))).alias("users"))
+
+
+def with_own_user(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """What ``enrich_with_users`` gives, from ``session_users``: joined by session, so sessions stay in their partitions."""
+    own = F.filter("users", lambda u: u["user_id"] == F.col("user_id"))
+    return (sessions.join(users, "session_id")
+            .select(*(c for c in sessions.columns if c != "user_id"), F.inline(own)))
+
+
 def session_filter_predicate(prefix: str = "") -> Column:
     """The task filter as one column over sessions joined with task parameters.
 
