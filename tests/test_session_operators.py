@@ -1,5 +1,7 @@
 """Session operators on hand-built actions: bucket edges, sets, rounding, ties."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +154,25 @@ def test_page_transitions_across_chunks(spark, chunk_seconds):
         seq.sort()
         want += [(1, sess, a[1], b[1]) for a, b in zip(seq, seq[1:])]
     assert got == sorted(want)
+
+
+def test_sessions_are_not_shuffled_once_for_every_task(spark, tmp_path, capsys):
+    """Sessions of several days and users meet overlapping tasks without a shuffle by task."""
+    from shoplens.plans.session_jobs import SessionTaskRun
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    users = [(u, f"u{u}", f"n{u}", 20 + u, "engineer", "Rome", "male") for u in (1, 2)]
+    root = write_tables(
+        tmp_path, user_info=users_df(spark, users),
+        analysis_task=tasks_df(spark, [
+            (1, "session", '{"startDate": ["2026-03-02"], "endDate": ["2026-03-03"]}'),
+            (2, "session", '{"startDate": ["2026-03-03"], "endDate": ["2026-03-03"]}')]),
+        user_visit_action=actions_df(spark, [
+            action("a", user=1, day=first, click=5), action("a", user=2, day=second, click=6),
+            action("b", user=9, day=second, click=6)]))
+    run = SessionTaskRun(spark, root)
+    assert {(r["task_id"], r["session_id"], r["user_id"], r["age"], r["step_length"]) for r in run.passing.collect()} == {
+        (1, "a", 1, 21, 2), (2, "a", 2, 22, 1)}
+    assert {(r["task_id"], r["category_id"], r["c"]) for r in run.passing_counts().collect()} == {
+        (1, 5, 1), (1, 6, 1), (2, 6, 1)}
+    run.passing_counts().explain()
+    assert "hashpartitioning(task_id" not in capsys.readouterr().out
