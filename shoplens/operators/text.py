@@ -4,6 +4,11 @@ Tokens are kept in long form, one row per occurrence, so every statistic is a
 grouped aggregation that combines map-side: term counts, document
 frequencies, TF-IDF weights, rankings.  The rare-token rule joins with a
 vocabulary table instead of a driver-side set.
+
+TF-IDF counts the terms of each document before they meet the vocabulary.
+Documents are dealt out in parts of a fixed size (``document_parts``), and the
+vocabulary is the hashed side of the join, so a task's memory does not grow
+with the corpus.
 """
 
 from __future__ import annotations
@@ -40,19 +45,18 @@ def _removable(token: F.Column) -> F.Column:
     return (token.rlike("[0-9]") | token.isin(STOP_WORDS) | (F.length(token) < 2))
 
 
-def kept_occurrences(docs: DataFrame, fit_docs: DataFrame | None = None) -> DataFrame:
+def kept_occurrences(docs: DataFrame) -> DataFrame:
     """(path, raw_pos, token) of tokens that survive cleaning.
 
     Removed: tokens with a digit, stop words, tokens shorter than two
-    characters, and tokens that occur exactly once in the corpus (the fit
-    corpus when ``fit_docs`` is given).  Removal by value does not change the
-    count of any surviving value, so counts are taken after the cheap filters.
+    characters, and tokens that occur exactly once in the corpus.  Removal by
+    value does not change the count of any surviving value, so counts are taken
+    after the cheap filters.
     """
     cand = raw_tokens(docs).where(~_removable(F.col("token")))
-    fit = cand if fit_docs is None else raw_tokens(fit_docs).where(~_removable(F.col("token")))
-    once = (fit.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    once = (cand.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") == 1).select("token"))
-    return cand.join(once, "token", "left_anti")
+    return cand.join(once.hint("shuffle_hash"), "token", "left_anti")
 
 
 def kept_tokens(docs: DataFrame) -> DataFrame:
@@ -62,20 +66,32 @@ def kept_tokens(docs: DataFrame) -> DataFrame:
             .select("path", "pos", "token"))
 
 
-def term_frequencies(occurrences: DataFrame) -> DataFrame:
-    """(path, term, tf) from token occurrences."""
-    return occurrences.groupBy("path", F.col("token").alias("term")).agg(
-        F.count(F.lit(1)).alias("tf"))
+def document_parts(docs: DataFrame, chars: int = 4_000_000) -> int:
+    """Number of parts of about ``chars`` characters in a corpus, at least one for each task slot."""
+    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / chars))
+
+
+def term_frequencies(docs: DataFrame, parts: int) -> DataFrame:
+    """(path, term, tf) of all tokens but those removable by their value, in ``parts`` parts by path."""
+    tokens = raw_tokens(docs.repartition(parts, "path")).where(~_removable(F.col("token")))
+    return tokens.groupBy("path", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:
-    """(term, df): number of documents holding each term."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """(term, df, occurrences): number of documents holding each term, and how often it occurs in all."""
+    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("occurrences"))
 
 
-def tfidf(tf: DataFrame, dfs: DataFrame, n_docs: int) -> DataFrame:
-    """(path, term, tf, weight) with weight = tf * ln((N + 1) / (df + 1)); unseen terms df = 0."""
-    return (tf.join(dfs, "term", "left")
+def tfidf(tf: DataFrame, dfs: DataFrame, n_docs: int, unseen: bool = True) -> DataFrame:
+    """(path, term, tf, weight) with weight = tf * ln((N + 1) / (df + 1)).
+
+    Terms that occur exactly once in the fit corpus, the one that ``dfs`` comes
+    from, are left out.  Those that it lacks have df = 0, or are left out too
+    unless ``unseen``.
+    """
+    known = tf.join(dfs.hint("shuffle_hash"), "term", "left" if unseen else "inner")
+    return (known.where(F.col("occurrences").isNull() | (F.col("occurrences") > 1))
             .select("path", "term", "tf",
                     (F.col("tf") * F.log((F.lit(n_docs) + 1)
                                          / (F.coalesce(F.col("df"), F.lit(0)) + 1))).alias("weight")))

@@ -22,7 +22,8 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tfidf(posts: DataFrame) -> DataFrame:
-    tf = X.term_frequencies(X.kept_occurrences(posts))
+    parts = X.document_parts(posts)
+    tf = X.term_frequencies(posts, parts)
     return X.tfidf(tf, X.document_frequencies(tf), posts.count())
 
 
@@ -73,20 +74,21 @@ def text_tfidf_score_new(spark: SparkSession, root: str, group: str | None = Non
         group = posts.agg(F.min("_g")).first()[0]
     fit = posts.where(F.col("_g") != group).drop("_g")
     new = posts.where(F.col("_g") == group).drop("_g")
-    fit_tf = X.term_frequencies(X.kept_occurrences(fit))
-    new_tf = X.term_frequencies(X.kept_occurrences(new, fit_docs=fit))
-    return X.tfidf(new_tf, X.document_frequencies(fit_tf), fit.count())
+    parts = X.document_parts(posts)
+    return X.tfidf(X.term_frequencies(new, parts), X.document_frequencies(X.term_frequencies(fit, parts)),
+                   fit.count())
 
 
 def post_group_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Learn from the terms of 70 percent of the posts which group they belong to, and classify the others."""
     train, test = split_by_hash(_posts(spark, root), F.col("path"), 1234, 0.3)
-    terms = X.term_frequencies(X.kept_occurrences(train))
+    parts = X.document_parts(train)
+    terms = X.term_frequencies(train, parts)
     frequencies, n = X.document_frequencies(terms), train.count()
-    new_terms = X.term_frequencies(X.kept_occurrences(test, fit_docs=train)).join(frequencies, "term", "left_semi")
     group = X.news_group("path").alias("group")
-    predicted = X.classify_by_terms(X.tfidf(terms, frequencies, n), train.select("path", group),
-                                    X.tfidf(new_terms, frequencies, n), test.select("path"))
+    predicted = X.classify_by_terms(
+        X.tfidf(terms, frequencies, n), train.select("path", group),
+        X.tfidf(X.term_frequencies(test, parts), frequencies, n, unseen=False), test.select("path"))
     found = write_run(test.select("path", group.alias("actual_group")).join(predicted, "path"),
                       work_dir(spark, "post_groups", fresh=True))
     log.info("share of held-out posts classified rightly: %s",

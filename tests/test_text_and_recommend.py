@@ -172,3 +172,23 @@ def test_recommendations_are_written_and_replaced(spark, tmp_path):
         got = recommend_jobs.item_cf_recommend(spark, root, out=out).collect()
         assert [(r["user_id"], r["item_id"]) for r in got] == [(2, rows[1][1])]
         assert read_newest(spark, f"{out}/recommendations").collect() == got
+
+
+def _many_posts(spark, tmp_path):
+    """Made-up posts of two groups, one of them with a word that nobody else uses."""
+    rows = [(f"c/{'ab'[i % 2]}/{i}", f"word{'xy'[i % 2]} shared shared term{'abcde'[i % 5]}") for i in range(40)]
+    return write_tables(tmp_path, posts=spark.createDataFrame(
+        [(p, t.replace("word", "kind")) for p, t in rows] + [("c/a/99", "lonely shared")], POSTS))
+
+
+@pytest.mark.parametrize("job", ["post_tfidf"])
+def test_weighing_terms_sorts_no_occurrences(spark, tmp_path, capsys, job):
+    getattr(text_jobs, job)(spark, _many_posts(spark, tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_parts_of_a_corpus_grow_with_its_text(spark):
+    docs = spark.range(50).selectExpr("string(id) as path", "repeat('ab ', 100) as text")
+    assert X.document_parts(docs, 100) == 150
+    assert X.document_parts(docs) == spark.sparkContext.defaultParallelism
