@@ -97,10 +97,10 @@ def tfidf(tf: DataFrame, dfs: DataFrame, n_docs: int, unseen: bool = True) -> Da
                                          / (F.coalesce(F.col("df"), F.lit(0)) + 1))).alias("weight")))
 
 
-def top_terms(weights: DataFrame, n: int = 10) -> DataFrame:
-    """(path, rank, term, weight): the n heaviest terms per document, ties by term."""
+def top_terms(weights: DataFrame, parts: int, n: int = 10) -> DataFrame:
+    """(path, rank, term, weight): the n heaviest terms per document, ties by term; sorted in ``parts`` parts."""
     w = Window.partitionBy("path").orderBy(F.desc("weight"), "term")
-    return (weights.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (weights.repartition(parts, "path").withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n).select("path", "rank", "term", "weight"))
 
 

@@ -110,7 +110,7 @@ def text_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 def text_keywords(spark: SparkSession, root: str) -> DataFrame:
     """The ten heaviest TF-IDF terms of each post."""
-    return X.top_terms(post_tfidf(spark, root), 10)
+    return X.top_terms(post_tfidf(spark, root), X.document_parts(_posts(spark, root)), 10)
 
 
 def text_hashing_tf(spark: SparkSession, root: str) -> DataFrame:

@@ -192,3 +192,12 @@ def test_parts_of_a_corpus_grow_with_its_text(spark):
     docs = spark.range(50).selectExpr("string(id) as path", "repeat('ab ', 100) as text")
     assert X.document_parts(docs, 100) == 150
     assert X.document_parts(docs) == spark.sparkContext.defaultParallelism
+
+
+def test_keywords_are_ranked_in_parts_of_the_corpus(spark, tmp_path, capsys):
+    root = _many_posts(spark, tmp_path)
+    top = text_jobs.text_keywords(spark, root)
+    top.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_NUM") >= 2
+    assert {r["term"] for r in top.where("path = 'c/a/99'").collect()} == {"shared"}
