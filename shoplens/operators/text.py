@@ -163,22 +163,24 @@ def classify_by_terms(train: DataFrame, train_groups: DataFrame, new: DataFrame,
     a few numbers a group, which go into the query as constants.  Groups within
     1e-9 of the best tie, and the first by name wins.
     """
-    by_term = (train.join(train_groups, "path").groupBy("group", "term").agg(F.sum("weight").alias("group_weight")))
+    by_term = (train.join(train_groups.hint("shuffle_hash"), "path")
+               .groupBy("group", "term").agg(F.sum("weight").alias("group_weight")))
     totals = {r["group"]: r["total"] for r in by_term.groupBy("group").agg(F.sum("group_weight").alias("total")).collect()}
     posts = {r["group"]: r["count"] for r in train_groups.groupBy("group").count().collect()}
-    terms, n = train.select("term").distinct().count(), sum(posts.values())
-    groups = F.array(*(F.struct(
-        F.lit(g).alias("group"), F.lit(math.log((posts[g] + 1) / (n + len(posts)))).alias("prior"),
-        F.lit(math.log(totals.get(g, 0.0) + terms) if terms else 0.0).alias("log_total")) for g in sorted(posts)))
-
-    weights = new.groupBy("path").agg(F.sum("weight").alias("weight"))
-    shared = (new.join(by_term, "term").groupBy("path", "group")
-              .agg(F.sum(F.col("weight") * F.log1p("group_weight")).alias("shared")))
-    score = (F.col("prior") + F.coalesce("shared", F.lit(0.0)) - F.coalesce("weight", F.lit(0.0)) * F.col("log_total"))
-    scores = (new_posts.select("path", F.inline(groups)).join(weights, "path", "left")
-              .join(shared, ["path", "group"], "left").select("path", "group", score.alias("score")))
+    terms, n, groups = train.select("term").distinct().count(), sum(posts.values()), sorted(posts)
+
+    # One column a group, so that a post is one row wherever some of its terms are summed.
+    shares = by_term.groupBy("term").agg(
+        *(F.sum(F.when(F.col("group") == g, F.log1p("group_weight"))).alias(f"share_{i}") for i, g in enumerate(groups)))
+    sums = (new.join(shares.hint("shuffle_hash"), "term", "left").groupBy("path")
+            .agg(F.sum("weight").alias("weight"),
+                 *(F.sum(F.col("weight") * F.col(f"share_{i}")).alias(f"shared_{i}") for i in range(len(groups)))))
+    scores = F.array(*(F.struct(F.lit(g).alias("group"), (
+        F.lit(math.log((posts[g] + 1) / (n + len(posts)))) + F.coalesce(f"shared_{i}", F.lit(0.0))
+        - F.coalesce("weight", F.lit(0.0)) * F.lit(math.log(totals.get(g, 0.0) + terms) if terms else 0.0)).alias("score"))
+        for i, g in enumerate(groups)))
     best = F.array_max("scores.score")
-    return scores.groupBy("path").agg(F.collect_list(F.struct("group", "score")).alias("scores")).select(
+    return new_posts.select("path").distinct().join(sums, "path", "left").select("path", scores.alias("scores")).select(
         "path", F.array_min(F.transform(F.filter("scores", lambda s: s["score"] >= best - 1e-9 * F.abs(best)),
                                         lambda s: s["group"])).alias("predicted_group"))
 

@@ -86,8 +86,10 @@ def post_group_classifier(spark: SparkSession, root: str) -> DataFrame:
     terms = X.term_frequencies(train, parts)
     frequencies, n = X.document_frequencies(terms), train.count()
     group = X.news_group("path").alias("group")
+    # Stored, as the classifier reads the weights it learns from several times.
+    weights = write_run(X.tfidf(terms, frequencies, n), work_dir(spark, "post_group_terms", fresh=True))
     predicted = X.classify_by_terms(
-        X.tfidf(terms, frequencies, n), train.select("path", group),
+        weights, train.select("path", group),
         X.tfidf(X.term_frequencies(test, parts), frequencies, n, unseen=False), test.select("path"))
     found = write_run(test.select("path", group.alias("actual_group")).join(predicted, "path"),
                       work_dir(spark, "post_groups", fresh=True))

@@ -201,3 +201,15 @@ def test_keywords_are_ranked_in_parts_of_the_corpus(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_NUM") >= 2
     assert {r["term"] for r in top.where("path = 'c/a/99'").collect()} == {"shared"}
+
+
+def test_classifier_sums_each_post_in_one_row(spark, capsys):
+    rows = [("a/1", "x", 2.0), ("a/2", "x", 1.0), ("b/1", "y", 3.0)]
+    train = spark.createDataFrame(rows, "path string, term string, weight double")
+    groups = spark.createDataFrame([("a/1", "a"), ("a/2", "a"), ("b/1", "b")], "path string, group string")
+    new = spark.createDataFrame([("n/1", "y", 1.0), ("n/2", "x", 1.0)], "path string, term string, weight double")
+    posts = spark.createDataFrame([("n/1",), ("n/2",), ("n/3",)], "path string")
+    found = X.classify_by_terms(train, groups, new, posts)
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert {tuple(r) for r in found.collect()} == {("n/1", "b"), ("n/2", "a"), ("n/3", "a")}
