@@ -137,12 +137,14 @@ def pair_cosines(weights: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Only shared terms of each pair are joined; norms come from a separate
     per-document aggregate.  A pair without shared terms gets 0, and null
-    when either norm is 0.
+    when either norm is 0.  The terms of the documents at ``path_a`` are hashed
+    and all others stream past them, so the side with fewer documents goes there.
     """
     norms = weights.groupBy("path").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    wa = weights.select(F.col("path").alias("path_a"), "term", F.col("weight").alias("wa"))
+    wa = (weights.select(F.col("path").alias("path_a"), "term", F.col("weight").alias("wa"))
+          .join(pairs.select("path_a").distinct().hint("shuffle_hash"), "path_a", "left_semi"))
     wb = weights.select(F.col("path").alias("path_b"), "term", F.col("weight").alias("wb"))
-    dots = (pairs.join(wb, "path_b").join(wa, ["path_a", "term"])
+    dots = (wb.join(pairs.hint("shuffle_hash"), "path_b").join(wa.hint("shuffle_hash"), ["path_a", "term"])
             .groupBy("path_a", "path_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
     na = norms.select(F.col("path").alias("path_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("path").alias("path_b"), F.col("norm").alias("nb"))

@@ -213,3 +213,12 @@ def test_classifier_sums_each_post_in_one_row(spark, capsys):
     found.explain()
     assert "collect_list" not in capsys.readouterr().out
     assert {tuple(r) for r in found.collect()} == {("n/1", "b"), ("n/2", "a"), ("n/3", "a")}
+
+
+def test_cosines_hash_the_first_posts(spark, tmp_path, capsys):
+    cosines = text_jobs.text_cosine_similarity(spark, _many_posts(spark, tmp_path))
+    cosines.explain()
+    assert capsys.readouterr().out.count("ShuffledHashJoin") >= 3
+    got = {r["path_b"]: r["cosine"] for r in cosines.collect()}
+    assert len(got) == 39 and got.pop("c/a/99") is None  # its one kept word is in every post
+    assert all(0 <= c <= 1 + 1e-9 for c in got.values())
