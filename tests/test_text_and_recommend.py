@@ -181,7 +181,7 @@ def _many_posts(spark, tmp_path):
         [(p, t.replace("word", "kind")) for p, t in rows] + [("c/a/99", "lonely shared")], POSTS))
 
 
-@pytest.mark.parametrize("job", ["post_tfidf", "text_tfidf_range"])
+@pytest.mark.parametrize("job", ["post_tfidf", "text_tfidf_range", "text_tfidf_score_new"])
 def test_weighing_terms_sorts_no_occurrences(spark, tmp_path, capsys, job):
     getattr(text_jobs, job)(spark, _many_posts(spark, tmp_path)).explain()
     plan = capsys.readouterr().out
