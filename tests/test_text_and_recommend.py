@@ -92,6 +92,16 @@ def test_best_scores_are_summed_where_they_arise(spark, capsys):
         assert all(got[k][1].expected == want[k][1] for k in want)
 
 
+def test_scores_of_odd_ratings(spark):
+    """A missing user is no user that rated an item; unknown items and users without near items add nothing."""
+    prefs = spark.createDataFrame([(1, 1, 2.0), (1, 9, 5.0), (2, 9, 4.0), (None, 1, 3.0), (None, 2, 1.0), (1, None, 7.0)],
+                                  "user_id long, item_id long, pref double")
+    sims = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.5), (1, 3, 0.25), (3, 1, 0.25)],
+                                 "item_a long, item_b long, similarity double")
+    got = sorted(map(tuple, R.cf_scores(prefs, sims).collect()), key=str)
+    assert got == [(1, 2, 1.0), (1, 3, 0.5), (None, 1, 0.5), (None, 2, 1.5), (None, 3, 0.75)]
+
+
 def test_unknown_similarity_raises(spark):
     with pytest.raises(ValueError):
         R.item_similarity(R.preferences(_fixture_ratings(spark)), "pearson")
