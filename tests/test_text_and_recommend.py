@@ -98,8 +98,10 @@ def test_scores_of_odd_ratings(spark):
                                   "user_id long, item_id long, pref double")
     sims = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.5), (1, 3, 0.25), (3, 1, 0.25)],
                                  "item_a long, item_b long, similarity double")
-    got = sorted(map(tuple, R.cf_scores(prefs, sims).collect()), key=str)
-    assert got == [(1, 2, 1.0), (1, 3, 0.5), (None, 1, 0.5), (None, 2, 1.5), (None, 3, 0.75)]
+    for size in 1, 100:
+        got = sorted(map(tuple, R.cf_scores(prefs, sims, chunk_prefs=size, chunk_sims=size).collect()), key=str)
+        assert got == [(1, 2, 1.0), (1, 3, 0.5), (None, 1, 0.5), (None, 2, 1.5), (None, 3, 0.75)]
+    assert R.cf_scores(prefs.limit(0), sims).count() == 0 and R.cf_scores(prefs, sims.limit(0)).count() == 0
 
 
 def test_unknown_similarity_raises(spark):
