session_report: merge only sessions of several days for each task

Symptom: session_report and the other session jobs spilled to disk on large logs.
Evidence: Spark's event log of a run with little memory showed most of the spill where a session's days were merged for each task. Every session was copied to all its tasks first, with its keyword and category lists, and all copies were sorted.
Fix: a session of one day is complete as it is, so it gets its user first and is then passed on to the tasks without a sort. Only sessions of several days are still merged for each task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1333 -> 911 s, shuffle 3.27 -> 2.91 GB, spill 5.70 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 612 -> 512 MB; at 6 GB of input CPU 5308 -> 3062 s, shuffle 19.25 -> 18.43 GB, spill 37.19 -> 0.00 GB, read 9.94 -> 9.94 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1349 -> 911 s, shuffle 3.40 -> 3.04 GB, spill 5.46 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 612 -> 440 MB.

@@ -116,6 +116,23 @@ def with_own_user(sessions: DataFrame, users: DataFrame) -> DataFrame:
             .select(*(c for c in sessions.columns if c != "user_id"), F.inline(own)))
 
 
+def sessions_by_task(days: DataFrame, dates: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per task and session with its user's attributes, from ``day_sessions``, ``task_dates`` and ``session_users``.
+
+    A session of one day is the same for every task that holds the day, so it
+    is complete before it is fanned out to the tasks.  Only longer sessions are
+    merged for each task, which sorts a row for every task and day.
+    """
+    days = days.withColumn("days", F.count("*").over(Window.partitionBy("session_id")))
+    short = days.where("days = 1").select(
+        "session_id", "date", "user_id", F.array_sort("kw").alias("search_keywords"),
+        F.array_sort("cats").alias("click_category_ids"), F.col("t0").alias("start_time"),
+        (F.unix_seconds("t1") - F.unix_seconds("t0")).alias("visit_length"), F.col("n").alias("step_length"))
+    long = merge_day_sessions(days.where("days > 1").join(F.broadcast(dates), "date"))
+    return (with_own_user(short, users).join(F.broadcast(dates), "date").drop("date")
+            .unionByName(with_own_user(long, users)))
+
+
 def session_filter_predicate(prefix: str = "") -> Column:
     """The task filter as one column over sessions joined with task parameters.
 

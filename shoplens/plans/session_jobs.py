@@ -22,10 +22,10 @@ TASK_SESSION_COLUMNS = ["task_id", "session_id", "user_id", "search_keywords",
 class SessionTaskRun:
     """The shared inputs of the session reports for a set of session tasks.
 
-    Sessions are summarised per (session, day) once, fanned out to the tasks
-    whose date range holds the day (an equi-join on ``date`` with the
-    task-day table), merged per (task, session), joined with users and
-    filtered.  Category counts are likewise summed per (session, day,
+    Sessions are summarised per (session, day) once, joined with users, fanned
+    out to the tasks whose date range holds the day (an equi-join on ``date``
+    with the task-day table) and filtered; those of several days are merged
+    per (task, session) in between.  Category counts are likewise summed per (session, day,
     category) before they meet the tasks.  Sessions are dealt out before they
     are fanned out, so no shuffle holds a session once for every task.  Raw
     actions are read again only for the few sessions whose details are written.
@@ -39,9 +39,8 @@ class SessionTaskRun:
         self.params = params
         self.dates = task_dates(params)
         self.raw_actions = t.user_visit_action
-        days = S.day_sessions(self.raw_actions).repartition("session_id").join(F.broadcast(self.dates), "date")
-        sessions = S.merge_day_sessions(days, ["task_id", "session_id"])
-        enriched = S.with_own_user(sessions, S.session_users(self.raw_actions, t.user_info))
+        days = S.day_sessions(self.raw_actions).repartition("session_id")
+        enriched = S.sessions_by_task(days, self.dates, S.session_users(self.raw_actions, t.user_info))
         self.passing = S.filter_sessions(enriched, params).select(*TASK_SESSION_COLUMNS)
         self.day_counts = S.day_category_counts(self.raw_actions)
 

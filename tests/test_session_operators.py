@@ -176,3 +176,25 @@ def test_sessions_are_not_shuffled_once_for_every_task(spark, tmp_path, capsys):
         (1, 5, 1), (1, 6, 1), (2, 6, 1)}
     run.passing_counts().explain()
     assert "hashpartitioning(task_id" not in capsys.readouterr().out
+
+
+def test_short_sessions_equal_those_merged_for_each_task(spark):
+    """Sessions of one day, odd ones too, give what merging the days of each task gives."""
+    from shoplens.sources.tasks import task_dates, valid_tasks
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    actions = actions_df(spark, [
+        action("one", keyword="pot", click=5), action("one", keyword="", seconds=9), action("one", keyword="hotpot", click=1),
+        action("one", keyword="pot"), action("two users", user=2), action("two users", user=1), action("no user", user=None),
+        action("unknown", user=9), action("partly", user=None), action("partly"), action(None), action("early", day=dt.date(2026, 2, 1)),
+        action("days", click=7), action("days", click=7, day=second, seconds=70), action("days", user=2, day=second, keyword="pot"),
+        action("twice"), action("twice")])
+    actions = actions.unionByName(actions.where("session_id = 'one'").limit(1).withColumn("session_id", F.lit("no time"))
+                                  .withColumn("action_time", F.lit(None).cast("timestamp")))
+    dates = task_dates(valid_tasks(tasks_df(spark, [
+        (1, "session", PARAM), (2, "session", PARAM.replace("03-01", "03-03")), (3, "session", PARAM.replace("03-03", "03-02"))]), "session"))
+    users = S.session_users(actions, users_df(spark, [(u, f"u{u}", f"n{u}", 20 + u, "engineer", None, "male") for u in (1, 2)]))
+    days = S.day_sessions(actions)
+    want = S.with_own_user(S.merge_day_sessions(days.join(dates, "date")), users)
+    got = S.sessions_by_task(days, dates, users).select(want.columns)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and want.count() == 13
