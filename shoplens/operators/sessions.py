session_random_extract: rank only sessions of hours that have a quota

Symptom: session_random_extract shuffled and sorted nearly all sessions of every task to choose about a hundred of each.
Evidence: the stage before the ranking wrote 92 of 212 MB of shuffle, 782680 sessions for 167 chosen ones, because the quotas of the hours were applied only after the ranking.
Fix: the hours with a quota, at most as many per task as sessions are wanted, are sent to the sessions before the ranking.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 975 -> 505 s, shuffle 1.46 -> 1.10 GB, spill 10.26 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 763 -> 596 MB; at 6 GB of input CPU 5024 -> 1419 s, shuffle 9.28 -> 7.33 GB, spill 67.04 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 847 -> 508 MB; with hot keys, at 1 GB of input CPU 1376 -> 502 s, shuffle 1.57 -> 1.21 GB, spill 9.75 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 763 -> 512 MB.

@@ -216,10 +216,11 @@ def random_extract(sessions: DataFrame, total: int = 100, seed: int = 0) -> Data
 
     per_day = total div (days with sessions); an hour holding n_hour of its
     day's n_day sessions gets quota = min(n_hour, floor(n_hour / n_day * per_day)).
-    Exactly quota sessions are chosen per hour by a seeded hash rank.  Since a
-    quota never exceeds ``total``, the rank is first cut at ``total`` with a
-    window limit that Spark applies before the shuffle, so a crowded hour never
-    has to be sorted whole.
+    Exactly quota sessions are chosen per hour by a seeded hash rank.  A task
+    has at most ``total`` hours with a quota, so these go to the sessions, and
+    those of other hours are never shuffled.  Since a quota never exceeds
+    ``total``, the rank is first cut at ``total`` with a window limit that Spark
+    applies before the shuffle, so a crowded hour never has to be sorted whole.
     """
     s = sessions.where(F.col("start_time").isNotNull()).select(
         "task_id", "session_id", "start_time", "search_keywords", "click_category_ids",
@@ -232,12 +233,12 @@ def random_extract(sessions: DataFrame, total: int = 100, seed: int = 0) -> Data
               .withColumn("per_day", F.floor(F.lit(total) / F.col("days")))
               .withColumn("quota", F.least(F.col("n_hour"), F.floor(
                   F.col("n_hour").cast("double") / F.col("n_day") * F.col("per_day"))))
-              .select("task_id", "date", "hour", "quota"))
+              .where(F.col("quota") > 0).select("task_id", "date", "hour", "quota"))
     rank_w = Window.partitionBy("task_id", "date", "hour").orderBy("_r", "session_id")
-    ranked = (s.withColumn("_r", md5_unit(seed, F.col("session_id")))
+    picked = (s.join(F.broadcast(quotas), ["task_id", "date", "hour"])
+              .withColumn("_r", md5_unit(seed, F.col("session_id")))
               .withColumn("_rank", F.row_number().over(rank_w))
-              .where(F.col("_rank") <= total))
-    picked = ranked.join(quotas, ["task_id", "date", "hour"]).where(F.col("_rank") <= F.col("quota"))
+              .where(F.col("_rank") <= total).where(F.col("_rank") <= F.col("quota")))
     return picked.select(
         "task_id", "session_id", "start_time",
         F.array_join("search_keywords", ",").alias("search_keywords"),

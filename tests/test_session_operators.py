@@ -198,3 +198,16 @@ def test_short_sessions_equal_those_merged_for_each_task(spark):
     got = S.sessions_by_task(days, dates, users).select(want.columns)
     assert got.dtypes == want.dtypes
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and want.count() == 13
+
+
+def test_sessions_of_hours_without_quota_are_not_ranked(spark, capsys):
+    """The quotas meet the sessions before these are shuffled; sessions without a time or a quota are never chosen."""
+    passing = spark.sql("""select 1L as task_id, concat('s', id) as session_id, array('pot', cast(null as string)) as search_keywords,
+        array(id) as click_category_ids, if(id = 0, null, timestamp'2026-03-02 10:00:00' + make_interval(0, 0, 0, 0, int(id > 8))) as start_time
+        from range(10)""")
+    picked = S.random_extract(passing, total=4)
+    assert [(r["start_time"].hour, r["search_keywords"]) for r in picked.collect()] == [(10, "pot")] * 3
+    assert S.random_extract(passing, total=0).count() == S.random_extract(passing.limit(0)).count() == 0
+    picked.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin")
